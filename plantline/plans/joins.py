@@ -1,0 +1,23 @@
+"""Size-checked broadcast of dimension tables.
+
+A dimension is broadcast only after its stored row count is measured under
+a limit; above it the lookup stays a shuffle join (with adaptive execution
+free to re-plan from runtime sizes and to split skewed keys).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_dimension(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``limit`` rows, else ``dim`` unchanged.
+
+    Counting reads at most ``limit + 1`` rows of an already stored table.
+    """
+    n = dim.limit(limit + 1).count()
+    return F.broadcast(dim) if n <= limit else dim
