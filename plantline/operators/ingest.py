@@ -233,26 +233,34 @@ def numeric_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def first_file_per_hash(cells: DataFrame) -> DataFrame:
-    """file_hash, file_name: the first file name in binary order of each content hash."""
-    return cells.groupBy("file_hash").agg(F.min("file_name").alias("file_name"))
+def first_file_per_hash(cells: DataFrame, by_arrival: bool = False) -> DataFrame:
+    """file_hash, file_name: the file kept for each content hash.
+
+    By default the first name in binary order; ``by_arrival`` takes the
+    earliest modified file instead (ties by name), as a file stream sees them.
+    """
+    if by_arrival:
+        first = F.min(F.struct("file_modified_at", "file_name")).getField("file_name")
+    else:
+        first = F.min("file_name")
+    return cells.groupBy("file_hash").agg(first.alias("file_name"))
 
 
-def sheets_to_load(cells: DataFrame, ledger: DataFrame) -> DataFrame:
+def sheets_to_load(cells: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:
     """(file_name, file_hash, sheet_name) to load: one file per hash, sheets the ledger lacks.
 
     Sheets with only a header are left out; blank data rows still count as rows here.
     """
     with_data = named_sheets(cells).where(F.col("row_no") >= 1).select("file_name", "file_hash", "sheet_name").distinct()
-    kept = with_data.join(first_file_per_hash(cells), ["file_hash", "file_name"])
+    kept = with_data.join(first_file_per_hash(cells, by_arrival), ["file_hash", "file_name"])
     return kept.join(ledger.select("file_hash", "sheet_name"), ["file_hash", "sheet_name"], "left_anti").select(
         "file_name", "file_hash", "sheet_name"
     )
 
 
-def kept_rows(cells: DataFrame, ledger: DataFrame) -> DataFrame:
+def kept_rows(cells: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:
     """Typed rows of the sheets this load takes."""
-    keep = sheets_to_load(cells, ledger).select("file_name", "sheet_name")
+    keep = sheets_to_load(cells, ledger, by_arrival).select("file_name", "sheet_name")
     cells_kept = cells.join(keep, ["file_name", "sheet_name"], "left_semi")
     return append_rows(cells_kept)
 
@@ -289,9 +297,9 @@ def max_ids(bronze: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def loaded_sheet_counts(cells: DataFrame, ledger: DataFrame) -> DataFrame:
+def loaded_sheet_counts(cells: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:
     """(file_name, file_hash, sheet_name, rows_ingested) of the sheets this load takes."""
-    keep = sheets_to_load(cells, ledger)
+    keep = sheets_to_load(cells, ledger, by_arrival)
     rows = drop_blank_rows(nullify_tokens(cells.join(keep.select("file_name", "sheet_name"), ["file_name", "sheet_name"], "left_semi")))
     counts = rows.groupBy("file_name", "sheet_name").agg(F.count(F.lit(1)).cast("int").alias("rows_ingested"))
     return keep.join(counts, ["file_name", "sheet_name"], "left").select(

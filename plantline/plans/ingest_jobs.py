@@ -71,8 +71,10 @@ def skip_ingested(spark: SparkSession, root: str) -> DataFrame:
     return ingest.sheets_to_load(_cells(spark, root), read_table(spark, root, "ingestion_log"))
 
 
-def lineage_rows(cells: DataFrame, ledger: DataFrame, bronze: dict[str, DataFrame], cfg: RunConfig) -> DataFrame:
-    rows = ingest.kept_rows(cells, ledger)
+def lineage_rows(
+    cells: DataFrame, ledger: DataFrame, bronze: dict[str, DataFrame], cfg: RunConfig, by_arrival: bool = False
+) -> DataFrame:
+    rows = ingest.kept_rows(cells, ledger, by_arrival)
     return ingest.with_lineage(rows, ingest.max_ids(bronze), cfg.run_id, cfg.as_of)
 
 
@@ -104,7 +106,7 @@ class LoadResult:
     summary: DataFrame
 
 
-def load(catalog: BronzeCatalog, cells: DataFrame, cfg: RunConfig) -> LoadResult:
+def load(catalog: BronzeCatalog, cells: DataFrame, cfg: RunConfig, by_arrival: bool = False) -> LoadResult:
     """Load the cell table's new sheets into the catalog: bronze rows first, ledger last.
 
     Returns the ledger rows this load wrote (one per loaded sheet) and the
@@ -113,9 +115,9 @@ def load(catalog: BronzeCatalog, cells: DataFrame, cfg: RunConfig) -> LoadResult
     ledger = catalog.ledger()
     staging = catalog.store
     cells = staging.publish(f"_work/cells-{uuid.uuid4().hex[:8]}", cells)
-    counts = staging.publish(f"_work/counts-{uuid.uuid4().hex[:8]}", ingest.loaded_sheet_counts(cells, ledger))
+    counts = staging.publish(f"_work/counts-{uuid.uuid4().hex[:8]}", ingest.loaded_sheet_counts(cells, ledger, by_arrival))
     # Materialised before the append, so the load never reads the files it writes.
-    rows = staging.publish(f"_work/rows-{uuid.uuid4().hex[:8]}", lineage_rows(cells, ledger, catalog.tables(), cfg))
+    rows = staging.publish(f"_work/rows-{uuid.uuid4().hex[:8]}", lineage_rows(cells, ledger, catalog.tables(), cfg, by_arrival))
     new_ledger = ingest.ledger_rows(counts, cfg.run_id, cfg.as_of)
     if counts.limit(1).count():
         catalog.load(uuid.uuid4().hex, rows, new_ledger)

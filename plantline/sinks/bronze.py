@@ -22,12 +22,22 @@ LEDGER = "ingestion_log"
 
 
 class BronzeCatalog:
-    def __init__(self, spark: SparkSession, store: Store, seed_root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: Store,
+        seed_root: str | None = None,
+        seeds: dict[str, DataFrame] | None = None,
+    ):
+        """``seed_root`` holds ``<table>.parquet`` seeds; ``seeds`` overrides single tables."""
         self.spark = spark
         self.store = store
         self.seed_root = seed_root.rstrip("/") if seed_root else None
+        self.seeds = seeds or {}
 
     def _seed(self, name: str, columns: list[tuple[str, str]]) -> DataFrame:
+        if name in self.seeds:
+            return self.seeds[name].select(*[c for c, _ in columns])
         if self.seed_root:
             return self.spark.read.parquet(f"{self.seed_root}/{name}.parquet").select(*[c for c, _ in columns])
         return self.spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns))
