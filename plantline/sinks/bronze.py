@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.schemas import BRONZE_TABLES, LEDGER_COLUMNS, bronze_schema
+from plantline.schemas import BRONZE_TABLES, LEDGER_COLUMNS, bronze_schema, ddl
 from plantline.sinks.store import Store
 
 BATCH = "load_batch"
@@ -42,21 +42,24 @@ class BronzeCatalog:
             return self.spark.read.parquet(f"{self.seed_root}/{name}.parquet").select(*[c for c, _ in columns])
         return self.spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns))
 
+    def _appended_ledger(self) -> DataFrame | None:
+        return self.store.read_appended(LEDGER, ddl(LEDGER_COLUMNS + [(BATCH, "string")]))
+
     def committed_batches(self) -> DataFrame | None:
-        appended = self.store.read_appended(LEDGER)
+        appended = self._appended_ledger()
         return None if appended is None else appended.select(BATCH).distinct()
 
     def ledger(self) -> DataFrame:
         cols = [c for c, _ in LEDGER_COLUMNS]
         seed = self._seed(LEDGER, LEDGER_COLUMNS)
-        appended = self.store.read_appended(LEDGER)
+        appended = self._appended_ledger()
         return seed if appended is None else seed.unionByName(appended.select(*cols))
 
     def table(self, name: str) -> DataFrame:
         schema = bronze_schema(name)
         cols = [c for c, _ in schema]
         seed = self._seed(name, schema)
-        appended = self.store.read_appended(f"bronze/{name}")
+        appended = self.store.read_appended(f"bronze/{name}", ddl(schema + [(BATCH, "string")]))
         batches = self.committed_batches()
         if appended is None or batches is None:
             return seed

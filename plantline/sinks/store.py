@@ -15,6 +15,7 @@ on local disks, HDFS or object stores.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -71,9 +72,22 @@ class Store:
         return self.spark.read.parquet(target)
 
     # append-only tables
-    def read_appended(self, name: str) -> DataFrame | None:
+    def read_appended(self, name: str, schema: str | None = None) -> DataFrame | None:
+        """An append-only table, or None when nothing was ever written to it.
+
+        With ``schema`` an existing but still empty table reads as no rows.
+        """
         p = self.path(name)
-        return self.spark.read.parquet(p) if self._exists(f"{p}") and self._children(p) else None
+        if not (self._exists(p) and self._children(p)):
+            return None
+        if schema:
+            return self.spark.read.schema(schema).parquet(p)
+        try:
+            return self.spark.read.parquet(p)
+        except AnalysisException as exc:
+            if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")

@@ -26,10 +26,12 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from plantline.schemas import SHEETS
 
 WORKBOOK_GLOB = "*.xlsx"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LOCK_PREFIX = "~$"
 
 _NS = {
@@ -57,12 +59,18 @@ def list_workbooks(spark: SparkSession, folder: str, with_content: bool = False)
     Columns: file_name, path, file_modified_at and, when asked, content.
     The content column is only read when selected.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", WORKBOOK_GLOB)
-        .option("recursiveFileLookup", "false")
-        .load(f"{folder.rstrip('/')}/{WORKBOOK_GLOB}")
-    )
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", WORKBOOK_GLOB)
+            .option("recursiveFileLookup", "false")
+            .load(f"{folder.rstrip('/')}/{WORKBOOK_GLOB}")
+        )
+    except AnalysisException as exc:
+        # A glob matching no file is reported as a missing path: no workbook is waiting.
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = spark.createDataFrame([], BINARY_FILE_SCHEMA)
     cols = [
         _base_name().alias("file_name"),
         F.col("path"),

@@ -19,10 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantline.config import RunConfig
 from plantline.plans.ingest_jobs import load
 from plantline.sinks.bronze import BronzeCatalog
-from plantline.sources.workbook import LOCK_PREFIX, WORKBOOK_GLOB, read_workbooks
-
-
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from plantline.sources.workbook import BINARY_FILE_SCHEMA, LOCK_PREFIX, WORKBOOK_GLOB, read_workbooks
 
 
 def workbook_stream(spark: SparkSession, drop_folder: str, archive_folder: str, max_files: int | None = None) -> DataFrame:
