@@ -25,6 +25,7 @@ from plantline.functions.text import ts_literal
 from plantline.operators import assertions, marts
 from plantline.plans.joins import small_dimension
 from plantline.plans.models import GOLD_TABLES, GoldModels
+from plantline.plans.parallel import run_all
 from plantline.sinks.store import Store
 
 # Fact name -> (key column, event-time column).
@@ -50,36 +51,52 @@ def materialise(store: Store, name: str, df: DataFrame) -> DataFrame:
     return store.publish(name, df)
 
 
+STAGED = ["stg_realisations", "stg_arrets", "stg_rebuts", "latest_cadence"]
+
+
 def _staged_models(store: Store, models: GoldModels) -> GoldModels:
-    """Persist the staging layer the dimensions and facts share."""
+    """Store the staging layer the dimensions and facts share, the four models concurrently."""
     staged = GoldModels(models.bronze, models.cfg, models.keywords)
-    for name in ["stg_realisations", "stg_arrets", "stg_rebuts", "int_production_cadence"]:
-        staged.__dict__[name] = materialise(store, f"_work/{name}", getattr(models, name))
-    staged.__dict__["stg_cadences"] = models.stg_cadences
-    staged.__dict__["latest_cadence"] = models.latest_cadence
+    plans = {name: getattr(models, name) for name in STAGED}
+    stored = run_all({name: (lambda name=name: materialise(store, f"_work/{name}", plans[name])) for name in STAGED})
+    for name, df in stored.items():
+        staged.__dict__[name] = df
     return staged
 
 
 def _publish_dimensions(store: Store, m: GoldModels) -> dict[str, DataFrame]:
-    out = {}
+    plans = {name: getattr(m, name) for name in DIMENSIONS}
+    out = run_all({name: (lambda name=name: store.publish(name, plans[name])) for name in DIMENSIONS})
+    checked = run_all({name: (lambda name=name: small_dimension(out[name])) for name in DIMENSIONS})
     for name in DIMENSIONS:
-        out[name] = store.publish(name, getattr(m, name))
-        m.__dict__[name] = small_dimension(out[name])
+        m.__dict__[name] = checked[name]
     return out
 
 
+def _publish_facts(store: Store, m: GoldModels, merged: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    plans = merged or {fact: getattr(m, fact) for fact in FACTS}
+    # A new version is written, then becomes current: the version being read is never overwritten.
+    return run_all({fact: (lambda fact=fact: store.publish(fact, plans[fact])) for fact in FACTS})
+
+
 def build_full(store: Store, models: GoldModels) -> GoldBuild:
     """Rebuild every gold table from the validated rows of ``models``."""
     m = _staged_models(store, models)
     build = GoldBuild()
     build.tables.update(_publish_dimensions(store, m))
-    for fact in FACTS:
-        build.tables[fact] = store.publish(fact, getattr(m, fact))
+    build.tables.update(_publish_facts(store, m))
     m.__dict__["fact_production"] = build.tables["fact_production"]
-    build.tables["production_features"] = store.publish("production_features", m.production_features)
     tables = dict(build.tables)
     tables[assertions.VALIDATED_REALISATIONS] = models.validated("raw_excel_realisations")
-    build.tables["assertion_report"] = store.publish("assertion_report", assertions.report(tables))
+    features, report = m.production_features, assertions.report(tables)
+    build.tables.update(
+        run_all(
+            {
+                "production_features": lambda: store.publish("production_features", features),
+                "assertion_report": lambda: store.publish("assertion_report", report),
+            }
+        )
+    )
     return build
 
 
@@ -106,19 +123,25 @@ def build_incremental(store: Store, models: GoldModels, full_refresh: bool = Fal
     m = _staged_models(store, models)
     build = GoldBuild()
     build.tables.update(_publish_dimensions(store, m))
+    merged: dict[str, DataFrame] = {}
     for fact in FACTS:
         key, time_col = FACT_KEYS[fact]
         stored = store.read(fact)
         candidate = getattr(m, fact)
         if stored is None:
-            batch = candidate
-            merged = candidate
+            build.batches[fact] = candidate
+            merged[fact] = candidate
         else:
-            batch = materialise(store, f"_work/batch_{fact}", high_water_batch(candidate, stored, time_col))
-            merged = merge_by_key(stored, batch, key)
-        build.batches[fact] = batch
-        # A new version is written, then becomes current: the version being read is never overwritten.
-        build.tables[fact] = store.publish(fact, merged)
+            build.batches[fact] = high_water_batch(candidate, stored, time_col)
+    if build.batches and len(merged) < len(FACTS):
+        pending = [f for f in FACTS if f not in merged]
+        stored_batches = run_all(
+            {f: (lambda f=f: materialise(store, f"_work/batch_{f}", build.batches[f])) for f in pending}
+        )
+        for f in pending:
+            build.batches[f] = stored_batches[f]
+            merged[f] = merge_by_key(store.read(f), stored_batches[f], FACT_KEYS[f][0])
+    build.tables.update(_publish_facts(store, m, merged))
     m.__dict__["fact_production"] = build.tables["fact_production"]
     build.tables["production_features"] = store.publish("production_features", m.production_features)
     return build

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from plantline.config import RunConfig
 from plantline.functions.text import ts_literal
 from plantline.operators import quality
+from plantline.plans.parallel import run_all
 from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.store import Store
 
@@ -49,42 +50,59 @@ class RunOutcome:
     inserted: dict[tuple[str, str], int]
 
 
+def check_table(store: Store, rows: DataFrame, table: str, cfg: RunConfig) -> dict[tuple[str, str], int]:
+    """Check, route and log one bronze table.
+
+    Each output rescans only the columns it needs from the Parquet source
+    (the routes need the whole row, the violations and statistics only the
+    rule columns), which stays cheaper than caching a whole table at scale.
+    """
+    # Each table owns its own source_table=<name> folder, so concurrent runs never share a write path.
+    store.upsert_partitions(
+        f"check_results/source_table={table}",
+        quality.violations(rows, table, cfg).drop("source_table"),
+        ["dag_run_id"],
+    )
+    inserted = {
+        ("validated", table): store.insert_absent(f"validated_{table}", quality.validated_rows(rows, table, cfg), "_id"),
+        ("quarantine", table): store.insert_absent(
+            f"quarantine_{table}", quality.quarantined_rows(rows, table, cfg), "_id"
+        ),
+    }
+    stats = quality.table_stats(rows, table, cfg).select(
+        F.lit(cfg.run_id).alias("dag_run_id"), "*", ts_literal(cfg.as_of).alias("run_at")
+    )
+    store.upsert_partitions(f"run_log/source_table={table}", stats.drop("source_table"), ["dag_run_id"])
+    return inserted
+
+
 def run_quality(store: Store, bronze: dict[str, DataFrame], cfg: RunConfig) -> RunOutcome:
-    inserted: dict[tuple[str, str], int] = {}
-    for table in BRONZE_TABLES:
-        rows = bronze[table]
-        # One materialised scan per table feeds the violations, both routes and the stats.
-        checked = quality.with_rule_flags(rows, table, cfg).persist()
-        try:
-            store.upsert_partitions(
-                "check_results",
-                quality.violations(checked, table, cfg),
-                ["dag_run_id", "source_table"],
-            )
-            valid = quality.validated_rows(checked, table, cfg)
-            inserted[("validated", table)] = store.insert_absent(f"validated_{table}", valid, "_id")
-            quarantined = quality.quarantined_rows(checked, table, cfg)
-            inserted[("quarantine", table)] = store.insert_absent(f"quarantine_{table}", quarantined, "_id")
-            stats = quality.table_stats(checked, table, cfg).select(
-                F.lit(cfg.run_id).alias("dag_run_id"),
-                "*",
-                ts_literal(cfg.as_of).alias("run_at"),
-            )
-            store.upsert_partitions("run_log", stats, ["dag_run_id", "source_table"])
-        finally:
-            checked.unpersist()
+    """One quality run over all bronze tables, the tables checked concurrently."""
+    results = run_all({t: (lambda t=t: check_table(store, bronze[t], t, cfg)) for t in BRONZE_TABLES})
+    inserted = {k: v for part in results.values() for k, v in part.items()}
     stats = read_run_log(store).where(F.col("dag_run_id") == cfg.run_id)
     _report(stats)
     return RunOutcome(stats=stats, inserted=inserted)
 
 
+RUN_LOG_SCHEMA = (
+    "rows_checked bigint, rows_valid bigint, rows_warning bigint, rows_critical bigint, rows_quarantined bigint, "
+    "quality_rate_pct decimal(5,2), run_at timestamp_ntz, source_table string, dag_run_id string"
+)
+CHECK_RESULTS_SCHEMA = (
+    "source_row_id bigint, rule_code string, rule_family string, severity string, description string, "
+    "is_violated boolean, checked_at timestamp_ntz, source_table string, dag_run_id string"
+)
+
+
 def read_run_log(store: Store) -> DataFrame:
-    return store.read_appended("run_log").select(*RUN_LOG_COLUMNS)
+    """The run log: one row per (run, table), partitioned by table then run."""
+    return store.read_appended("run_log", RUN_LOG_SCHEMA).select(*RUN_LOG_COLUMNS)
 
 
 def read_check_results(store: Store, run_id: str) -> DataFrame:
     cols = quality.VIOLATION_COLUMNS
-    return store.read_appended("check_results").where(F.col("dag_run_id") == run_id).select(*cols)
+    return store.read_appended("check_results", CHECK_RESULTS_SCHEMA).where(F.col("dag_run_id") == run_id).select(*cols)
 
 
 def _report(stats: DataFrame) -> None:

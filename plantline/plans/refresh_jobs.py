@@ -17,6 +17,7 @@ from plantline.config import DEFAULT_CUTOFF, RunConfig
 from plantline.operators import quality
 from plantline.plans import gold_refresh as gr
 from plantline.plans.models import GoldModels
+from plantline.plans.parallel import run_all
 from plantline.plans.quality_run import read_check_results, read_run_log, run_quality
 from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.store import Store
@@ -39,8 +40,10 @@ def evaluate_rules(spark: SparkSession, root: str, cfg: RunConfig | None = None)
     cfg = cfg or RunConfig()
     store = _store(spark, "evaluate_rules")
     bronze = read_bronze(spark, root)
-    for t in BRONZE_TABLES:
-        store.upsert_partitions("check_results", quality.violations(bronze[t], t, cfg), ["dag_run_id", "source_table"])
+    found = {t: quality.violations(bronze[t], t, cfg).drop("source_table") for t in BRONZE_TABLES}
+    run_all(
+        {t: (lambda t=t: store.upsert_partitions(f"check_results/source_table={t}", found[t], ["dag_run_id"])) for t in found}
+    )
     return read_check_results(store, cfg.run_id)
 
 

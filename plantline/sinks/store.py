@@ -15,10 +15,13 @@ on local disks, HDFS or object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
+INSERT_BATCH = "insert_batch"
 SUCCESS = "_SUCCESS"
 
 
@@ -105,17 +108,14 @@ class Store:
         )
 
     def insert_absent(self, name: str, df: DataFrame, key: str) -> int:
-        """Append the rows of ``df`` whose ``key`` the table lacks; return how many.
+        """Add the rows of ``df`` whose ``key`` the table lacks; return how many.
 
-        The existing keys are read before the append job starts, so the
-        files being written are never part of the anti-join input.
+        The new rows go to a new ``insert_batch=<id>`` folder of the table, so
+        the files being written are never part of the anti-join input, and
+        the count is read from the written files' metadata.
         """
         existing = self.read_appended(name)
         new = df if existing is None else df.join(existing.select(key), key, "left_anti")
-        staged = self.path(f"_staging/{name}-{len(self._children(self.path('_staging')))}")
-        new.write.mode("errorifexists").parquet(staged)
-        staged_df = self.spark.read.parquet(staged)
-        n = staged_df.count()
-        if n:
-            self.append(name, staged_df)
-        return n
+        target = f"{self.path(name)}/{INSERT_BATCH}={uuid.uuid4().hex}"
+        new.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target).count()
