@@ -151,62 +151,62 @@ def _scale(type_name: str) -> int:
     return 0
 
 
-def typed_value(cell: Column, name: str, type_name: str, sheet: str) -> Column:
+def typed_value(cell: Column, name: str, type_name: str) -> Column:
+    """A cell typed by its column: day-first dates, exact numbers rounded to the scale, or text."""
     if type_name.startswith("timestamp"):
-        if name in SHEET_DATE_COLUMNS[sheet]:
-            return parse_timestamp(cell)
-        return cell.try_cast("timestamp_ntz")
+        return parse_timestamp(cell)
     if is_numeric_column(name) or type_name.startswith(("int", "decimal", "bigint")):
         return F.round(parse_number(cell), _scale(type_name)).try_cast(type_name)
     return cell
 
 
-def _cell_of(name: str) -> Column:
-    pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
+def _cell_of(name: Column | str) -> Column:
+    target = F.lit(name) if isinstance(name, str) else name
+    pos = F.array_position(F.col("names"), target).cast("int")
     return F.when(pos > 0, F.try_element_at(F.col("cells"), pos))
 
 
+def _sheets_with(column: str) -> list[str]:
+    return [sheet for sheet, table in SHEET_TABLES.items() if column in dict(BRONZE_COLUMNS[table])]
+
+
+def with_header_names(rows: DataFrame, cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Attach each sheet's mapped header names (one small row per file and sheet) to its rows."""
+    names = headers if headers is not None else sheet_header_names(cells)
+    return rows.join(names, ["file_name", "sheet_name"], "left")
+
+
 def append_rows(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Typed bronze rows of every non-blank data row of the six sheets.
 
     Columns: target_table, file_name, row_no, then the union of all bronze
     data columns; a column the sheet's table lacks, or the sheet's header
-    lacks, is NULL.  Headers are one row per (file, sheet), joined to the
-    data rows; adaptive execution broadcasts them when they are small.
+    lacks, is NULL.  A column's typing depends only on its name, so all
+    sheets are typed in one projection, in one pass over the cells.
     """
-    rows = drop_blank_rows(nullify_tokens(cells))
-    names = headers if headers is not None else sheet_header_names(cells)
-    with_names = rows.join(names, ["file_name", "sheet_name"], "left")
-    wide = all_data_columns()
-    frames = []
-    for sheet, table in SHEET_TABLES.items():
-        own = dict(BRONZE_COLUMNS[table])
-        part = with_names.where(F.col("sheet_name") == sheet)
-        values = [
-            (typed_value(_cell_of(n), n, t, sheet) if n in own else F.lit(None).cast(t)).alias(n) for n, t in wide
-        ]
-        frames.append(part.select(F.lit(table).alias("target_table"), "file_name", "row_no", *values))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    rows = with_header_names(drop_blank_rows(nullify_tokens(cells)), cells, headers)
+    values = [
+        F.when(F.col("sheet_name").isin(_sheets_with(n)), typed_value(_cell_of(n), n, t)).cast(t).alias(n)
+        for n, t in all_data_columns()
+    ]
+    return rows.select(target_table(F.col("sheet_name")).alias("target_table"), "file_name", "row_no", *values)
+
+
+def _exploded_cells(cells: DataFrame, by_sheet: dict[str, list[str]]) -> DataFrame:
+    """One row per (kept row, listed column present in its header), with the raw cell."""
+    rows = with_header_names(drop_blank_rows(nullify_tokens(cells)), cells)
+    listed = F.create_map(
+        *[x for sheet, cols in by_sheet.items() for x in (F.lit(sheet), F.array(*[F.lit(c) for c in cols]))]
+    )
+    present = F.filter(F.coalesce(listed[F.col("sheet_name")], F.array()), lambda c: F.array_contains("names", c))
+    exploded = rows.select("file_name", "sheet_name", "row_no", "names", "cells", F.explode(present).alias("column_name"))
+    return exploded.select("file_name", "sheet_name", "row_no", "column_name", _cell_of(F.col("column_name")).alias("raw"))
 
 
 def timestamp_cells(cells: DataFrame) -> DataFrame:
     """Each date cell of the kept rows with its parsed value."""
-    rows = drop_blank_rows(nullify_tokens(cells)).join(sheet_header_names(cells), ["file_name", "sheet_name"], "left")
-    frames = []
-    for sheet, cols in SHEET_DATE_COLUMNS.items():
-        for name in cols:
-            cell = _cell_of(name)
-            frames.append(
-                rows.where((F.col("sheet_name") == sheet) & F.array_contains("names", name)).select(
-                    "file_name",
-                    "sheet_name",
-                    "row_no",
-                    F.lit(name).alias("column_name"),
-                    cell.alias("raw"),
-                    parse_timestamp(cell).alias("value"),
-                )
-            )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    found = _exploded_cells(cells, {s: c for s, c in SHEET_DATE_COLUMNS.items() if c})
+    return found.withColumn("value", parse_timestamp(F.col("raw")))
 
 
 def numeric_cells(cells: DataFrame) -> DataFrame:
@@ -214,7 +214,7 @@ def numeric_cells(cells: DataFrame) -> DataFrame:
 
     Only header positions that are present in the sheet are listed.
     """
-    rows = drop_blank_rows(nullify_tokens(cells)).join(sheet_header_names(cells), ["file_name", "sheet_name"], "left")
+    rows = with_header_names(drop_blank_rows(nullify_tokens(cells)), cells)
     pairs = rows.select(
         "file_name",
         "sheet_name",
