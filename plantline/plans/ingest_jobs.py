@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
 from plantline.operators import ingest
-from plantline.schemas import BRONZE_TABLES, all_data_columns, bronze_schema
+from plantline.schemas import all_data_columns, ddl
 from plantline.sinks.bronze import BronzeCatalog
 from plantline.sinks.store import Store
 from plantline.sinks.workspace import new_workspace
@@ -57,14 +57,16 @@ def coerce_numerics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of every dropped sheet (no ledger check), appended to a workspace bronze copy."""
+    """Typed rows of every dropped sheet (no ledger check), appended to a workspace copy.
+
+    One job writes all six tables, partitioned by target table.
+    """
     rows = ingest.append_rows(_cells(spark, root))
     store = Store(spark, new_workspace(spark, "append_bronze"))
-    staged = store.publish("_work/typed_rows", rows)
-    for t in BRONZE_TABLES:
-        data_cols = [c for c, _ in bronze_schema(t)][4:]
-        store.append(f"bronze/{t}", staged.where(F.col("target_table") == t).select(*data_cols))
-    return staged.select("target_table", "file_name", "row_no", *[c for c, _ in all_data_columns()])
+    store.append("bronze", rows, partition_by=["target_table"])
+    wide = [c for c, _ in all_data_columns()]
+    stored = store.read_appended("bronze", ddl([("file_name", "string"), ("row_no", "int")] + all_data_columns() + [("target_table", "string")]))
+    return stored.select("target_table", "file_name", "row_no", *wide)
 
 
 def skip_ingested(spark: SparkSession, root: str) -> DataFrame:

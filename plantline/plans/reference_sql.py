@@ -345,3 +345,16 @@ SELECT type_arret, motif, nb_arrets, total_min,
        CASE WHEN (SELECT sum(total_min) FROM g) <> 0
             THEN CAST(cum AS DOUBLE) * 100 / CAST((SELECT sum(total_min) FROM g) AS DOUBLE) END AS cumulative_pct
 FROM r"""
+
+CHANGEOVER_SUMMARY = """
+WITH valid_chg AS (
+  SELECT * FROM raw_excel_changements
+  WHERE NOT (coalesce(date_fin < date_debut, false)
+             OR coalesce(machine IS NULL OR trim(machine, ' ') = '', false)
+             OR coalesce(duree_min > 480, false))
+)
+SELECT trim(machine, ' ') AS machine, count(*) AS nb_changements,
+       CAST(coalesce(sum(duree_min), 0) AS DECIMAL(20,2)) AS total_min,
+       avg(CAST(duree_min AS DOUBLE)) AS avg_min, min(date_debut) AS first_debut, max(date_debut) AS last_debut
+FROM valid_chg GROUP BY trim(machine, ' ')
+"""

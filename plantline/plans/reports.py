@@ -172,3 +172,54 @@ def assert_unique(spark: SparkSession, root: str, cfg: RunConfig | None = None)
 
 def assertion_report(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     return assertions.report(assertion_tables(models(spark, root, cfg)))
+
+
+def changeover_summary(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Per machine: validated changeovers, their total and mean minutes, first and last start.
+
+    Changeovers are checked and validated like every sheet but feed no gold
+    model; this report puts them to use.  Machines are trimmed, case kept.
+    """
+    from plantline.functions.text import trim_spaces
+    from plantline.operators import quality as q
+
+    cfg = cfg or RunConfig()
+    table = "raw_excel_changements"
+    valid = q.validated_rows(read_table(spark, root, table), table, cfg)
+    return (
+        valid.select(trim_spaces("machine").alias("machine"), "duree_min", "date_debut")
+        .groupBy("machine")
+        .agg(
+            F.count(F.lit(1)).alias("nb_changements"),
+            F.coalesce(F.sum("duree_min"), F.lit(0)).cast("decimal(20,2)").alias("total_min"),
+            F.avg(F.col("duree_min").cast("double")).alias("avg_min"),
+            F.min("date_debut").alias("first_debut"),
+            F.max("date_debut").alias("last_debut"),
+        )
+    )
+
+
+def export_quality(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Per loaded report file and table: rows, valid rows, quarantined rows and the valid rate.
+
+    Points at the exports that bring the most rule breakers.
+    """
+    from plantline.functions.measures import half_up_pct
+    from plantline.operators import quality as q
+    from plantline.schemas import BRONZE_TABLES
+    from plantline.sources.tables import read_bronze
+
+    cfg = cfg or RunConfig()
+    bronze = read_bronze(spark, root)
+    frames = []
+    for t in BRONZE_TABLES:
+        flagged = q.with_rule_flags(bronze[t], t, cfg).select("_source_file", "row_class")
+        frames.append(
+            flagged.groupBy("_source_file").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col("row_class") == q.VALID).alias("rows_valid"),
+                F.count_if(F.col("row_class") != q.VALID).alias("rows_quarantined"),
+            ).select(F.col("_source_file").alias("source_file"), F.lit(t).alias("source_table"), "rows", "rows_valid",
+                     "rows_quarantined", half_up_pct(F.col("rows_valid"), F.col("rows")).alias("quality_rate_pct"))
+        )
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.schemas import BRONZE_TABLES, LEDGER_COLUMNS, bronze_schema, ddl
+from plantline.schemas import BRONZE_TABLES, LEDGER_COLUMNS, LINEAGE, all_data_columns, bronze_schema, ddl
 from plantline.sinks.store import Store
 
 BATCH = "load_batch"
 LEDGER = "ingestion_log"
+BRONZE_LOADS = "bronze_loads"
 
 
 class BronzeCatalog:
@@ -55,26 +56,32 @@ class BronzeCatalog:
         appended = self._appended_ledger()
         return seed if appended is None else seed.unionByName(appended.select(*cols))
 
+    def _appended_rows(self) -> DataFrame | None:
+        cols = LINEAGE + all_data_columns() + [("target_table", "string"), (BATCH, "string")]
+        return self.store.read_appended(BRONZE_LOADS, ddl(cols))
+
     def table(self, name: str) -> DataFrame:
         schema = bronze_schema(name)
         cols = [c for c, _ in schema]
         seed = self._seed(name, schema)
-        appended = self.store.read_appended(f"bronze/{name}", ddl(schema + [(BATCH, "string")]))
+        appended = self._appended_rows()
         batches = self.committed_batches()
         if appended is None or batches is None:
             return seed
-        visible = appended.join(F.broadcast(batches), BATCH, "left_semi").select(*cols)
+        # The table filter prunes to its target_table=<name> folders; the batch list is one row per load.
+        visible = appended.where(F.col("target_table") == name).join(batches, BATCH, "left_semi").select(*cols)
         return seed.unionByName(visible)
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in BRONZE_TABLES}
 
     def load(self, batch_id: str, rows: DataFrame, ledger_rows: DataFrame) -> None:
-        """Append typed rows (with lineage and ``target_table``) and then their ledger rows."""
-        staged = rows.withColumn(BATCH, F.lit(batch_id))
-        for t in BRONZE_TABLES:
-            cols = [c for c, _ in bronze_schema(t)]
-            part = staged.where(F.col("target_table") == t).select(*cols, BATCH)
-            self.store.append(f"bronze/{t}", part, partition_by=[BATCH])
+        """Append typed rows (with lineage and ``target_table``) and then their ledger rows.
+
+        All six tables are written by one job, partitioned by table and load.
+        """
+        cols = [c for c, _ in LINEAGE + all_data_columns()]
+        staged = rows.select(*cols, "target_table", F.lit(batch_id).alias(BATCH))
+        self.store.append(BRONZE_LOADS, staged, partition_by=["target_table", BATCH])
         # The ledger append is the commit point of the load.
         self.store.append(LEDGER, ledger_rows.withColumn(BATCH, F.lit(batch_id)), partition_by=[BATCH])

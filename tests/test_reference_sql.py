@@ -42,6 +42,7 @@ PAIRS = {
     "scrap_by_component": (reports.scrap_by_component, ref.SCRAP_BY_COMPONENT),
     "oee_by_machine_day": (reports.oee_by_machine_day, ref.OEE_BY_MACHINE_DAY),
     "downtime_pareto": (reports.downtime_pareto, ref.DOWNTIME_PARETO),
+    "changeover_summary": (reports.changeover_summary, ref.CHANGEOVER_SUMMARY),
 }
 
 
