@@ -66,8 +66,10 @@ HEADER_ALIASES = {
 ACCENTS_FROM = "éèêàâùûîïôö"
 ACCENTS_TO = "eeeaauuiioo"
 
-# Day-first formats tried in order, then ISO year-month-day.
-TIMESTAMP_FORMATS = ["d/M/yyyy H:mm:ss", "d/M/yyyy H:mm", "d/M/yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
+# Accepted date texts: day first d/M/yyyy with optional H:mm or H:mm:ss, else ISO
+# yyyy-MM-dd with optional HH:mm:ss.  Groups: day, month, year, hour, minute, second.
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
 
 # A plain number: optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
@@ -130,10 +132,23 @@ def sheet_header_names(cells: DataFrame) -> DataFrame:
     return headers.select("file_name", "sheet_name", names.alias("names"))
 
 
+def _wall_time(c: Column, pattern: str, year: int, month: int, day: int) -> Column:
+    def part(i: int) -> Column:
+        text = F.regexp_extract(c, pattern, i)
+        return F.when(text == "", F.lit(0)).otherwise(text.cast("int"))
+
+    second = part(6)
+    stamp = F.try_make_timestamp_ntz(part(year), part(month), part(day), part(4), part(5), second)
+    return F.when(c.rlike(pattern) & (second < 60), stamp)
+
+
 def parse_timestamp(c: Column) -> Column:
-    """Day-first d/M/yyyy[ H:mm[:ss]], else ISO yyyy-MM-dd[ HH:mm:ss]; impossible days give NULL."""
-    parsed = F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in TIMESTAMP_FORMATS])
-    return parsed.cast("timestamp_ntz")
+    """Day-first d/M/yyyy[ H:mm[:ss]], else ISO yyyy-MM-dd[ HH:mm:ss]; impossible days give NULL.
+
+    The wall-clock fields are assembled into a timestamp without zone, so the
+    result does not depend on the session time zone (no daylight-saving gap).
+    """
+    return F.coalesce(_wall_time(c, DAY_FIRST_PATTERN, 3, 2, 1), _wall_time(c, ISO_PATTERN, 1, 2, 3))
 
 
 def parse_number(c: Column) -> Column:
@@ -243,7 +258,9 @@ def first_file_per_hash(cells: DataFrame, by_arrival: bool = False) -> DataFrame
         first = F.min(F.struct("file_modified_at", "file_name")).getField("file_name")
     else:
         first = F.min("file_name")
-    return cells.groupBy("file_hash").agg(first.alias("file_name"))
+    # Distinct files first (one row per file and task before the shuffle), then the pick per hash.
+    files = cells.select("file_hash", "file_name", "file_modified_at").distinct()
+    return files.groupBy("file_hash").agg(first.alias("file_name"))
 
 
 def sheets_to_load(cells: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:

@@ -116,3 +116,15 @@ def test_load_twice_and_crash_safety(spark, tmp_path):
     staged = store.publish("_work/orphan", orphan)
     store.append("bronze_loads", staged, partition_by=["target_table", "load_batch"])
     assert catalog.table("raw_excel_realisations").count() == 9
+
+
+def test_dates_ignore_session_time_zone(spark):
+    df = cells(spark, [("a.xlsx", "h", "Realisations", 0, HEADER),
+                       ("a.xlsx", "h", "Realisations", 1, ["OF1", "29/03/2026 02:30", None, None, None, None, "M", "A", "P"])])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        got = ingest.append_rows(df).first().date_debut
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2026, 3, 29, 2, 30)
