@@ -133,9 +133,11 @@ def sheet_header_names(cells: DataFrame) -> DataFrame:
 
 
 def _wall_time(c: Column, pattern: str, year: int, month: int, day: int) -> Column:
+    """Timestamp from a text of the given shape; its digit runs are the date and time fields."""
+    digits = F.regexp_extract_all(c, F.lit(r"(\d+)"), 1)
+
     def part(i: int) -> Column:
-        text = F.regexp_extract(c, pattern, i)
-        return F.when(text == "", F.lit(0)).otherwise(text.cast("int"))
+        return F.coalesce(F.try_element_at(digits, F.lit(i)).cast("int"), F.lit(0))
 
     second = part(6)
     stamp = F.try_make_timestamp_ntz(part(year), part(month), part(day), part(4), part(5), second)
@@ -200,11 +202,17 @@ def append_rows(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame
     sheets are typed in one projection, in one pass over the cells.
     """
     rows = with_header_names(drop_blank_rows(nullify_tokens(cells)), cells, headers)
-    values = [
-        F.when(F.col("sheet_name").isin(_sheets_with(n)), typed_value(_cell_of(n), n, t)).cast(t).alias(n)
-        for n, t in all_data_columns()
-    ]
-    return rows.select(target_table(F.col("sheet_name")).alias("target_table"), "file_name", "row_no", *values)
+    wide = all_data_columns()
+    # First each column's raw cell (NULL when the sheet's table lacks the column), then its typing:
+    # the lookup is computed once per column instead of inside every branch of the typing.
+    raw = rows.select(
+        "sheet_name",
+        "file_name",
+        "row_no",
+        *[F.when(F.col("sheet_name").isin(_sheets_with(n)), _cell_of(n)).alias(n) for n, _ in wide],
+    )
+    values = [typed_value(F.col(n), n, t).cast(t).alias(n) for n, t in wide]
+    return raw.select(target_table(F.col("sheet_name")).alias("target_table"), "file_name", "row_no", *values)
 
 
 def _exploded_cells(cells: DataFrame, by_sheet: dict[str, list[str]]) -> DataFrame:

@@ -14,6 +14,7 @@ from plantline.config import RunConfig
 from plantline.plans import gold_refresh as gr
 from plantline.plans.ingest_jobs import LoadResult, load
 from plantline.plans.models import GOLD_TABLES, GoldModels
+from plantline.plans.parallel import run_all
 from plantline.plans.quality_run import run_quality
 from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.bronze import LEDGER, BronzeCatalog
@@ -26,21 +27,19 @@ def ingest_workbooks(spark: SparkSession, catalog: BronzeCatalog, drop_folder: s
 
 
 def table_counts(spark: SparkSession, catalog: BronzeCatalog) -> DataFrame:
-    """(table_name, rows) of every table the chain writes, as stored now."""
+    """(table_name, rows) of every table the chain writes, as stored now (counted concurrently)."""
     store = catalog.store
-    rows = [(t, catalog.table(t).count()) for t in BRONZE_TABLES]
-    rows.append((LEDGER, catalog.ledger().count()))
+    tables: dict[str, DataFrame | None] = {t: catalog.table(t) for t in BRONZE_TABLES}
+    tables[LEDGER] = catalog.ledger()
     for name in ["check_results", "run_log"]:
-        df = store.read_appended(name)
-        rows.append((name, df.count() if df is not None else 0))
+        tables[name] = store.read_appended(name)
     for target in ["validated", "quarantine"]:
         for t in BRONZE_TABLES:
-            df = store.read_appended(f"{target}_{t}")
-            rows.append((f"{target}_{t}", df.count() if df is not None else 0))
+            tables[f"{target}_{t}"] = store.read_appended(f"{target}_{t}")
     for name in GOLD_TABLES:
-        df = store.read(name)
-        rows.append((name, df.count() if df is not None else 0))
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+        tables[name] = store.read(name)
+    counts = run_all({n: (lambda df=df: df.count() if df is not None else 0) for n, df in tables.items()})
+    return spark.createDataFrame([(n, counts[n]) for n in tables], "table_name string, rows bigint")
 
 
 def run_daily(

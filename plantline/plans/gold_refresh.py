@@ -150,8 +150,9 @@ def build_incremental(store: Store, models: GoldModels, full_refresh: bool = Fal
 def model_rows(build: GoldBuild, names: list[str] | None = None) -> DataFrame:
     """(model, rows) for the built tables, counted from the stored versions."""
     spark = next(iter(build.tables.values())).sparkSession
-    rows = [(n, build.tables[n].count()) for n in (names or GOLD_TABLES)]
-    return spark.createDataFrame(rows, "model string, rows bigint")
+    wanted = names or GOLD_TABLES
+    counts = run_all({n: build.tables[n].count for n in wanted})
+    return spark.createDataFrame([(n, counts[n]) for n in wanted], "model string, rows bigint")
 
 
 __all__ = [
