@@ -8,10 +8,7 @@ from pyspark.sql import SparkSession
 # timestamp-without-zone conversions free of daylight-saving gaps; adaptive
 # execution re-plans joins from runtime sizes (broadcasting a side only once
 # its measured size is under the threshold) and splits skewed partitions.
-# Generated methods over 8,000 bytes are not JIT-compiled by the JVM, so wide
-# projections (typing a sheet's 34 columns) use split per-expression code instead.
 SESSION_SETTINGS = {
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
