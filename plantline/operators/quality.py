@@ -49,40 +49,34 @@ def with_rule_flags(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
     or VALID) and ``n_info`` (distinct INFO rules broken).
     """
     rules = rules_for(table)
-    flagged = df.withColumns({_flag(r): r.violated(cfg) for r in rules})
+    flagged = df.selectExpr("*", *[f"{r.sql(cfg)} AS {_flag(r)}" for r in rules])
 
-    def by(sev: str) -> list[Column]:
-        return [F.col(_flag(r)) for r in rules if r.severity == sev]
+    def any_of(sev: str) -> str:
+        return " OR ".join(_flag(r) for r in rules if r.severity == sev) or "false"
 
-    n_info = reduce(lambda a, b: a + b, [c.cast("int") for c in by(INFO)], F.lit(0))
-    row_class = F.when(_any(by(CRITICAL)), F.lit(CRITICAL)).when(_any(by(WARNING)), F.lit(WARNING)).otherwise(VALID)
-    return flagged.withColumns({"row_class": row_class, "n_info": n_info.cast("int")})
-
-
-def _drop_flags(df: DataFrame, table: str) -> DataFrame:
-    return df.drop(*[_flag(r) for r in rules_for(table)])
+    infos = [f"CAST({_flag(r)} AS INT)" for r in rules if r.severity == INFO]
+    return flagged.selectExpr(
+        "*",
+        f"CASE WHEN {any_of(CRITICAL)} THEN '{CRITICAL}' WHEN {any_of(WARNING)} THEN '{WARNING}' "
+        f"ELSE '{VALID}' END AS row_class",
+        f"CAST({' + '.join(infos) or '0'} AS INT) AS n_info",
+    )
 
 
 def violations(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
     """One row per (row, broken rule) of a bronze table; passes are not recorded."""
     rules = rules_for(table)
-    flagged = df.select("_id", *[r.violated(cfg).alias(_flag(r)) for r in rules])
-    broken = F.array(
-        *[
-            F.when(
-                F.col(_flag(r)),
-                F.struct(
-                    F.lit(r.code).alias("rule_code"),
-                    F.lit(r.family).alias("rule_family"),
-                    F.lit(r.severity).alias("severity"),
-                    F.lit(r.description).alias("description"),
-                ),
-            )
-            for r in rules
-        ]
-    )
+
+    def entry(r: Rule) -> str:
+        text = r.description.replace("'", "''")
+        return (
+            f"CASE WHEN {r.sql(cfg)} THEN named_struct('rule_code', '{r.code}', 'rule_family', '{r.family}', "
+            f"'severity', '{r.severity}', 'description', '{text}') END"
+        )
+
+    broken = f"explode(array({', '.join(entry(r) for r in rules)})) AS v"
     return (
-        flagged.select("_id", F.explode(broken).alias("v"))
+        df.selectExpr("_id", broken)
         .where(F.col("v").isNotNull())
         .select(
             F.lit(cfg.run_id).alias("dag_run_id"),
@@ -143,15 +137,13 @@ def validated_rows(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
     """
     rules = rules_for(table)
     flagged = with_rule_flags(df, table, cfg).where(F.col("row_class") == VALID)
-    out = flagged.withColumns(
-        {
-            "quality_score": quality_score(F.col("n_info"), len(rules)),
-            "quality_flags": _info_flags(rules),
-            "validated_at": ts_literal(cfg.as_of),
-            "validated_dag_run_id": F.lit(cfg.run_id),
-        }
+    return flagged.select(
+        *[F.col(c) for c in df.columns if c not in ("row_class", "n_info") and not c.startswith("__v_")],
+        quality_score(F.col("n_info"), len(rules)).alias("quality_score"),
+        _info_flags(rules).alias("quality_flags"),
+        ts_literal(cfg.as_of).alias("validated_at"),
+        F.lit(cfg.run_id).alias("validated_dag_run_id"),
     )
-    return _drop_flags(out, table).drop("row_class", "n_info")
 
 
 def quarantined_rows(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
@@ -163,15 +155,13 @@ def quarantined_rows(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
     """
     rules = rules_for(table)
     flagged = with_rule_flags(df, table, cfg).where(F.col("row_class") != VALID)
-    out = flagged.withColumns(
-        {
-            "failed_rules": _failed_rules(rules),
-            "severity_max": F.col("row_class"),
-            "quarantined_at": ts_literal(cfg.as_of),
-            "quarantine_dag_run_id": F.lit(cfg.run_id),
-        }
+    return flagged.select(
+        *[F.col(c) for c in df.columns if c not in ("row_class", "n_info") and not c.startswith("__v_")],
+        _failed_rules(rules).alias("failed_rules"),
+        F.col("row_class").alias("severity_max"),
+        ts_literal(cfg.as_of).alias("quarantined_at"),
+        F.lit(cfg.run_id).alias("quarantine_dag_run_id"),
     )
-    return _drop_flags(out, table).drop("row_class", "n_info")
 
 
 def table_stats(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:

@@ -1,8 +1,9 @@
 """Row quality rules of the six bronze tables.
 
-A rule is violated when its condition is true.  A condition that compares a
-NULL is unknown, and unknown is not a violation, so every condition is
-wrapped in ``coalesce(..., false)`` when evaluated.  The family of a rule is
+A rule is violated when its condition, a SQL boolean expression, is true.
+A condition that compares a NULL is unknown, and unknown is not a violation,
+so every condition is wrapped in ``coalesce(..., false)`` when evaluated.
+Blank means NULL or empty after trimming spaces.  The family of a rule is
 the second letter of its code: A structure, B time, C business, D
 completeness.
 """
@@ -17,7 +18,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plantline.config import RunConfig, Thresholds
-from plantline.functions.text import is_blank, ts_literal
 
 CRITICAL = "CRITICAL"
 WARNING = "WARNING"
@@ -30,67 +30,74 @@ EARLIEST_START = "2020-01-01 00:00:00"
 
 @dataclass(frozen=True)
 class Rule:
+    """A row rule: its condition is a SQL boolean expression over the row's columns.
+
+    ``condition`` maps the run configuration (its time and thresholds) to the
+    SQL text, so users can add rules as plain SQL predicates.
+    """
+
     code: str
     severity: str
     description: str
-    condition: Callable[[RunConfig], Column]
+    condition: Callable[[RunConfig], str]
 
     @property
     def family(self) -> str:
         return self.code[1]
 
+    def sql(self, cfg: RunConfig) -> str:
+        return f"coalesce(({self.condition(cfg)}), false)"
+
     def violated(self, cfg: RunConfig) -> Column:
-        return F.coalesce(self.condition(cfg), F.lit(False))
+        return F.expr(self.sql(cfg))
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
+def _blank(name: str) -> Callable[[RunConfig], str]:
+    return lambda cfg: f"{name} IS NULL OR trim({name}) = ''"
 
 
-def _blank(name: str) -> Callable[[RunConfig], Column]:
-    return lambda cfg: is_blank(name)
+def _below(name: str, bound: float) -> Callable[[RunConfig], str]:
+    return lambda cfg: f"{name} < {_num(bound)}"
 
 
-def _below(name: str, bound: float) -> Callable[[RunConfig], Column]:
-    return lambda cfg: _c(name) < F.lit(bound)
+def _above(name: str, bound: float) -> Callable[[RunConfig], str]:
+    return lambda cfg: f"{name} > {_num(bound)}"
 
 
-def _above(name: str, bound: float) -> Callable[[RunConfig], Column]:
-    return lambda cfg: _c(name) > F.lit(bound)
+def _num(value: float) -> str:
+    """An exact decimal literal, so thresholds compare without float error."""
+    return f"{Decimal(str(value))}BD"
 
 
-def _ends_before_start(cfg: RunConfig) -> Column:
-    return _c("date_fin") < _c("date_debut")
+def _ts(value: str) -> str:
+    return f"TIMESTAMP_NTZ '{value}'"
 
 
-def _start_out_of_range(cfg: RunConfig) -> Column:
-    latest = ts_literal(cfg.as_of) + F.expr("INTERVAL 1 DAY")
-    return (_c("date_debut") < ts_literal(EARLIEST_START)) | (_c("date_debut") > latest)
+def _ends_before_start(cfg: RunConfig) -> str:
+    return "date_fin < date_debut"
 
 
-def _overproduced(cfg: RunConfig) -> Column:
-    planned = _c("qte_prevue").cast("bigint")
-    return (planned > 0) & (_c("qte_produite").cast("bigint") > planned * F.lit(3))
+def _start_out_of_range(cfg: RunConfig) -> str:
+    return f"date_debut < {_ts(EARLIEST_START)} OR date_debut > {_ts(cfg.as_of)} + INTERVAL 1 DAY"
 
 
-def _t(cfg: RunConfig) -> Thresholds:
-    return cfg.thresholds
+def _overproduced(cfg: RunConfig) -> str:
+    return "qte_prevue > 0 AND CAST(qte_produite AS BIGINT) > CAST(qte_prevue AS BIGINT) * 3"
 
 
-def _num(value: float) -> Column:
-    """An exact decimal literal, so thresholds compare without float error."""
-    return F.lit(Decimal(str(value)))
+def _t(cfg: RunConfig) -> Thresholds:
+    return cfg.thresholds
 
 
 REALISATIONS = [
     Rule("QA001", CRITICAL, "code_of is blank", _blank("code_of")),
-    Rule("QA002", CRITICAL, "date_debut is missing", lambda cfg: _c("date_debut").isNull()),
+    Rule("QA002", CRITICAL, "date_debut is missing", lambda cfg: "date_debut IS NULL"),
     Rule("QA003", CRITICAL, "planned quantity is negative", _below("qte_prevue", 0)),
     Rule("QA004", CRITICAL, "produced quantity is negative", _below("qte_produite", 0)),
     Rule("QB001", CRITICAL, "date_fin is before date_debut", _ends_before_start),
     Rule("QB003", WARNING, "date_debut before 2020 or more than a day after the run", _start_out_of_range),
     Rule("QC001", WARNING, "produced more than three times the planned quantity", _overproduced),
-    Rule("QC002", CRITICAL, "scrap exceeds produced quantity", lambda cfg: _c("qte_rebut") > _c("qte_produite")),
+    Rule("QC002", CRITICAL, "scrap exceeds produced quantity", lambda cfg: "qte_rebut > qte_produite"),
     Rule("QD001", CRITICAL, "atelier is blank", _blank("atelier")),
     Rule("QD002", CRITICAL, "machine is blank", _blank("machine")),
     Rule("QD003", WARNING, "produit is blank", _blank("produit")),
@@ -100,7 +107,7 @@ ARRETS = [
     Rule("QA005", CRITICAL, "code_of is blank", _blank("code_of")),
     Rule("QA006", WARNING, "stoppage duration is negative", _below("duree_min", 0)),
     Rule("QB002", CRITICAL, "date_fin is before date_debut", _ends_before_start),
-    Rule("QB005", WARNING, "date_debut is missing", lambda cfg: _c("date_debut").isNull()),
+    Rule("QB005", WARNING, "date_debut is missing", lambda cfg: "date_debut IS NULL"),
     Rule("QC007", WARNING, "stoppage longer than 1440 minutes", _above("duree_min", 1440)),
     Rule("QD004", WARNING, "motif is blank", _blank("motif")),
     Rule("QD006", WARNING, "type_arret is blank", _blank("type_arret")),
@@ -108,7 +115,7 @@ ARRETS = [
 
 REBUTS = [
     Rule("QA007", CRITICAL, "code_of is blank", _blank("code_of")),
-    Rule("QA008", CRITICAL, "scrap quantity is zero or negative", lambda cfg: _c("quantite") <= 0),
+    Rule("QA008", CRITICAL, "scrap quantity is zero or negative", lambda cfg: "quantite <= 0"),
     Rule("QD005", WARNING, "motif is blank", _blank("motif")),
     Rule("QD007", INFO, "composant_cible is blank", _blank("composant_cible")),
 ]
@@ -120,34 +127,34 @@ CADENCES = [
         "QC003C",
         INFO,
         "OEE below the warning threshold",
-        lambda cfg: (_c("trs_pct") >= 0) & (_c("trs_pct") < _num(_t(cfg).trs_min_warning)),
+        lambda cfg: f"trs_pct >= 0 AND trs_pct < {_num(_t(cfg).trs_min_warning)}",
     ),
     Rule(
         "QC003D",
         INFO,
         "OEE above the information threshold",
-        lambda cfg: (_c("trs_pct") > _num(_t(cfg).trs_max_info)) & (_c("trs_pct") <= 150),
+        lambda cfg: f"trs_pct > {_num(_t(cfg).trs_max_info)} AND trs_pct <= 150",
     ),
     Rule("QC004", CRITICAL, "availability above 150%", _above("disponibilite_pct", 150)),
     Rule(
         "QC004B",
         INFO,
         "availability below the warning threshold",
-        lambda cfg: _c("disponibilite_pct") < _num(_t(cfg).trs_min_warning),
+        lambda cfg: f"disponibilite_pct < {_num(_t(cfg).trs_min_warning)}",
     ),
     Rule("QC005", CRITICAL, "performance above 150%", _above("performance_pct", 150)),
     Rule(
         "QC005B",
         INFO,
         "performance below the warning threshold",
-        lambda cfg: _c("performance_pct") < _num(_t(cfg).trs_min_warning),
+        lambda cfg: f"performance_pct < {_num(_t(cfg).trs_min_warning)}",
     ),
     Rule("QC006", CRITICAL, "quality above 150%", _above("qualite_pct", 150)),
     Rule(
         "QC006B",
         INFO,
         "quality below the warning threshold",
-        lambda cfg: _c("qualite_pct") < _num(_t(cfg).qualite_min_warning),
+        lambda cfg: f"qualite_pct < {_num(_t(cfg).qualite_min_warning)}",
     ),
     Rule("QA009", CRITICAL, "code_of is blank", _blank("code_of")),
     Rule("QA010", WARNING, "produced quantity is negative", _below("qte_produite", 0)),
@@ -156,7 +163,7 @@ CADENCES = [
 PROGRESSIONS = [
     Rule("QA011", CRITICAL, "code_of is blank", _blank("code_of")),
     Rule("QA012", WARNING, "produced quantity is negative", _below("qte_produite", 0)),
-    Rule("QC008", WARNING, "running scrap exceeds running production", lambda cfg: _c("cumul_rebut") > _c("cumul_prod")),
+    Rule("QC008", WARNING, "running scrap exceeds running production", lambda cfg: "cumul_rebut > cumul_prod"),
 ]
 
 CHANGEMENTS = [

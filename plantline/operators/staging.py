@@ -19,13 +19,13 @@ def stg_realisations(validated: DataFrame) -> DataFrame:
     before the shuffle, so a very large work order does not move all its
     snapshots.
     """
-    rows = validated.where(~is_blank("code_of")).withColumn("code_of", trim_spaces("code_of"))
-    order = Window.partitionBy("code_of").orderBy(
+    order = Window.partitionBy(trim_spaces("code_of")).orderBy(
         F.col("date_fin").desc_nulls_last(),
         F.col("qte_produite").desc_nulls_first(),
         F.col("_id").desc(),
     )
-    latest = rows.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") == 1)
+    rows = validated.where(~is_blank("code_of")).select("*", F.row_number().over(order).alias("__rn"))
+    latest = rows.where(F.col("__rn") == 1).withColumn("code_of", trim_spaces("code_of"))
     return latest.select(
         F.col("_id").alias("source_id"),
         "code_of",

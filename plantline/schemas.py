@@ -125,6 +125,17 @@ LEDGER_COLUMNS = [
 ]
 
 
+# Cell table of dropped workbooks: one row per (file, sheet, row); row 0 is the header.
+SHEET_ROWS_COLUMNS = [
+    ("file_name", "string"),
+    ("file_hash", "string"),
+    ("file_modified_at", "timestamp_ntz"),
+    ("sheet_name", "string"),
+    ("row_no", "int"),
+    ("cells", "array<string>"),
+]
+
+
 def all_data_columns() -> list[tuple[str, str]]:
     """Union of the data columns of all bronze tables, first occurrence order."""
     seen: dict[str, str] = {}
