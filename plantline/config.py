@@ -1,4 +1,4 @@
-"""Run parameters shared by every job: run id, reference time and thresholds."""
+"""Run parameters shared by every job: run id, run time and thresholds."""
 
 from __future__ import annotations
 

@@ -43,9 +43,7 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") if not os.path.isdir(
-        data_dir("odd")
-    ) else data_dir("odd")
+    return data_dir("odd")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

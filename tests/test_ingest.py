@@ -14,6 +14,8 @@ from plantline.schemas import LEDGER_COLUMNS, LINEAGE, all_data_columns, ddl
 from plantline.sinks.bronze import BronzeCatalog
 from plantline.sinks.store import Store
 
+# Cells, file names and hashes below are made up for these tests, including the malformed values.
+
 CELLS = "file_name string, file_hash string, file_modified_at timestamp_ntz, sheet_name string, row_no int, cells array<string>"
 MOD = dt.datetime(2026, 8, 4)
 HEADER = ["Code  OF", "Date Début", "Date Fin", "Qté Prévue", "Qté Produite", "Qté Rebut", "Machine", "Atelier", "Produit"]

@@ -12,6 +12,8 @@ from plantline.operators import marts, staging
 from plantline.plans.models import GoldModels
 from tests.test_rules import GOOD_ORDER, frame
 
+# The rows below are made up for these tests.
+
 CFG = RunConfig()
 T0 = dt.datetime(2026, 3, 10, 8, 0)
 

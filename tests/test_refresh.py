@@ -73,3 +73,19 @@ def test_incremental_and_gap_report(spark, sf001):
     assert reasons <= {"extra", "null_time", "late", "stale"} and "late" in reasons
     late = gaps.where("reason in ('late', 'null_time')").groupBy("model").count().collect()
     assert {r.model: r["count"] for r in late} == {m: r.missed for m, r in inc.items() if r.missed}
+
+
+def test_rechecking_a_run_replaces_its_rows(spark, sf001, tmp_path):
+    from plantline.plans.quality_run import read_check_results
+
+    store = Store(spark, str(tmp_path / "wh"))
+    bronze = read_bronze(spark, sf001, tables=["raw_excel_changements", "raw_excel_rebuts"])
+    from plantline.plans.quality_run import check_table
+
+    cfg = RunConfig(run_id="run_9")
+    for _ in range(2):
+        for t in ["raw_excel_changements", "raw_excel_rebuts"]:
+            check_table(store, bronze[t], t, cfg)
+    found = read_check_results(store, "run_9")
+    assert found.count() == found.dropDuplicates(["source_table", "source_row_id", "rule_code"]).count() > 0
+    assert read_run_log(store).where("dag_run_id = 'run_9'").count() == 2

@@ -11,6 +11,8 @@ from plantline.config import RunConfig
 from plantline.operators import quality
 from plantline.schemas import bronze_schema, ddl
 
+# The rows below are made up for these tests: each isolates one rule boundary.
+
 CFG = RunConfig(as_of="2026-09-01 00:00:00")
 
 

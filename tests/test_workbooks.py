@@ -10,6 +10,8 @@ from plantline.schemas import SHEETS
 from plantline.sources.workbook import WorkbookError, decode_workbook, discover_files, fingerprint_files, read_workbooks
 from tests.workbook_files import build
 
+# Workbooks here are written by the test itself with invented contents.
+
 
 def sample() -> bytes:
     sheets = {s: {(1, 1): ("s", "Code OF")} for s in SHEETS}
