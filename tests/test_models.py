@@ -88,3 +88,23 @@ def test_stoppage_rollup_long_stops(spark):
     stops = staging.stg_arrets(validated(frame(spark, "raw_excel_arrets", rows)))
     r = marts.stoppage_rollup(stops).first()
     assert (r.nb_arrets, r.duree_arrets_totale_min, r.nb_arrets_longs) == (2, Decimal("120.01"), 1)
+
+
+def test_assertions_match_direct_counts(spark, sf001):
+    from plantline.operators import assertions
+    from plantline.plans.reports import assertion_tables
+    from plantline.sources.tables import read_bronze
+
+    tables = assertion_tables(GoldModels(read_bronze(spark, sf001), CFG))
+    got = {r.assertion: r.failures for r in assertions.report(tables).collect()}
+    assert len(got) == 18
+    for model, col in assertions.NOT_NULL:
+        name = assertions._name("not_null", model, col)
+        assert got[name] == tables[model].where(F.col(col).isNull()).count(), name
+    for model, col in assertions.UNIQUE:
+        name = assertions._name("unique", model, col)
+        want = tables[model].where(F.col(col).isNotNull()).groupBy(col).count().where("count > 1").count()
+        assert got[name] == want, name
+    assert got["unique_dim_produit_produit_key"] > 0
+    dups = assertions.duplicates(tables).where("model = 'dim_produit'").count()
+    assert dups == got["unique_dim_produit_produit_key"]
