@@ -108,3 +108,29 @@ def test_assertions_match_direct_counts(spark, sf001):
     assert got["unique_dim_produit_produit_key"] > 0
     dups = assertions.duplicates(tables).where("model = 'dim_produit'").count()
     assert dups == got["unique_dim_produit_produit_key"]
+
+
+def test_hot_work_order_keeps_the_right_snapshot(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(1500):
+        # One order holds a third of all snapshots; the rest are spread thin.
+        code = "OF-HOT" if i % 3 == 0 else f"OF{i % 97:03d}"
+        fin = None if rng.random() < 0.2 else T0 + dt.timedelta(hours=rng.randint(0, 50))
+        qty = None if rng.random() < 0.1 else rng.randint(0, 20)
+        rows.append({**GOOD_ORDER, "code_of": code, "date_fin": fin, "qte_produite": qty})
+    df = validated(frame(spark, "raw_excel_realisations", rows)).repartition(7)
+    got = {r.code_of: r.source_id for r in staging.stg_realisations(df).collect()}
+
+    def key(item):
+        i, r = item
+        fin, qty = r["date_fin"], r["qte_produite"]
+        return (fin is not None, fin or T0, qty is None, qty or 0, i)
+
+    want = {}
+    for code in {r["code_of"] for r in rows}:
+        best = max(((i + 1, r) for i, r in enumerate(rows) if r["code_of"] == code), key=key)
+        want[code] = best[0]
+    assert got == want
