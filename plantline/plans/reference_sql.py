@@ -358,3 +358,12 @@ SELECT trim(machine, ' ') AS machine, count(*) AS nb_changements,
        avg(CAST(duree_min AS DOUBLE)) AS avg_min, min(date_debut) AS first_debut, max(date_debut) AS last_debut
 FROM valid_chg GROUP BY trim(machine, ' ')
 """
+
+OEE_BY_WORKSHOP_WEEK = f"""WITH {STAGING_CTES}
+SELECT m.atelier, t.annee, t.semaine, count(*) AS nb_of, CAST(sum(i.qte_produite) AS BIGINT) AS qte_produite,
+       avg(CAST(i.trs_pct AS DOUBLE)) AS avg_trs_pct, avg(CAST(i.disponibilite_pct AS DOUBLE)) AS avg_disponibilite_pct,
+       avg(CAST(i.performance_pct AS DOUBLE)) AS avg_performance_pct, avg(CAST(i.qualite_pct AS DOUBLE)) AS avg_qualite_pct
+FROM ipc i
+LEFT JOIN dim_m m ON m.machine = i.machine
+LEFT JOIN dim_t t ON t.date = CAST(i.date_debut AS DATE)
+GROUP BY m.atelier, t.annee, t.semaine"""

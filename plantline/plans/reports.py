@@ -223,3 +223,32 @@ def export_quality(spark: SparkSession, root: str, cfg: RunConfig | None = None)
                      "rows_quarantined", half_up_pct(F.col("rows_valid"), F.col("rows")).alias("quality_rate_pct"))
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def oee_by_workshop_week(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Weekly OEE of each workshop, from each work order's final snapshot and latest reading.
+
+    Orders are joined to their machine's workshop (machine dimension) and to
+    the ISO year and week of their start day (day dimension): orders, produced
+    pieces, and the mean OEE and factors of the orders' latest readings.
+    Orders without a reading count in nb_of but not in the means.  Working
+    from the one-row-per-order model keeps orders whose code has two product
+    labels from counting twice, without a deduplicating shuffle.
+    """
+    m = models(spark, root, cfg)
+    orders = m.int_production_cadence.withColumn("__day", F.to_date("date_debut"))
+    joined = orders.join(m.dim_machine.select("machine", F.col("atelier").alias("__atelier")), "machine", "left").join(
+        m.dim_temps.select(F.col("date").alias("__day"), "annee", "semaine"), "__day", "left"
+    )
+
+    def mean(c: str):
+        return F.avg(F.col(c).cast("double"))
+
+    return joined.groupBy(F.col("__atelier").alias("atelier"), "annee", "semaine").agg(
+        F.count(F.lit(1)).alias("nb_of"),
+        F.sum("qte_produite").cast("bigint").alias("qte_produite"),
+        mean("trs_pct").alias("avg_trs_pct"),
+        mean("disponibilite_pct").alias("avg_disponibilite_pct"),
+        mean("performance_pct").alias("avg_performance_pct"),
+        mean("qualite_pct").alias("avg_qualite_pct"),
+    )

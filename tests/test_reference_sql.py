@@ -43,6 +43,7 @@ PAIRS = {
     "oee_by_machine_day": (reports.oee_by_machine_day, ref.OEE_BY_MACHINE_DAY),
     "downtime_pareto": (reports.downtime_pareto, ref.DOWNTIME_PARETO),
     "changeover_summary": (reports.changeover_summary, ref.CHANGEOVER_SUMMARY),
+    "oee_by_workshop_week": (reports.oee_by_workshop_week, ref.OEE_BY_WORKSHOP_WEEK),
 }
 
 
