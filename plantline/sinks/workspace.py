@@ -21,9 +21,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="plantline-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+        # Only a session without any shared folder (a local run) gets a private one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plantline-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
