@@ -211,9 +211,9 @@ SELECT f.production_key, f.code_of, m.machine, m.atelier, p.libelle AS produit,
        coalesce(s.nb_arrets_longs, 0) AS nb_arrets_longs,
        coalesce(c.nb_lignes_rebut, 0) AS nb_lignes_rebut,
        coalesce(c.qte_rebut_declaree, 0) AS qte_rebut_declaree,
-       CASE WHEN f.qte_produite > 0 THEN
+       CAST(CASE WHEN f.qte_produite > 0 THEN
          CAST(sign(f.qte_rebut) * ((abs(CAST(f.qte_rebut AS HUGEINT)) * 20000 + f.qte_produite)
-              // (2 * CAST(f.qte_produite AS HUGEINT))) AS DECIMAL(20,0)) / 100 END AS taux_rebut_pct
+              // (2 * CAST(f.qte_produite AS HUGEINT))) AS DECIMAL(20,0)) / 100 END AS DECIMAL(18,2)) AS taux_rebut_pct
 FROM fact_p f
 LEFT JOIN dim_m m ON m.machine_key = f.machine_key
 LEFT JOIN dim_p p ON p.produit_key = f.produit_key
@@ -266,9 +266,9 @@ SELECT _id, date_diff('microsecond', date_debut, date_fin) / 60000000.0 AS duree
 
 SCRAP_RATE = """
 SELECT _id,
-       CASE WHEN qte_produite > 0 THEN
+       CAST(CASE WHEN qte_produite > 0 THEN
          CAST(sign(qte_rebut) * ((abs(CAST(qte_rebut AS HUGEINT)) * 20000 + qte_produite)
-              // (2 * CAST(qte_produite AS HUGEINT))) AS DECIMAL(20,0)) / 100 END AS taux_rebut_pct
+              // (2 * CAST(qte_produite AS HUGEINT))) AS DECIMAL(20,0)) / 100 END AS DECIMAL(18,2)) AS taux_rebut_pct
 FROM raw_excel_realisations
 """
 
