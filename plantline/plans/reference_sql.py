@@ -367,3 +367,137 @@ FROM ipc i
 LEFT JOIN dim_m m ON m.machine = i.machine
 LEFT JOIN dim_t t ON t.date = CAST(i.date_debut AS DATE)
 GROUP BY m.atelier, t.annee, t.semaine"""
+
+_TABLE_RULES = {
+    "raw_excel_realisations": RULES_REALISATIONS,
+    "raw_excel_arrets": RULES_ARRETS,
+    "raw_excel_rebuts": RULES_REBUTS,
+    "raw_excel_cadences": RULES_CADENCES,
+    "raw_excel_progressions": RULES_PROGRESSIONS,
+    "raw_excel_changements": RULES_CHANGEMENTS,
+}
+
+# Every violation of every table, labelled with its table.
+ALL_HITS = " UNION ALL ".join(f"SELECT '{t}' AS source_table, * FROM ({sql})" for t, sql in _TABLE_RULES.items())
+# Every row of every table.
+ALL_ROWS = " UNION ALL ".join(f"SELECT '{t}' AS source_table, _id FROM {t}" for t in _TABLE_RULES)
+
+CLASSIFY_ROWS = f"""
+WITH hits AS ({ALL_HITS}), rows AS ({ALL_ROWS}),
+per_row AS (
+  SELECT r.source_table, r._id,
+         bool_or(h.severity = 'CRITICAL') AS crit, bool_or(h.severity = 'WARNING') AS warn,
+         count(DISTINCT CASE WHEN h.severity = 'INFO' THEN h.rule_code END) AS n_info
+  FROM rows r LEFT JOIN hits h ON h.source_table = r.source_table AND h.source_row_id = r._id
+  GROUP BY r.source_table, r._id
+)
+SELECT source_table, _id,
+       CASE WHEN coalesce(crit, false) THEN 'CRITICAL' WHEN coalesce(warn, false) THEN 'WARNING' ELSE 'VALID' END
+         AS row_class,
+       CAST(n_info AS INTEGER) AS n_info,
+       coalesce(crit, false) OR coalesce(warn, false) AS quarantined
+FROM per_row
+"""
+
+# Rules of each table with their severity: (source_table, rule_code, severity).
+RULE_LIST = """
+SELECT * FROM (VALUES
+  ('raw_excel_realisations', 'QA001', 'CRITICAL'), ('raw_excel_realisations', 'QA002', 'CRITICAL'),
+  ('raw_excel_realisations', 'QA003', 'CRITICAL'), ('raw_excel_realisations', 'QA004', 'CRITICAL'),
+  ('raw_excel_realisations', 'QB001', 'CRITICAL'), ('raw_excel_realisations', 'QB003', 'WARNING'),
+  ('raw_excel_realisations', 'QC001', 'WARNING'), ('raw_excel_realisations', 'QC002', 'CRITICAL'),
+  ('raw_excel_realisations', 'QD001', 'CRITICAL'), ('raw_excel_realisations', 'QD002', 'CRITICAL'),
+  ('raw_excel_realisations', 'QD003', 'WARNING'),
+  ('raw_excel_arrets', 'QA005', 'CRITICAL'), ('raw_excel_arrets', 'QA006', 'WARNING'),
+  ('raw_excel_arrets', 'QB002', 'CRITICAL'), ('raw_excel_arrets', 'QB005', 'WARNING'),
+  ('raw_excel_arrets', 'QC007', 'WARNING'), ('raw_excel_arrets', 'QD004', 'WARNING'),
+  ('raw_excel_arrets', 'QD006', 'WARNING'),
+  ('raw_excel_rebuts', 'QA007', 'CRITICAL'), ('raw_excel_rebuts', 'QA008', 'CRITICAL'),
+  ('raw_excel_rebuts', 'QD005', 'WARNING'), ('raw_excel_rebuts', 'QD007', 'INFO'),
+  ('raw_excel_cadences', 'QC003', 'CRITICAL'), ('raw_excel_cadences', 'QC003B', 'CRITICAL'),
+  ('raw_excel_cadences', 'QC003C', 'INFO'), ('raw_excel_cadences', 'QC003D', 'INFO'),
+  ('raw_excel_cadences', 'QC004', 'CRITICAL'), ('raw_excel_cadences', 'QC004B', 'INFO'),
+  ('raw_excel_cadences', 'QC005', 'CRITICAL'), ('raw_excel_cadences', 'QC005B', 'INFO'),
+  ('raw_excel_cadences', 'QC006', 'CRITICAL'), ('raw_excel_cadences', 'QC006B', 'INFO'),
+  ('raw_excel_cadences', 'QA009', 'CRITICAL'), ('raw_excel_cadences', 'QA010', 'WARNING'),
+  ('raw_excel_progressions', 'QA011', 'CRITICAL'), ('raw_excel_progressions', 'QA012', 'WARNING'),
+  ('raw_excel_progressions', 'QC008', 'WARNING'),
+  ('raw_excel_changements', 'QB004', 'CRITICAL'), ('raw_excel_changements', 'QA013', 'WARNING'),
+  ('raw_excel_changements', 'QC009', 'WARNING')
+) AS t(source_table, rule_code, severity)
+"""
+
+RULE_VIOLATION_COUNTS = f"""
+WITH hits AS ({ALL_HITS}), rows AS ({ALL_ROWS}), rules AS ({RULE_LIST})
+SELECT r.source_table, r.rule_code, r.severity, count(h.source_row_id) AS violations
+FROM rules r
+LEFT JOIN hits h ON h.source_table = r.source_table AND h.rule_code = r.rule_code
+WHERE r.source_table IN (SELECT DISTINCT source_table FROM rows)
+GROUP BY r.source_table, r.rule_code, r.severity
+"""
+
+QUALITY_TABLE_REPORT = f"""
+WITH s AS ({QUALITY_RUN_STATS})
+SELECT source_table, quality_rate_pct, coalesce(quality_rate_pct, 0) < 90 AS below_90,
+       CAST(row_number() OVER (ORDER BY quality_rate_pct ASC NULLS LAST, source_table) AS INTEGER) AS position
+FROM s
+"""
+
+QUALITY_GLOBAL_RATE = f"""
+WITH s AS ({QUALITY_RUN_STATS})
+SELECT CAST(coalesce(sum(rows_checked), 0) AS BIGINT) AS total_checked,
+       CAST(coalesce(sum(rows_valid), 0) AS BIGINT) AS total_valid,
+       CAST(CASE WHEN coalesce(sum(rows_checked), 0) = 0 THEN 0
+                 ELSE CAST((sum(rows_valid) * 20000 + sum(rows_checked)) // (2 * sum(rows_checked)) AS DECIMAL(20,0)) / 100
+            END AS DECIMAL(5,2)) AS global_rate_pct,
+       coalesce(list_sort(list(source_table) FILTER (WHERE quality_rate_pct < 90)), []) AS tables_below_90
+FROM s
+"""
+
+QUARANTINE_REASONS = f"""
+WITH hits AS ({ALL_HITS}),
+blocking AS (SELECT DISTINCT source_table, source_row_id, rule_code, severity FROM hits WHERE severity <> 'INFO'),
+per_row AS (SELECT source_table, source_row_id, count(*) AS n FROM blocking GROUP BY 1, 2),
+totals AS (SELECT source_table, count(*) AS total FROM per_row GROUP BY 1),
+per_rule AS (
+  SELECT b.source_table, b.rule_code, b.severity, count(*) AS quarantined_rows,
+         count(*) FILTER (WHERE p.n = 1) AS sole_reason_rows
+  FROM blocking b JOIN per_row p USING (source_table, source_row_id)
+  GROUP BY 1, 2, 3
+)
+SELECT r.source_table, r.rule_code, r.severity, r.quarantined_rows, r.sole_reason_rows,
+       CAST(CAST((r.quarantined_rows * 20000 + t.total) // (2 * t.total) AS DECIMAL(20,0)) / 100 AS DECIMAL(5,2)) AS share_pct
+FROM per_rule r JOIN totals t USING (source_table)
+"""
+
+PLANNED_DOWNTIME_SHARE = f"""WITH {STAGING_CTES},
+fa AS (
+  SELECT m.machine, t.annee, t.semaine, r.est_planifie, a.duree_min
+  FROM stg_arr a
+  LEFT JOIN dim_m m ON m.machine = a.machine
+  LEFT JOIN dim_r r ON r.type_arret = coalesce(a.type_arret, 'NON_RENSEIGNE') AND r.motif = coalesce(a.motif, 'NON_RENSEIGNE')
+  LEFT JOIN dim_t t ON t.date = CAST(a.date_debut AS DATE)
+),
+w AS (
+  SELECT machine, annee, semaine,
+         CAST(coalesce(sum(duree_min) FILTER (WHERE est_planifie), 0) AS DECIMAL(20,2)) AS planned_min,
+         CAST(coalesce(sum(duree_min) FILTER (WHERE NOT est_planifie), 0) AS DECIMAL(20,2)) AS unplanned_min
+  FROM fa GROUP BY 1, 2, 3
+)
+SELECT machine, annee, semaine, planned_min, unplanned_min,
+       CASE WHEN planned_min + unplanned_min <> 0
+            THEN CAST(planned_min AS DOUBLE) * 100 / CAST(planned_min + unplanned_min AS DOUBLE) END AS planned_share_pct
+FROM w"""
+
+PRODUCT_KEY_CONFLICTS = f"""WITH {STAGING_CTES},
+p AS (
+  SELECT code_of,
+         CASE WHEN regexp_matches(produit, '\\[([^\\]]+)\\]')
+              THEN trim(regexp_extract(produit, '\\[([^\\]]+)\\]', 1), ' ') END AS code,
+         trim(regexp_replace(produit, '^\\[[^\\]]+\\]\\s*-\\s*', ''), ' ') AS libelle
+  FROM stg_real
+)
+SELECT code, count(DISTINCT libelle) AS n_labels, list_sort(list(DISTINCT libelle)) AS libelles,
+       count(DISTINCT code_of) AS n_orders
+FROM p WHERE code IS NOT NULL
+GROUP BY code HAVING count(DISTINCT libelle) >= 2"""

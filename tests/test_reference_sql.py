@@ -44,6 +44,13 @@ PAIRS = {
     "downtime_pareto": (reports.downtime_pareto, ref.DOWNTIME_PARETO),
     "changeover_summary": (reports.changeover_summary, ref.CHANGEOVER_SUMMARY),
     "oee_by_workshop_week": (reports.oee_by_workshop_week, ref.OEE_BY_WORKSHOP_WEEK),
+    "classify_rows": (quality_jobs.classify_rows, ref.CLASSIFY_ROWS),
+    "rule_violation_counts": (quality_jobs.rule_violation_counts, ref.RULE_VIOLATION_COUNTS),
+    "quality_table_report": (quality_jobs.quality_table_report, ref.QUALITY_TABLE_REPORT),
+    "quality_global_rate": (quality_jobs.quality_global_rate, ref.QUALITY_GLOBAL_RATE),
+    "quarantine_reasons": (quality_jobs.quarantine_reasons, ref.QUARANTINE_REASONS),
+    "planned_downtime_share": (reports.planned_downtime_share, ref.PLANNED_DOWNTIME_SHARE),
+    "product_key_conflicts": (reports.product_key_conflicts, ref.PRODUCT_KEY_CONFLICTS),
 }
 
 
