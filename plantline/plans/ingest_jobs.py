@@ -12,7 +12,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
 from plantline.operators import ingest
