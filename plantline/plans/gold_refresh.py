@@ -65,11 +65,15 @@ def _staged_models(store: Store, models: GoldModels) -> GoldModels:
 
 def _publish_dimensions(store: Store, m: GoldModels) -> dict[str, DataFrame]:
     plans = {name: getattr(m, name) for name in DIMENSIONS}
-    out = run_all({name: (lambda name=name: store.publish(name, plans[name])) for name in DIMENSIONS})
-    checked = run_all({name: (lambda name=name: small_dimension(out[name])) for name in DIMENSIONS})
-    for name in DIMENSIONS:
-        m.__dict__[name] = checked[name]
-    return out
+
+    def publish_and_check(name: str) -> tuple[DataFrame, DataFrame]:
+        stored = store.publish(name, plans[name])
+        return stored, small_dimension(stored)
+
+    done = run_all({name: (lambda name=name: publish_and_check(name)) for name in DIMENSIONS})
+    for name, (_, checked) in done.items():
+        m.__dict__[name] = checked
+    return {name: stored for name, (stored, _) in done.items()}
 
 
 def _publish_facts(store: Store, m: GoldModels, merged: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
