@@ -37,3 +37,36 @@ def apply_settings(spark: SparkSession) -> SparkSession:
             continue
         spark.conf.set(k, v)
     return spark
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable by the Python workers of this session.
+
+    Python tasks (``mapInPandas``) import their functions' modules on the
+    executors.  An installed package is already there; a package used from a
+    source checkout is zipped once and added with ``addPyFile``, Spark's way
+    of distributing code to every executor.
+    """
+    import os
+    import sysconfig
+    import tempfile
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    installed = root.startswith(sysconfig.get_paths()["purelib"]) or root.startswith(sysconfig.get_paths()["platlib"])
+    key = (spark.sparkContext.applicationId, root)
+    if installed or key in _SHIPPED:
+        return
+    name = os.path.basename(root)
+    archive = os.path.join(tempfile.mkdtemp(prefix="plantline-code-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join(name, os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

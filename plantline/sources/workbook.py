@@ -274,6 +274,10 @@ def read_workbooks(
     once, for both the hash and the decoding.  A missing sheet fails the job
     with the file and sheet named, unless ``skip_missing``.
     """
+    import plantline
+    from plantline.session import ship_package
+
+    ship_package(spark, plantline)
     if files is None:
         files = list_workbooks(spark, folder, with_content=True)
     named = sheets or SHEETS
