@@ -132,25 +132,29 @@ def sheet_header_names(cells: DataFrame) -> DataFrame:
     return headers.select("file_name", "sheet_name", names.alias("names"))
 
 
-def _wall_time(c: Column, pattern: str, year: int, month: int, day: int) -> Column:
-    """Timestamp from a text of the given shape; its digit runs are the date and time fields."""
-    digits = F.regexp_extract_all(c, F.lit(r"(\d+)"), 1)
-
-    def part(i: int) -> Column:
-        return F.coalesce(F.try_element_at(digits, F.lit(i)).cast("int"), F.lit(0))
-
-    second = part(6)
-    stamp = F.try_make_timestamp_ntz(part(year), part(month), part(day), part(4), part(5), second)
-    return F.when(c.rlike(pattern) & (second < 60), stamp)
+DATE_PATTERN = f"{DAY_FIRST_PATTERN}|{ISO_PATTERN}"
 
 
 def parse_timestamp(c: Column) -> Column:
     """Day-first d/M/yyyy[ H:mm[:ss]], else ISO yyyy-MM-dd[ HH:mm:ss]; impossible days give NULL.
 
-    The wall-clock fields are assembled into a timestamp without zone, so the
-    result does not depend on the session time zone (no daylight-saving gap).
+    One regular expression checks the shape, then the text's digit runs are
+    the date and time fields (day first when the text has a slash).  They are
+    assembled into a timestamp without zone, so the result does not depend on
+    the session time zone (no daylight-saving gap).
     """
-    return F.coalesce(_wall_time(c, DAY_FIRST_PATTERN, 3, 2, 1), _wall_time(c, ISO_PATTERN, 1, 2, 3))
+    digits = F.regexp_extract_all(c, F.lit(r"(\d+)"), 1)
+    day_first = c.contains("/")
+
+    def part(i: Column | int) -> Column:
+        index = i if isinstance(i, Column) else F.lit(i)
+        return F.coalesce(F.try_element_at(digits, index).cast("int"), F.lit(0))
+
+    year = part(F.when(day_first, F.lit(3)).otherwise(F.lit(1)))
+    day = part(F.when(day_first, F.lit(1)).otherwise(F.lit(3)))
+    second = part(6)
+    stamp = F.try_make_timestamp_ntz(year, part(2), day, part(4), part(5), second)
+    return F.when(c.rlike(DATE_PATTERN) & (second < 60), stamp)
 
 
 def parse_number(c: Column) -> Column:
