@@ -68,19 +68,19 @@ def dim_temps(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> D
 
 
 def fact_production(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return models(spark, root, cfg).fact_production
+    return models(spark, root, cfg).checkpointed().fact_production
 
 
 def fact_arrets(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return models(spark, root, cfg).fact_arrets
+    return models(spark, root, cfg).checkpointed().fact_arrets
 
 
 def fact_rebuts(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return models(spark, root, cfg).fact_rebuts
+    return models(spark, root, cfg).checkpointed().fact_rebuts
 
 
 def production_features(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return models(spark, root, cfg).production_features
+    return models(spark, root, cfg).checkpointed().production_features
 
 
 def stoppage_rollup(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from plantline.functions.text import ts_literal
 from plantline.operators import assertions
 from plantline.plans.joins import small_dimension
-from plantline.plans.models import GOLD_TABLES, GoldModels
+from plantline.plans.models import GOLD_TABLES, STAGED, GoldModels
 from plantline.plans.parallel import run_all
 from plantline.sinks.store import Store
 
@@ -50,9 +50,6 @@ def materialise(store: Store, name: str, df: DataFrame) -> DataFrame:
     return store.publish(name, df)
 
 
-STAGED = ["stg_realisations", "stg_arrets", "stg_rebuts", "latest_cadence"]
-
-
 def _staged_models(store: Store, models: GoldModels) -> GoldModels:
     """Store the staging layer the dimensions and facts share, the four models concurrently."""
     staged = GoldModels(models.bronze, models.cfg, models.keywords)

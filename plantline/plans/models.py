@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from plantline.config import RunConfig
 from plantline.functions.stops import PLANNED_KEYWORDS
 from plantline.operators import marts, quality, staging
+from plantline.plans.parallel import run_all
 from plantline.schemas import BRONZE_TABLES
+from plantline.sinks.workspace import shared_root
 
 
 class GoldModels:
@@ -30,6 +32,23 @@ class GoldModels:
             self._validated[table] = quality.validated_rows(self.bronze[table], table, self.cfg)
         return self._validated[table]
 
+    def checkpointed(self) -> "GoldModels":
+        """The same models over a staging layer computed once and checkpointed.
+
+        Jobs that combine several models (facts, features, assertions) would
+        otherwise recompute the validation and latest-snapshot steps once per
+        consumer, because column pruning makes each consumer's sub-plan
+        differ.  The staging models are written concurrently to the shared
+        checkpoint folder (``spark.checkpoint.dir``), which also cuts their
+        lineage back to bronze.
+        """
+        plans = {name: getattr(self, name) for name in STAGED}
+        shared_root(plans[STAGED[0]].sparkSession)
+        out = GoldModels(self.bronze, self.cfg, self.keywords)
+        out._validated = dict(self._validated)
+        out.__dict__.update(run_all({name: (lambda name=name: plans[name].checkpoint(eager=True)) for name in STAGED}))
+        return out
+
     def use_validated(self, table: str, df: DataFrame) -> "GoldModels":
         """Build from an already routed (e.g. stored) validated table."""
         self._validated[table] = df
@@ -104,6 +123,9 @@ class GoldModels:
         )
 
 
+# Staging models shared by the dimensions, facts and features.
+STAGED = ["stg_realisations", "stg_arrets", "stg_rebuts", "latest_cadence"]
+
 GOLD_TABLES = [
     "dim_machine",
     "dim_produit",

@@ -73,7 +73,7 @@ def downtime_pareto(spark: SparkSession, root: str, cfg: RunConfig | None = None
 
 def planned_downtime_share(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """Weekly planned and unplanned stoppage minutes per machine."""
-    m = models(spark, root, cfg)
+    m = models(spark, root, cfg).checkpointed()
     facts = (
         m.fact_arrets.join(m.dim_machine.select("machine_key", "machine"), "machine_key", "left")
         .join(m.dim_motif_arret.select("motif_key", "est_planifie"), "motif_key", "left")
@@ -163,15 +163,15 @@ def assertion_tables(m: GoldModels) -> dict[str, DataFrame]:
 
 
 def assert_not_null(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return assertions.null_counts(assertion_tables(models(spark, root, cfg)))
+    return assertions.null_counts(assertion_tables(models(spark, root, cfg).checkpointed()))
 
 
 def assert_unique(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return assertions.duplicates(assertion_tables(models(spark, root, cfg)))
+    return assertions.duplicates(assertion_tables(models(spark, root, cfg).checkpointed()))
 
 
 def assertion_report(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return assertions.report(assertion_tables(models(spark, root, cfg)))
+    return assertions.report(assertion_tables(models(spark, root, cfg).checkpointed()))
 
 
 def changeover_summary(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -235,7 +235,7 @@ def oee_by_workshop_week(spark: SparkSession, root: str, cfg: RunConfig | None =
     from the one-row-per-order model keeps orders whose code has two product
     labels from counting twice, without a deduplicating shuffle.
     """
-    m = models(spark, root, cfg)
+    m = models(spark, root, cfg).checkpointed()
     orders = m.int_production_cadence.withColumn("__day", F.to_date("date_debut"))
     joined = orders.join(m.dim_machine.select("machine", F.col("atelier").alias("__atelier")), "machine", "left").join(
         m.dim_temps.select(F.col("date").alias("__day"), "annee", "semaine"), "__day", "left"
