@@ -501,3 +501,77 @@ SELECT code, count(DISTINCT libelle) AS n_labels, list_sort(list(DISTINCT libell
        count(DISTINCT code_of) AS n_orders
 FROM p WHERE code IS NOT NULL
 GROUP BY code HAVING count(DISTINCT libelle) >= 2"""
+
+# Cell-table ingestion over sheet_rows and ingestion_log.
+_SHEETS = "('Realisations', 'Détails Arrêts', 'Détails Rebuts', 'Détails Cadences', 'Détails Progressions', 'Détails Changements')"
+_TOKENS = (
+    "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', "
+    "'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+)
+
+NULLIFY_TOKENS = f"""
+SELECT file_name, sheet_name, row_no,
+       list_transform(cells, lambda c: CASE WHEN c IN {_TOKENS} THEN NULL ELSE c END) AS cells
+FROM sheet_rows WHERE row_no >= 1 AND sheet_name IN {_SHEETS}
+"""
+
+DROP_BLANK_ROWS = f"""
+SELECT file_name, sheet_name, row_no FROM ({NULLIFY_TOKENS})
+WHERE len(list_filter(cells, lambda c: c IS NOT NULL)) > 0
+"""
+
+_NORMALIZED = r"""
+regexp_replace(regexp_replace(regexp_replace(
+  translate(lower(regexp_replace(raw_header, '^\s+|\s+$', '', 'g')), 'éèêàâùûîïôö', 'eeeaauuiioo'),
+  '\s+', '_', 'g'), '[^\p{L}\p{N}_]', '_', 'g'), '^_+|_+$', '', 'g')
+"""
+
+NORMALIZE_HEADERS = f"""
+SELECT file_name, sheet_name, CAST(col_no AS INTEGER) AS col_no, raw_header, {_NORMALIZED} AS normalized
+FROM (SELECT file_name, sheet_name, unnest(cells) AS raw_header, generate_subscripts(cells, 1) AS col_no
+      FROM sheet_rows WHERE row_no = 0 AND sheet_name IN {_SHEETS})
+"""
+
+APPLY_ALIASES = f"""
+SELECT file_name, sheet_name, col_no,
+       CASE normalized
+         WHEN 'duree__min' THEN 'duree_min' WHEN 'duree_totale__min' THEN 'duree_totale_min'
+         WHEN 'duree_arrets__min' THEN 'duree_arrets_min' WHEN 'temps_net__min' THEN 'temps_net_min'
+         WHEN 'cadence_reelle__pcs_min' THEN 'cadence_reelle' WHEN 'cadence_theorique__pcs_min' THEN 'cadence_theorique'
+         WHEN 'type' THEN 'type_arret' WHEN 'ecart' THEN 'ecart_pct' WHEN 'disponibilite' THEN 'disponibilite_pct'
+         WHEN 'performance' THEN 'performance_pct' WHEN 'qualite' THEN 'qualite_pct' WHEN 'trs' THEN 'trs_pct'
+         ELSE normalized END AS column_name
+FROM ({NORMALIZE_HEADERS})
+"""
+
+SKIP_INGESTED = f"""
+WITH firsts AS (SELECT file_hash, min(file_name) AS file_name FROM sheet_rows GROUP BY file_hash),
+with_data AS (SELECT DISTINCT file_name, file_hash, sheet_name FROM sheet_rows
+              WHERE row_no >= 1 AND sheet_name IN {_SHEETS})
+SELECT d.file_name, d.file_hash, d.sheet_name
+FROM with_data d JOIN firsts f ON f.file_hash = d.file_hash AND f.file_name = d.file_name
+WHERE NOT EXISTS (SELECT 1 FROM ingestion_log l WHERE l.file_hash = d.file_hash AND l.sheet_name = d.sheet_name)
+"""
+
+_LOADED_COUNTS = f"""
+SELECT k.file_name, k.file_hash, k.sheet_name, CAST(count(b.row_no) AS INTEGER) AS rows_ingested
+FROM ({SKIP_INGESTED}) k
+LEFT JOIN ({DROP_BLANK_ROWS}) b ON b.file_name = k.file_name AND b.sheet_name = k.sheet_name
+GROUP BY k.file_name, k.file_hash, k.sheet_name
+"""
+
+INGESTION_SUMMARY = f"""
+WITH listed AS (SELECT DISTINCT file_name, sheet_name FROM sheet_rows WHERE row_no >= 1 AND sheet_name IN {_SHEETS})
+SELECT l.file_name, l.sheet_name,
+       CASE WHEN c.rows_ingested IS NULL THEN 'skipped (duplicate)'
+            ELSE CAST(c.rows_ingested AS VARCHAR) || ' rows ingested' END AS status,
+       CAST(coalesce(c.rows_ingested, 0) AS BIGINT) AS rows_loaded
+FROM listed l LEFT JOIN ({_LOADED_COUNTS}) c ON c.file_name = l.file_name AND c.sheet_name = l.sheet_name
+"""
+
+RECORD_INGESTION = f"""
+SELECT filename, file_hash, sheet_name, rows_ingested, ingested_at, dag_run_id FROM ingestion_log
+UNION ALL
+SELECT file_name, file_hash, sheet_name, rows_ingested, TIMESTAMP '2026-09-01 00:00:00', 'run_1'
+FROM ({_LOADED_COUNTS})
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plantline.plans import gold_jobs, quality_jobs, reports
+from plantline.plans import gold_jobs, ingest_jobs, quality_jobs, reports
 from plantline.plans import reference_sql as ref
 from tests.conftest import assert_same_rows, duck
 
@@ -51,6 +51,13 @@ PAIRS = {
     "quarantine_reasons": (quality_jobs.quarantine_reasons, ref.QUARANTINE_REASONS),
     "planned_downtime_share": (reports.planned_downtime_share, ref.PLANNED_DOWNTIME_SHARE),
     "product_key_conflicts": (reports.product_key_conflicts, ref.PRODUCT_KEY_CONFLICTS),
+    "nullify_tokens": (ingest_jobs.nullify_tokens, ref.NULLIFY_TOKENS),
+    "drop_blank_rows": (ingest_jobs.drop_blank_rows, ref.DROP_BLANK_ROWS),
+    "normalize_headers": (ingest_jobs.normalize_headers, ref.NORMALIZE_HEADERS),
+    "apply_aliases": (ingest_jobs.apply_aliases, ref.APPLY_ALIASES),
+    "skip_ingested": (ingest_jobs.skip_ingested, ref.SKIP_INGESTED),
+    "ingestion_summary": (ingest_jobs.ingestion_summary, ref.INGESTION_SUMMARY),
+    "record_ingestion": (ingest_jobs.record_ingestion, ref.RECORD_INGESTION),
 }
 
 
