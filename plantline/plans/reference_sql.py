@@ -575,3 +575,46 @@ UNION ALL
 SELECT file_name, file_hash, sheet_name, rows_ingested, TIMESTAMP '2026-09-01 00:00:00', 'run_1'
 FROM ({_LOADED_COUNTS})
 """
+
+_RULE_COUNTS = """
+SELECT * FROM (VALUES ('raw_excel_realisations', 11), ('raw_excel_arrets', 7), ('raw_excel_rebuts', 4),
+  ('raw_excel_cadences', 12), ('raw_excel_progressions', 3), ('raw_excel_changements', 3)) AS t(source_table, n_rules)
+"""
+
+_ROW_HITS = f"""
+WITH hits AS ({ALL_HITS}), rows AS ({ALL_ROWS})
+SELECT r.source_table, r._id,
+       bool_or(h.severity IN ('CRITICAL', 'WARNING')) AS blocked,
+       bool_or(h.severity = 'CRITICAL') AS critical,
+       count(DISTINCT h.rule_code) FILTER (WHERE h.severity = 'INFO') AS n_info,
+       list_sort(list(DISTINCT h.rule_code) FILTER (WHERE h.severity = 'INFO')) AS info_codes,
+       list_sort(list(DISTINCT h.rule_code) FILTER (WHERE h.severity IN ('CRITICAL', 'WARNING'))) AS failed_rules
+FROM rows r LEFT JOIN hits h ON h.source_table = r.source_table AND h.source_row_id = r._id
+GROUP BY r.source_table, r._id
+"""
+
+_SCORED = f"""
+SELECT p.*, c.n_rules,
+       CAST(CAST(((c.n_rules - p.n_info) * 20000 + c.n_rules) // (2 * c.n_rules) AS DECIMAL(20,0)) / 100 AS DECIMAL(5,2))
+         AS quality_score
+FROM ({_ROW_HITS}) p JOIN ({_RULE_COUNTS}) c USING (source_table)
+WHERE NOT coalesce(p.blocked, false)
+"""
+
+QUALITY_SCORES = f"""
+SELECT source_table, _id, CAST(n_info AS INTEGER) AS n_info, CAST(n_rules AS INTEGER) AS n_rules, quality_score
+FROM ({_SCORED})
+"""
+
+ROUTE_VALIDATED = f"""
+SELECT source_table, _id, quality_score,
+       CASE WHEN coalesce(len(info_codes), 0) = 0 THEN 'VALID' ELSE array_to_string(info_codes, ', ') END AS quality_flags,
+       TIMESTAMP '2026-09-01 00:00:00' AS validated_at, 'run_1' AS validated_dag_run_id
+FROM ({_SCORED})
+"""
+
+ROUTE_QUARANTINE = f"""
+SELECT source_table, _id, failed_rules, CASE WHEN critical THEN 'CRITICAL' ELSE 'WARNING' END AS severity_max,
+       TIMESTAMP '2026-09-01 00:00:00' AS quarantined_at, 'run_1' AS quarantine_dag_run_id
+FROM ({_ROW_HITS}) WHERE coalesce(blocked, false)
+"""

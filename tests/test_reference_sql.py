@@ -58,6 +58,9 @@ PAIRS = {
     "skip_ingested": (ingest_jobs.skip_ingested, ref.SKIP_INGESTED),
     "ingestion_summary": (ingest_jobs.ingestion_summary, ref.INGESTION_SUMMARY),
     "record_ingestion": (ingest_jobs.record_ingestion, ref.RECORD_INGESTION),
+    "quality_score": (quality_jobs.quality_scores, ref.QUALITY_SCORES),
+    "route_validated": (quality_jobs.route_validated, ref.ROUTE_VALIDATED),
+    "route_quarantine": (quality_jobs.route_quarantine, ref.ROUTE_QUARANTINE),
 }
 
 
