@@ -618,3 +618,43 @@ SELECT source_table, _id, failed_rules, CASE WHEN critical THEN 'CRITICAL' ELSE
        TIMESTAMP '2026-09-01 00:00:00' AS quarantined_at, 'run_1' AS quarantine_dag_run_id
 FROM ({_ROW_HITS}) WHERE coalesce(blocked, false)
 """
+
+_KEPT_ROWS = f"""
+SELECT n.file_name, n.sheet_name, n.row_no, n.cells, h.names
+FROM ({NULLIFY_TOKENS}) n
+JOIN (SELECT file_name, sheet_name, list(column_name ORDER BY col_no) AS names FROM ({APPLY_ALIASES}) GROUP BY 1, 2) h
+  USING (file_name, sheet_name)
+WHERE len(list_filter(n.cells, lambda c: c IS NOT NULL)) > 0
+"""
+
+_DATE_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{4})( (\d{1,2}):(\d{2})(:(\d{2}))?)?$|^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?$"
+
+PARSE_TIMESTAMPS = f"""
+WITH dcols AS (
+  SELECT * FROM (VALUES ('Realisations', 'date_debut'), ('Realisations', 'date_fin'),
+    ('Détails Arrêts', 'date_debut'), ('Détails Arrêts', 'date_fin'), ('Détails Rebuts', 'date_saisie'),
+    ('Détails Progressions', 'date_rapport'), ('Détails Changements', 'date_debut'), ('Détails Changements', 'date_fin')
+  ) AS t(sheet_name, column_name)
+),
+cells AS (
+  SELECT k.file_name, k.sheet_name, k.row_no, d.column_name, k.cells[list_position(k.names, d.column_name)] AS raw
+  FROM ({_KEPT_ROWS}) k JOIN dcols d USING (sheet_name)
+  WHERE coalesce(list_position(k.names, d.column_name), 0) > 0
+)
+SELECT file_name, sheet_name, row_no, column_name, raw,
+       CASE WHEN regexp_matches(raw, '{_DATE_SHAPE}') THEN coalesce(
+         try_strptime(raw, '%d/%m/%Y %H:%M:%S'), try_strptime(raw, '%d/%m/%Y %H:%M'), try_strptime(raw, '%d/%m/%Y'),
+         try_strptime(raw, '%Y-%m-%d %H:%M:%S'), try_strptime(raw, '%Y-%m-%d')) END AS value
+FROM cells
+"""
+
+COERCE_NUMERICS = f"""
+WITH pos AS (
+  SELECT k.*, unnest(range(1, len(k.names) + 1)) AS i FROM ({_KEPT_ROWS}) k
+)
+SELECT file_name, sheet_name, row_no, names[i] AS column_name, cells[i] AS raw,
+       CASE WHEN regexp_matches(cells[i], '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?$')
+            THEN try_cast(cells[i] AS DECIMAL(38,10)) END AS value
+FROM pos
+WHERE regexp_matches(names[i], 'pct|min|qte|quantite|duree|effectif|cadence|ecart|cumul')
+"""

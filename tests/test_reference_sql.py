@@ -61,6 +61,8 @@ PAIRS = {
     "quality_score": (quality_jobs.quality_scores, ref.QUALITY_SCORES),
     "route_validated": (quality_jobs.route_validated, ref.ROUTE_VALIDATED),
     "route_quarantine": (quality_jobs.route_quarantine, ref.ROUTE_QUARANTINE),
+    "parse_timestamps": (ingest_jobs.parse_timestamps, ref.PARSE_TIMESTAMPS),
+    "coerce_numerics": (ingest_jobs.coerce_numerics, ref.COERCE_NUMERICS),
 }
 
 
