@@ -658,3 +658,40 @@ SELECT file_name, sheet_name, row_no, names[i] AS column_name, cells[i] AS raw,
 FROM pos
 WHERE regexp_matches(names[i], 'pct|min|qte|quantite|duree|effectif|cadence|ecart|cumul')
 """
+
+
+def _typed_column(name: str, type_name: str) -> str:
+    from plantline.schemas import BRONZE_COLUMNS, SHEET_TABLES
+
+    sheets = ", ".join(f"'{s}'" for s, t in SHEET_TABLES.items() if name in dict(BRONZE_COLUMNS[t]))
+    raw = (
+        f"(CASE WHEN sheet_name IN ({sheets}) AND coalesce(list_position(names, '{name}'), 0) > 0 "
+        f"THEN cells[list_position(names, '{name}')] END)"
+    )
+    number = f"CASE WHEN regexp_matches({raw}, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?$') THEN try_cast({raw} AS DECIMAL(38,10)) END"
+    if type_name.startswith("timestamp"):
+        value = (
+            f"CASE WHEN regexp_matches({raw}, '{_DATE_SHAPE}') THEN coalesce(try_strptime({raw}, '%d/%m/%Y %H:%M:%S'), "
+            f"try_strptime({raw}, '%d/%m/%Y %H:%M'), try_strptime({raw}, '%d/%m/%Y'), "
+            f"try_strptime({raw}, '%Y-%m-%d %H:%M:%S'), try_strptime({raw}, '%Y-%m-%d')) END"
+        )
+    elif type_name == "int":
+        value = f"try_cast(round({number}, 0) AS INTEGER)"
+    elif type_name.startswith("decimal"):
+        scale = int(type_name.rstrip(")").split(",")[1])
+        value = f"try_cast(round({number}, {scale}) AS {type_name.upper()})"
+    else:
+        value = raw
+    return f"{value} AS {name}"
+
+
+def _append_bronze_sql() -> str:
+    from plantline.schemas import SHEET_TABLES, all_data_columns
+
+    target = " ".join(f"WHEN '{s}' THEN '{t}'" for s, t in SHEET_TABLES.items())
+    cols = ",\n  ".join(_typed_column(n, t) for n, t in all_data_columns())
+    return f"SELECT CASE sheet_name {target} END AS target_table, file_name, row_no,\n  {cols}\nFROM ({_KEPT_ROWS})"
+
+
+# Typed rows of every dropped sheet, one expression per bronze column.
+APPEND_BRONZE = _append_bronze_sql()
