@@ -695,3 +695,27 @@ def _append_bronze_sql() -> str:
 
 # Typed rows of every dropped sheet, one expression per bronze column.
 APPEND_BRONZE = _append_bronze_sql()
+
+ADD_LINEAGE = f"""
+WITH k AS ({SKIP_INGESTED}),
+r AS (
+  SELECT CASE x.sheet_name WHEN 'Realisations' THEN 'raw_excel_realisations' WHEN 'Détails Arrêts' THEN 'raw_excel_arrets'
+           WHEN 'Détails Rebuts' THEN 'raw_excel_rebuts' WHEN 'Détails Cadences' THEN 'raw_excel_cadences'
+           WHEN 'Détails Progressions' THEN 'raw_excel_progressions' ELSE 'raw_excel_changements' END AS target_table,
+         x.file_name, x.row_no
+  FROM ({_KEPT_ROWS}) x JOIN k ON k.file_name = x.file_name AND k.sheet_name = x.sheet_name
+),
+per_file AS (SELECT target_table, file_name, count(*) AS n FROM r GROUP BY 1, 2),
+offs AS (
+  SELECT target_table, file_name,
+         coalesce(sum(n) OVER (PARTITION BY target_table ORDER BY file_name
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offs
+  FROM per_file
+),
+mx AS ({" UNION ALL ".join(f"SELECT '{t}' AS target_table, max(_id) AS m FROM {t}" for t in _TABLE_RULES)})
+SELECT r.target_table, r.file_name, r.row_no,
+       CAST(coalesce(mx.m, 0) + o.offs + row_number() OVER (PARTITION BY r.target_table, r.file_name ORDER BY r.row_no)
+            AS BIGINT) AS _id,
+       r.file_name AS _source_file, TIMESTAMP '2026-09-01 00:00:00' AS _ingested_at, 'run_1' AS _dag_run_id
+FROM r JOIN offs o USING (target_table, file_name) LEFT JOIN mx USING (target_table)
+"""

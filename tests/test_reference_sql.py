@@ -64,6 +64,7 @@ PAIRS = {
     "parse_timestamps": (ingest_jobs.parse_timestamps, ref.PARSE_TIMESTAMPS),
     "coerce_numerics": (ingest_jobs.coerce_numerics, ref.COERCE_NUMERICS),
     "append_bronze_rows": (lambda spark, root: ingest_jobs.ingest.append_rows(ingest_jobs._cells(spark, root)), ref.APPEND_BRONZE),
+    "add_lineage": (ingest_jobs.add_lineage, ref.ADD_LINEAGE),
 }
 
 
