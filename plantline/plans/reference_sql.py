@@ -719,3 +719,20 @@ SELECT r.target_table, r.file_name, r.row_no,
        r.file_name AS _source_file, TIMESTAMP '2026-09-01 00:00:00' AS _ingested_at, 'run_1' AS _dag_run_id
 FROM r JOIN offs o USING (target_table, file_name) LEFT JOIN mx USING (target_table)
 """
+
+QUALITY_RUN = f"""
+SELECT 'run_1' AS dag_run_id, s.*, TIMESTAMP '2026-09-01 00:00:00' AS run_at FROM ({QUALITY_RUN_STATS}) s
+"""
+
+PUBLISH_TABLE = DIM_MACHINE
+
+GOLD_FULL_REFRESH = f"""
+SELECT 'dim_machine' AS model, (SELECT count(*) FROM ({DIM_MACHINE})) AS rows
+UNION ALL SELECT 'dim_produit', (SELECT count(*) FROM ({DIM_PRODUIT}))
+UNION ALL SELECT 'dim_motif_arret', (SELECT count(*) FROM ({DIM_MOTIF_ARRET}))
+UNION ALL SELECT 'dim_temps', (SELECT count(*) FROM ({DIM_TEMPS}))
+UNION ALL SELECT 'fact_production', (SELECT count(*) FROM ({FACT_PRODUCTION}))
+UNION ALL SELECT 'fact_arrets', (SELECT count(*) FROM ({FACT_ARRETS}))
+UNION ALL SELECT 'fact_rebuts', (SELECT count(*) FROM ({FACT_REBUTS}))
+UNION ALL SELECT 'production_features', (SELECT count(*) FROM ({PRODUCTION_FEATURES}))
+"""

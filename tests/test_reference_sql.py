@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plantline.plans import gold_jobs, ingest_jobs, quality_jobs, reports
+from plantline.plans import gold_jobs, ingest_jobs, quality_jobs, refresh_jobs, reports
 from plantline.plans import reference_sql as ref
 from tests.conftest import assert_same_rows, duck
 
@@ -65,6 +65,9 @@ PAIRS = {
     "coerce_numerics": (ingest_jobs.coerce_numerics, ref.COERCE_NUMERICS),
     "append_bronze_rows": (lambda spark, root: ingest_jobs.ingest.append_rows(ingest_jobs._cells(spark, root)), ref.APPEND_BRONZE),
     "add_lineage": (ingest_jobs.add_lineage, ref.ADD_LINEAGE),
+    "quality_run": (refresh_jobs.quality_run, ref.QUALITY_RUN),
+    "publish_table": (refresh_jobs.publish_table, ref.PUBLISH_TABLE),
+    "gold_full_refresh": (refresh_jobs.gold_full_refresh, ref.GOLD_FULL_REFRESH),
 }
 
 
