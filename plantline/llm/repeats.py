@@ -15,7 +15,8 @@ times, so the work is cut down first, without losing a match:
    its neighbours.
 3. *Texts.*  The removed ranges meet their documents again.
 
-Numbers travel as packed arrays, many to a row.
+Numbers travel as packed arrays, one row from each task to each place; a place is
+a partition of the next step.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ _A, _B, _C = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x1
 _LAST = np.iinfo(np.int64).max
 _PRIME = 1_000_003
 PACKED = "place int, kind int, docs binary, a binary, b binary, c binary"
+# Kinds of rows; texts come last in a partition.
 COPIED, COMPARE, RUNS, REMOVED, TEXT = range(5)
 
 
@@ -129,20 +131,16 @@ def _column(rows: pd.DataFrame, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name]), kind)
 
 
-def _by_place(finish: Callable[[pd.DataFrame], Iterator[pd.DataFrame]], kind: int) -> Callable:
-    """Hand all rows of ``kind`` of a place to ``finish``, and pass other rows on."""
+def _whole_place(finish: Callable[[pd.DataFrame], Iterator[pd.DataFrame]], kind: int) -> Callable:
+    """Hand all rows of ``kind`` of a partition, which is one place, to ``finish``, and pass other rows on."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for batch in batches:
-            other = batch["kind"] != kind
-            yield batch[other]
-            for place, rows in batch[~other].groupby("place", sort=False):
-                if held and held[0]["place"].iat[0] != place:
-                    yield from finish(pd.concat(held))
-                    held = []
-                held.append(rows)
-        if held:
+            own = batch["kind"] == kind
+            yield batch[~own]
+            held.append(batch[own])
+        if any(map(len, held)):
             yield from finish(pd.concat(held))
 
     return run
@@ -164,7 +162,7 @@ def _match_runs(places: int) -> Callable:
         compare = first & mixed[group] & (np.add.reduceat(first, starts, dtype=np.int64) > 1)[group]
         yield _packed(COMPARE, _place(docs[compare], places), docs[compare], content[compare])
 
-    return _by_place(finish, RUNS)
+    return _whole_place(finish, RUNS)
 
 
 def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,23 +181,24 @@ def _joined(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _with_notes(use: Callable, ready: Callable) -> Callable:
-    """Read the packed rows of a place, which come first, then hand its texts one by one to ``use``."""
+    """Read the packed rows of a partition, which come first, then hand its texts one by one to ``use``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, notes, held = None, {}, []
+        notes, held, out = {}, [], []
         for batch in batches:
-            out = []
-            for where, rows in batch.groupby("place", sort=False):
-                if where != place:
-                    place, notes, held = where, {}, []
-                packed = rows["kind"] != TEXT
-                if packed.any():
-                    held.append(rows[packed])
-                texts = rows[~packed]
-                if len(texts) and held:
-                    notes, held = ready(pd.concat(held)), []
-                out += [use(notes, *row) for row in zip(texts["id"].tolist(), texts["text"])]
-            yield from out and use.finish(out)
+            packed = batch["kind"] != TEXT
+            held.append(batch[packed])
+            if packed.all():
+                continue
+            if any(map(len, held)):
+                notes, held = ready(pd.concat(held)), []
+            texts = batch[~packed]
+            out += [use(notes, *row) for row in zip(texts["id"].tolist(), texts["text"])]
+            if len(out) >= use.hold:
+                yield from use.finish(out)
+                out = []
+        if out:
+            yield from use.finish(out)
 
     return run
 
@@ -215,6 +214,9 @@ def _by_doc(rows: pd.DataFrame, *names: str, kind=np.uint64) -> dict[int, tuple[
 class _Compare:
     """Turn copied runs into removed ranges, and send the bytes of the runs to compare to the place of their name."""
 
+    # Documents whose output is packed together.
+    hold = 50_000
+
     def __init__(self, places: int):
         self.places = places
 
@@ -287,12 +289,14 @@ def _sort_suffixes(places: int) -> Callable:
         docs = docs[owner[first]]
         yield _packed(REMOVED, _place(docs, places), docs, at[first] + shift, at[last] + shift + LENGTH)
 
-    return _by_place(finish, COMPARE)
+    return _whole_place(finish, COMPARE)
 
 
 class _Remove:
     """Cut the removed ranges out of each text."""
 
+    hold = 1
+
     def __init__(self, keep_text: bool):
         self.keep_text = keep_text
 
@@ -322,18 +326,18 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     first.  Null texts count as empty; documents without doc_id come last, and
     rows that share a doc_id must be equal.
     """
-    places = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.coalesce("doc_id", F.lit(_LAST))
     texts = docs.select(F.pmod(F.pmod(order, F.lit(_PRIME)), F.lit(places)).cast("int").alias("place"), F.lit(TEXT).alias("kind"), order.alias("id"), "text")
 
     def meet(packed: DataFrame, use, schema: str) -> DataFrame:
         # No number column may hold nulls: pandas would turn it into floats.
         both = texts.unionByName(packed.withColumn("id", F.lit(0).cast("long")), allowMissingColumns=True)
-        dealt = both.repartition("place").sortWithinPartitions("place", "kind")
+        dealt = both.repartitionById(places, "place").sortWithinPartitions("kind")
         return map_batches(dealt, _with_notes(use, use.ready), schema)
 
     def by_place(packed: DataFrame, use: Callable) -> DataFrame:
-        return map_batches(packed.repartition("place").sortWithinPartitions("place"), use, PACKED)
+        return map_batches(packed.repartitionById(places, "place"), use, PACKED)
 
     runs = by_place(map_batches(texts.select("id", "text"), _send_runs(places), PACKED), _match_runs(places))
     suffixes = by_place(meet(stored(runs, "runs"), _Compare(places), PACKED), _sort_suffixes(places))
