@@ -78,8 +78,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
     groups = stored(groups, "digest-groups")
     index.append(stored(index.absent(groups), "new-digests"))
-    # Most texts occur once; only groups of copies need the lookup of the row that stays.
-    keepers = groups.select("digest", "group_size").join(index.rows().hint("merge"), "digest")
+    # Stored, so that the last join shuffles both sides and Spark can split a very large group of copies.
+    keepers = stored(groups.select("digest", "group_size").join(index.rows().hint("merge"), "digest"), "keepers")
     return digests.join(keepers, "digest").select(
         "doc_id",
         "keep_id",
