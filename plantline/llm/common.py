@@ -50,9 +50,13 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of ``key``, so that reruns take the same rows."""
-    return df.orderBy(F.xxhash64(key), key).limit(most)
+def bounded_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``docs`` joined to at most ``most`` rows of ``labels`` (doc_id and other columns).
+
+    The rows are chosen by a hash of doc_id, so that reruns take the same ones,
+    and before any text is read: they are few enough to send to every task.
+    """
+    return docs.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)), "doc_id")
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, present: bool = True) -> DataFrame:

@@ -122,9 +122,9 @@ def _with_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"label": batch["label"], "features": rows})
 
 
-def train(labelled: DataFrame) -> FactorisationMachine:
-    """Fit on at most ``TRAINING_ROWS`` rows of (doc_id, text, n_chars, label)."""
-    sample = bounded_sample(labelled.where("label is not null"), "doc_id", TRAINING_ROWS)
+def train(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
+    """Fit on at most ``TRAINING_ROWS`` of the labels (doc_id, label 0 or 1) and their documents."""
+    sample = bounded_sample(docs.select("doc_id", "text", "n_chars"), labels.where("label is not null"), TRAINING_ROWS)
     rows = map_batches(sample.select("text", "n_chars", "label"), _with_features, "label double, features binary").toPandas()
     if rows.empty:
         return FactorisationMachine(0.0, np.zeros(STATISTICS + BUCKETS, np.float32), np.zeros((STATISTICS + BUCKETS, RANK), np.float32))
@@ -167,16 +167,15 @@ def accepted(docs: DataFrame, model: FactorisationMachine, at_least: float = ACC
     return docs.mapInArrow(run, docs.schema)
 
 
-def labelled_for_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a quality label, without the fifth held out for evaluation."""
-    known = labels.where(fold(F.col("doc_id"), 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text", "n_chars").join(known, "doc_id")
+def quality_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, label) without the fifth held out for evaluation."""
+    return labels.where(fold(F.col("doc_id"), 5) != 0).select("doc_id", F.col("quality").alias("label"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality; one fifth of the labels is held out."""
     docs = table(spark, folder, "documents")
-    scored = score(docs, train(labelled_for_quality(docs, table(spark, folder, "labels"))))
+    scored = score(docs, train(docs, quality_labels(table(spark, folder, "labels"))))
     return scored.select(
         "doc_id",
         (fold(F.col("doc_id"), 5) == 0).alias("held_out"),

@@ -202,9 +202,10 @@ def _fit(cues: dict[str, int], rows: pd.DataFrame, steps: int = 150, rate: float
     return ToxicField(cues, weights, float(bias), moves)
 
 
-def train(labelled: DataFrame) -> ToxicField:
-    """Fit on at most ``TRAINING_ROWS`` rows of (doc_id, text, label); without toxic ones every word is clean."""
-    sample = stored(bounded_sample(labelled.where("label is not null"), "doc_id", TRAINING_ROWS), "toxic-sample").select("text", "label")
+def train(docs: DataFrame, labels: DataFrame) -> ToxicField:
+    """Fit on at most ``TRAINING_ROWS`` of the labels (doc_id, label 0 or 1); without toxic ones every word is clean."""
+    sample = bounded_sample(docs.select("doc_id", "text"), labels.where("label is not null"), TRAINING_ROWS)
+    sample = stored(sample, "toxic-sample").select("text", "label")
     cues = toxic_cues(sample)
     if not cues:
         return ToxicField({}, np.zeros(0), -10.0, np.zeros((2, 2)))
@@ -249,7 +250,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; one quarter of the labels is held out."""
     docs = table(spark, folder, "documents")
     known = table(spark, folder, "labels").where(fold(F.col("doc_id"), 4) != 2).select("doc_id", F.col("toxic").alias("label"))
-    scored = score(docs, train(docs.select("doc_id", "text").join(known, "doc_id")))
+    scored = score(docs, train(docs, known))
     return scored.select(
         "doc_id",
         (fold(F.col("doc_id"), 4) == 2).alias("held_out"),
