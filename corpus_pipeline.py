@@ -13,13 +13,13 @@ from plantline.llm.common import stored, table, with_ids
 from plantline.llm.decontamination import find_contaminated
 from plantline.llm.exact_dedup import deduplicate, new_index
 from plantline.llm.mixing import mix_documents
-from plantline.llm.quality import accepted, labelled_for_quality, train
+from plantline.llm.quality import accepted, quality_labels, train
 from plantline.llm.simhash import near_duplicates
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents the quality classifier accepts."""
-    return accepted(docs, train(labelled_for_quality(docs, table(spark, folder, "labels"))))
+    return accepted(docs, train(docs, quality_labels(table(spark, folder, "labels"))))
 
 
 def exact_copies_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
