@@ -68,11 +68,11 @@ ACCENTS_TO = "eeeaauuiioo"
 
 # Accepted date texts: day first d/M/yyyy with optional H:mm or H:mm:ss, else ISO
 # yyyy-MM-dd with optional HH:mm:ss.  Groups: day, month, year, hour, minute, second.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
 
 # A plain number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def named_sheets(cells: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.sinks.workspace import new_workspace
+
 _PID = "__slice"
 _SEQ = "__seq"
 
@@ -30,10 +32,14 @@ def ordered_position(
     column over all rows at or before the row's position.
     """
     running = running or {}
-    sorted_slices = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_slices.withColumns({_PID: F.spark_partition_id(), _SEQ: F.monotonically_increasing_id()})
     value_cols = {f"__v_{k}": v for k, v in running.items()}
-    tagged = tagged.withColumns(value_cols) if value_cols else tagged
+    sorted_slices = df.withColumns(value_cols).repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = sorted_slices.withColumns({_PID: F.spark_partition_id(), _SEQ: F.monotonically_increasing_id()})
+    # Numbered once and stored: range bounds are sampled anew whenever the sort runs again,
+    # and then the row counts of the slices would not fit their rows.
+    path = new_workspace(df.sparkSession, "ordered")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
 
     per_slice = tagged.groupBy(_PID).agg(
         F.count(F.lit(1)).alias("__n"),

@@ -68,11 +68,11 @@ def dim_temps(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> D
 
 
 def fact_production(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return models(spark, root, cfg).checkpointed().fact_production
+    return models(spark, root, cfg).checkpointed("stg_realisations", "stg_arrets", "latest_cadence").fact_production
 
 
 def fact_arrets(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
-    return models(spark, root, cfg).checkpointed().fact_arrets
+    return models(spark, root, cfg).checkpointed("stg_realisations", "stg_arrets").fact_arrets
 
 
 def fact_rebuts(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from plantline.functions.text import ts_literal
 from plantline.operators import assertions
-from plantline.plans.joins import small_dimension
 from plantline.plans.models import GOLD_TABLES, STAGED, GoldModels
 from plantline.plans.parallel import run_all
 from plantline.sinks.store import Store
@@ -52,7 +51,7 @@ def materialise(store: Store, name: str, df: DataFrame) -> DataFrame:
 
 def _staged_models(store: Store, models: GoldModels) -> GoldModels:
     """Store the staging layer the dimensions and facts share, the four models concurrently."""
-    staged = GoldModels(models.bronze, models.cfg, models.keywords)
+    staged = GoldModels(models.bronze, models.cfg, models.keywords, models.validated_until)
     plans = {name: getattr(models, name) for name in STAGED}
     stored = run_all({name: (lambda name=name: materialise(store, f"_work/{name}", plans[name])) for name in STAGED})
     for name, df in stored.items():
@@ -62,15 +61,9 @@ def _staged_models(store: Store, models: GoldModels) -> GoldModels:
 
 def _publish_dimensions(store: Store, m: GoldModels) -> dict[str, DataFrame]:
     plans = {name: getattr(m, name) for name in DIMENSIONS}
-
-    def publish_and_check(name: str) -> tuple[DataFrame, DataFrame]:
-        stored = store.publish(name, plans[name])
-        return stored, small_dimension(stored)
-
-    done = run_all({name: (lambda name=name: publish_and_check(name)) for name in DIMENSIONS})
-    for name, (_, checked) in done.items():
-        m.__dict__[name] = checked
-    return {name: stored for name, (stored, _) in done.items()}
+    stored = run_all({name: (lambda name=name: store.publish(name, plans[name])) for name in DIMENSIONS})
+    m.__dict__.update(stored)
+    return stored
 
 
 def _publish_facts(store: Store, m: GoldModels, merged: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:

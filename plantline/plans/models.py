@@ -11,29 +11,43 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
 from plantline.functions.stops import PLANNED_KEYWORDS
+from plantline.functions.text import ts_literal
 from plantline.operators import marts, quality, staging
 from plantline.plans.parallel import run_all
-from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.workspace import shared_root
 
 
 class GoldModels:
-    def __init__(self, bronze: dict[str, DataFrame], cfg: RunConfig, keywords: tuple[str, ...] = PLANNED_KEYWORDS):
+    def __init__(
+        self,
+        bronze: dict[str, DataFrame],
+        cfg: RunConfig,
+        keywords: tuple[str, ...] = PLANNED_KEYWORDS,
+        validated_until: str | None = None,
+    ):
+        """``validated_until``: rows loaded before this time were validated then, by an earlier run."""
         self.bronze = bronze
         self.cfg = cfg
         self.keywords = keywords
+        self.validated_until = validated_until
         self._validated: dict[str, DataFrame] = {}
 
     def validated(self, table: str) -> DataFrame:
         if table not in self._validated:
-            self._validated[table] = quality.validated_rows(self.bronze[table], table, self.cfg)
+            rows = quality.validated_rows(self.bronze[table], table, self.cfg)
+            if self.validated_until:
+                earlier = ts_literal(self.validated_until)
+                known = F.col("_ingested_at") < earlier
+                rows = rows.withColumn("validated_at", F.when(known, earlier).otherwise(F.col("validated_at")))
+            self._validated[table] = rows
         return self._validated[table]
 
-    def checkpointed(self) -> "GoldModels":
-        """The same models over a staging layer computed once and checkpointed.
+    def checkpointed(self, *names: str) -> "GoldModels":
+        """The same models over staging models computed once and checkpointed: ``names``, or all of them.
 
         Jobs that combine several models (facts, features, assertions) would
         otherwise recompute the validation and latest-snapshot steps once per
@@ -42,18 +56,13 @@ class GoldModels:
         checkpoint folder (``spark.checkpoint.dir``), which also cuts their
         lineage back to bronze.
         """
-        plans = {name: getattr(self, name) for name in STAGED}
-        shared_root(plans[STAGED[0]].sparkSession)
-        out = GoldModels(self.bronze, self.cfg, self.keywords)
+        plans = {name: getattr(self, name) for name in names or STAGED}
+        shared_root(next(iter(plans.values())).sparkSession)
+        out = GoldModels(self.bronze, self.cfg, self.keywords, self.validated_until)
         out._validated = dict(self._validated)
-        out.__dict__.update(run_all({name: (lambda name=name: plans[name].checkpoint(eager=True)) for name in STAGED}))
+        out.__dict__.update(run_all({name: (lambda name=name: plans[name].checkpoint(eager=True)) for name in plans}))
         return out
 
-    def use_validated(self, table: str, df: DataFrame) -> "GoldModels":
-        """Build from an already routed (e.g. stored) validated table."""
-        self._validated[table] = df
-        return self
-
     @cached_property
     def stg_realisations(self) -> DataFrame:
         return staging.stg_realisations(self.validated("raw_excel_realisations"))
@@ -136,10 +145,3 @@ GOLD_TABLES = [
     "fact_rebuts",
     "production_features",
 ]
-
-
-def gold_model(models: GoldModels, name: str) -> DataFrame:
-    return getattr(models, name)
-
-
-__all__ = ["BRONZE_TABLES", "GOLD_TABLES", "GoldModels", "gold_model"]

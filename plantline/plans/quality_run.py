@@ -58,10 +58,11 @@ def check_table(store: Store, rows: DataFrame, table: str, cfg: RunConfig) -> di
     rule columns), which stays cheaper than caching a whole table at scale.
     """
     # Each table owns its own source_table=<name> folder, so concurrent runs never share a write path.
-    store.upsert_partitions(
+    store.replace_partition(
         f"check_results/source_table={table}",
         quality.violations(rows, table, cfg).drop("source_table"),
-        ["dag_run_id"],
+        "dag_run_id",
+        cfg.run_id,
     )
     inserted = {
         ("validated", table): store.insert_absent(f"validated_{table}", quality.validated_rows(rows, table, cfg), "_id"),
@@ -72,7 +73,7 @@ def check_table(store: Store, rows: DataFrame, table: str, cfg: RunConfig) -> di
     stats = quality.table_stats(rows, table, cfg).select(
         F.lit(cfg.run_id).alias("dag_run_id"), "*", ts_literal(cfg.as_of).alias("run_at")
     )
-    store.upsert_partitions(f"run_log/source_table={table}", stats.drop("source_table"), ["dag_run_id"])
+    store.replace_partition(f"run_log/source_table={table}", stats.drop("source_table"), "dag_run_id", cfg.run_id)
     return inserted
 
 

@@ -42,7 +42,7 @@ def evaluate_rules(spark: SparkSession, root: str, cfg: RunConfig | None = None)
     bronze = read_bronze(spark, root)
     found = {t: quality.violations(bronze[t], t, cfg).drop("source_table") for t in BRONZE_TABLES}
     run_all(
-        {t: (lambda t=t: store.upsert_partitions(f"check_results/source_table={t}", found[t], ["dag_run_id"])) for t in found}
+        {t: (lambda t=t: store.replace_partition(f"check_results/source_table={t}", found[t], "dag_run_id", cfg.run_id)) for t in found}
     )
     return read_check_results(store, cfg.run_id)
 
@@ -79,8 +79,8 @@ def upsert_run_log(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF)
     return read_run_log(store)
 
 
-def _models(spark: SparkSession, root: str, cfg: RunConfig, before: str | None = None) -> GoldModels:
-    return GoldModels(read_bronze(spark, root, ingested_before=before), cfg)
+def _models(spark: SparkSession, root: str, cfg: RunConfig, before: str | None = None, validated_until: str | None = None) -> GoldModels:
+    return GoldModels(read_bronze(spark, root, ingested_before=before), cfg, validated_until=validated_until)
 
 
 def gold_full_refresh(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def gold_incremental_refresh(
     cfg = cfg or RunConfig()
     store = _store(spark, "gold_incremental")
     _state_a(store, spark, root, cutoff)
-    now = _models(spark, root, cfg)
+    now = _models(spark, root, cfg, validated_until=cutoff)
     build = gr.build_incremental(store, now, full_refresh=full_refresh)
     rows = []
     for fact in gr.FACTS:

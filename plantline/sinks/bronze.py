@@ -83,5 +83,5 @@ class BronzeCatalog:
         cols = [c for c, _ in LINEAGE + all_data_columns()]
         staged = rows.select(*cols, "target_table", F.lit(batch_id).alias(BATCH))
         self.store.append(BRONZE_LOADS, staged, partition_by=["target_table", BATCH])
-        # The ledger append is the commit point of the load.
-        self.store.append(LEDGER, ledger_rows.withColumn(BATCH, F.lit(batch_id)), partition_by=[BATCH])
+        # The ledger append is the commit point of the load.  One file (a row per sheet) appears whole or not at all.
+        self.store.append(LEDGER, ledger_rows.coalesce(1).withColumn(BATCH, F.lit(batch_id)), partition_by=[BATCH])

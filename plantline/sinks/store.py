@@ -6,8 +6,8 @@
   half-written table, and no job ever overwrites the files it is reading.
 * ``append`` adds files to a table (``<name>/``), used for insert-only
   targets and ledgers.
-* ``upsert_partitions`` replaces exactly the partitions present in the
-  written rows (dynamic partition overwrite), used for per-run logs.
+* ``replace_partition`` replaces one partition, even by no rows, used for
+  per-run logs.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works
 on local disks, HDFS or object stores.
@@ -98,14 +98,10 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def upsert_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace the partitions of ``name`` that ``df`` has rows for; keep the others."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+    def replace_partition(self, name: str, df: DataFrame, column: str, value: str) -> None:
+        """Replace the partition ``column`` = ``value`` of ``name`` by ``df``, also when ``df`` has no rows."""
+        folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
+        df.drop(column).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={folder}")
 
     def insert_absent(self, name: str, df: DataFrame, key: str) -> int:
         """Add the rows of ``df`` whose ``key`` the table lacks; return how many.

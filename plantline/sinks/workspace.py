@@ -1,13 +1,13 @@
 """Where jobs write: a shared folder named by the cluster.
 
 Jobs write under ``spark.checkpoint.dir`` (a folder every executor can
-reach).  Only when a session has none, as in a local test, a private
-temporary folder is created and registered as the session's checkpoint
-folder.
+reach).  A local session without one gets a private temporary folder; on a
+cluster that is an error, because executors would write to their own disks.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,7 +21,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # Only a session without any shared folder (a local run) gets a private one.
+        # Only a local run without any shared folder gets a private one.
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plantline-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -7,11 +7,15 @@ left it, so a content hash already loaded in any batch is skipped.  The
 stream's checkpoint records which files were taken; if a batch fails after
 its load committed, the retried batch finds its sheets in the ledger and
 loads nothing twice.  Processed files are moved to an archive folder outside
-the source folder (Spark moves a batch's files once a later batch runs).
+the source folder: Spark moves a batch's files once a later batch runs, and
+``ingest_available`` moves those of the last batch when the query has ended.
 """
 
 from __future__ import annotations
 
+import json
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,3 +71,43 @@ def start_ingest_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def processed_files(spark: SparkSession, checkpoint: str) -> set[str]:
+    """Paths of the files that the stream's checkpoint lists as taken."""
+    log = spark.read.text(f"{checkpoint}/sources/0").where(F.col("value").startswith("{"))
+    return {unquote(urlparse(json.loads(row["value"])["path"]).path) for row in log.toLocalIterator()}
+
+
+def archive_processed(spark: SparkSession, drop_folder: str, archive_folder: str, checkpoint: str) -> int:
+    """Move the taken files that still lie in the drop folder to the archive; returns how many.
+
+    Call it only when the stream has ended without error.  Files keep their
+    full source path below the archive, as those Spark archives itself.
+    """
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    source = new_path(drop_folder)
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    taken = processed_files(spark, checkpoint)
+    waiting = [s.getPath() for s in files.listStatus(source) if s.isFile()]
+    moved = [path for path in waiting if path.toUri().getPath() in taken]
+    for path in moved:
+        target = new_path(archive_folder + path.toUri().getPath())
+        files.mkdirs(target.getParent())
+        if not files.rename(path, target):
+            raise OSError(f"cannot move {path} to {target}")
+    return len(moved)
+
+
+def ingest_available(
+    spark: SparkSession,
+    catalog: BronzeCatalog,
+    drop_folder: str,
+    archive_folder: str,
+    checkpoint: str,
+    cfg: RunConfig,
+    max_files: int | None = None,
+) -> int:
+    """Load every waiting workbook, then retire all of them to the archive; returns the files moved at the end."""
+    start_ingest_stream(spark, catalog, drop_folder, archive_folder, checkpoint, cfg, max_files).awaitTermination()
+    return archive_processed(spark, drop_folder, archive_folder, checkpoint)

@@ -130,3 +130,13 @@ def test_dates_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2026, 3, 29, 2, 30)
+
+
+def test_cells_ending_in_a_line_break_are_no_dates_or_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from plantline.operators.ingest import parse_number, parse_timestamp
+
+    cells = spark.createDataFrame([("05/03/2026",), ("05/03/2026\n",), ("2026-03-05\n",), ("12",), ("12\n",)], "c string")
+    rows = cells.select(parse_timestamp(F.col("c")).isNotNull(), parse_number(F.col("c")).isNotNull()).collect()
+    assert [tuple(r) for r in rows] == [(True, False), (False, False), (False, False), (False, True), (False, False)]

@@ -36,3 +36,22 @@ def test_positions_over_many_slices(spark):
     got = ordered_position(df, [F.col("v").desc(), F.col("k").asc()]).collect()
     want = brute(rows)
     assert {r.k: r.position for r in got} == {k: p for k, (p, _) in want.items()}
+
+
+def test_positions_with_columns_outside_the_order(spark):
+    """Range bounds from tiny samples differ each time the sort runs; positions must not."""
+    settings = {
+        "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = spark.range(20_000).select(F.xxhash64("id").alias("k"), F.concat(F.lit("row "), "id").alias("note"))
+        rows = ordered_position(df, [F.col("k")]).orderBy("position").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r["position"] for r in rows] == list(range(1, 20_001))
+    assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)

@@ -89,3 +89,25 @@ def test_rechecking_a_run_replaces_its_rows(spark, sf001, tmp_path):
     found = read_check_results(store, "run_9")
     assert found.count() == found.dropDuplicates(["source_table", "source_row_id", "rule_code"]).count() > 0
     assert read_run_log(store).where("dag_run_id = 'run_9'").count() == 2
+
+
+def test_a_clean_recheck_leaves_no_violation(spark, sf001, tmp_path):
+    from plantline.plans.quality_run import check_table, read_check_results
+
+    store, table = Store(spark, str(tmp_path / "wh")), "raw_excel_rebuts"
+    rows = read_bronze(spark, sf001, tables=[table])[table]
+    cfg = RunConfig(run_id="run 7/a")
+    check_table(store, rows, table, cfg)
+    broken = [r["source_row_id"] for r in read_check_results(store, cfg.run_id).select("source_row_id").distinct().collect()]
+    assert broken
+    check_table(store, rows.where(~F.col("_id").isin(broken)), table, cfg)
+    assert read_check_results(store, cfg.run_id).count() == 0
+
+
+def test_earlier_loads_keep_their_validation_time(spark, sf001):
+    cfg = RunConfig()
+    models = GoldModels(read_bronze(spark, sf001), cfg, validated_until=CUT)
+    times = models.validated("raw_excel_cadences").groupBy((F.col("_ingested_at") < F.lit(CUT).cast("timestamp_ntz")).alias("old")).agg(
+        F.min("validated_at").cast("string").alias("first"), F.max("validated_at").cast("string").alias("last")
+    )
+    assert {(r["old"], r["first"], r["last"]) for r in times.collect()} == {(True, CUT, CUT), (False, cfg.as_of, cfg.as_of)}
