@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
+from plantline.functions.product import product_code
 from plantline.operators import assertions
 from plantline.operators.marts import UNSPECIFIED
 from plantline.operators.ordering import ordered_position
@@ -143,7 +144,7 @@ def overlapping_export_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def product_key_conflicts(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """Product codes exported under several labels."""
-    from plantline.functions.product import product_code, product_label
+    from plantline.functions.product import product_label
 
     real = models(spark, root, cfg).stg_realisations
     parsed = real.select(
@@ -252,3 +253,25 @@ def oee_by_workshop_week(spark: SparkSession, root: str, cfg: RunConfig | None =
         mean("performance_pct").alias("avg_performance_pct"),
         mean("qualite_pct").alias("avg_qualite_pct"),
     )
+
+
+def changeover_matrix(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Changeovers and their mean minutes per machine, previous and next product, for planning production order.
+
+    Changeovers repeated by overlapping exports count once.  A product is NULL
+    when its order is not named, not found or has no product code.
+    """
+    m = models(spark, root, cfg)
+    columns = ["machine", "of_precedent", "of_suivant", "date_debut", "date_fin", "duree_min"]
+    changes = m.validated("raw_excel_changements").select(*columns).distinct()
+    products = m.stg_realisations.where("code_of is not null").select(
+        F.trim("code_of").alias("code_of"), product_code(F.col("produit")).alias("product")
+    )
+    before = products.select(F.col("code_of").alias("previous"), F.col("product").alias("produit_precedent"))
+    after = products.select(F.col("code_of").alias("next"), F.col("product").alias("produit_suivant"))
+    return (
+        changes.join(before, F.trim("of_precedent") == F.col("previous"), "left")
+        .join(after, F.trim("of_suivant") == F.col("next"), "left")
+        .groupBy(F.trim("machine").alias("machine"), "produit_precedent", "produit_suivant")
+        .agg(F.count(F.lit(1)).alias("nb_changements"), F.avg("duree_min").cast("double").alias("avg_duree_min"))
+    )

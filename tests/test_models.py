@@ -134,3 +134,18 @@ def test_hot_work_order_keeps_the_right_snapshot(spark):
         best = max(((i + 1, r) for i, r in enumerate(rows) if r["code_of"] == code), key=key)
         want[code] = best[0]
     assert got == want
+
+
+def test_changeover_matrix_counts_every_distinct_changeover(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from plantline.config import RunConfig
+    from plantline.plans import reports
+    from plantline.plans.gold_jobs import models
+
+    matrix = reports.changeover_matrix(spark, sf001)
+    keys = ["machine", "produit_precedent", "produit_suivant"]
+    assert matrix.groupBy(*keys).count().where("count > 1").count() == 0
+    rows = models(spark, sf001, RunConfig()).validated("raw_excel_changements")
+    data = ["machine", "of_precedent", "of_suivant", "date_debut", "date_fin", "duree_min"]
+    assert matrix.agg(F.sum("nb_changements")).first()[0] == rows.select(*data).distinct().count() > 0
