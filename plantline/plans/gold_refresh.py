@@ -72,12 +72,18 @@ def _publish_facts(store: Store, m: GoldModels, merged: dict[str, DataFrame] | N
     return run_all({fact: (lambda fact=fact: store.publish(fact, plans[fact])) for fact in FACTS})
 
 
-def build_full(store: Store, models: GoldModels) -> GoldBuild:
-    """Rebuild every gold table from the validated rows of ``models``."""
+def build_star(store: Store, models: GoldModels) -> tuple[GoldModels, GoldBuild]:
+    """Store the dimensions and facts built from the validated rows of ``models``; also returns the stored staging models."""
     m = _staged_models(store, models)
     build = GoldBuild()
     build.tables.update(_publish_dimensions(store, m))
     build.tables.update(_publish_facts(store, m))
+    return m, build
+
+
+def build_full(store: Store, models: GoldModels) -> GoldBuild:
+    """Rebuild every gold table from the validated rows of ``models``."""
+    m, build = build_star(store, models)
     m.__dict__["fact_production"] = build.tables["fact_production"]
     tables = dict(build.tables)
     tables[assertions.VALIDATED_REALISATIONS] = models.validated("raw_excel_realisations")

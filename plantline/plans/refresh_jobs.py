@@ -178,7 +178,7 @@ def incremental_gap_report(
     store = _store(spark, "incremental_gap")
     _state_a(store, spark, root, cutoff)
     now = _models(spark, root, cfg)
-    build = gr.build_incremental(store, now)
+    build = gr.build_incremental(store, _models(spark, root, cfg, validated_until=cutoff))
     frames = []
     for fact in gr.FACTS:
         key, time_col = gr.FACT_KEYS[fact]

@@ -273,5 +273,5 @@ def changeover_matrix(spark: SparkSession, root: str, cfg: RunConfig | None = No
         changes.join(before, F.trim("of_precedent") == F.col("previous"), "left")
         .join(after, F.trim("of_suivant") == F.col("next"), "left")
         .groupBy(F.trim("machine").alias("machine"), "produit_precedent", "produit_suivant")
-        .agg(F.count(F.lit(1)).alias("nb_changements"), F.avg("duree_min").cast("double").alias("avg_duree_min"))
+        .agg(F.count(F.lit(1)).alias("nb_changements"), F.avg(F.col("duree_min").cast("double")).alias("avg_duree_min"))
     )
