@@ -16,3 +16,8 @@ def surrogate_key(*cols: Column | str) -> Column:
     """
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+
+
+def row_digest(*cols: str) -> Column:
+    """SHA-256 of several columns, 32 bytes; NULL differs from any text, and times keep their microseconds."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cols])), 256))

@@ -45,56 +45,35 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _checked_values(tables: dict[str, DataFrame]) -> DataFrame:
-    """(model, column_name, value) for every checked column, each model scanned once.
-
-    A model's checked columns are stacked into rows, so all eighteen checks
-    share one union of key values instead of one query per check.
-    """
+def _value_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(model, column_name, value, n) of the unique columns: rows per value, partially aggregated before the shuffle."""
     frames = []
-    for model in dict.fromkeys(m for m, _ in NOT_NULL + UNIQUE):
-        cols = list(dict.fromkeys(c for m, c in NOT_NULL + UNIQUE if m == model))
+    for model in dict.fromkeys(m for m, _ in UNIQUE):
+        cols = [c for m, c in UNIQUE if m == model]
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
         frames.append(tables[model].select(F.lit(model).alias("model"), F.inline(pairs)))
-    return _union(frames)
-
-
-def _value_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """(model, column_name, value, n): rows per value, partially aggregated before the shuffle."""
-    return _checked_values(tables).groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _per_column(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("model", "column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
-        F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("duplicated"),
-    )
+    known = _union(frames).where(F.col("value").isNotNull())
+    return known.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """model, column_name, failures: NULL rows per required column."""
-    wanted = tables_frame(tables.values(), NOT_NULL)
-    totals = _per_column(_value_counts(tables))
-    return wanted.join(totals, ["model", "column_name"], "left").select(
-        "model", "column_name", F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("failures")
-    )
+    """model, column_name, failures: NULL rows per required column, from one plain aggregate per model."""
+    frames = []
+    for model in dict.fromkeys(m for m, _ in NOT_NULL):
+        cols = [c for m, c in NOT_NULL if m == model]
+        totals = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in cols])
+        frames.append(totals.select(F.lit(model).alias("model"), F.inline(pairs)))
+    return _union(frames)
 
 
 def duplicates(tables: dict[str, DataFrame]) -> DataFrame:
     """model, column_name, unique_field, n_records: non-NULL values seen more than once."""
-    unique = tables_frame(tables.values(), UNIQUE)
-    dup = _value_counts(tables).where(F.col("value").isNotNull() & (F.col("n") > 1))
-    return dup.join(unique, ["model", "column_name"]).select(
+    return _value_counts(tables).where("n > 1").select(
         "model", "column_name", F.col("value").alias("unique_field"), F.col("n").alias("n_records")
     )
 
 
-def tables_frame(frames, pairs: list[tuple[str, str]]) -> DataFrame:
-    """The (model, column_name) pairs of one assertion kind, as a small frame."""
-    spark = next(iter(frames)).sparkSession
-    return spark.createDataFrame(pairs, "model string, column_name string")
-
-
 def _name(kind: str, model: str, col: str) -> str:
     prefix = "source_" if model == VALIDATED_REALISATIONS else ""
     return f"{prefix}{kind}_{model}_{col}"
@@ -104,16 +83,14 @@ def report(tables: dict[str, DataFrame]) -> DataFrame:
     """assertion, failures, should_warn, should_error for all eighteen checks.
 
     For uniqueness, failures is the number of distinct duplicated values.
-    One pass: value counts per checked column, then per-column totals.
     """
     spark = next(iter(tables.values())).sparkSession
-    names = [(_name("not_null", m, c), m, c, "nulls") for m, c in NOT_NULL]
-    names += [(_name("unique", m, c), m, c, "duplicated") for m, c in UNIQUE]
-    wanted = spark.createDataFrame(names, "assertion string, model string, column_name string, kind string")
-    totals = _per_column(_value_counts(tables))
-    joined = wanted.join(totals, ["model", "column_name"], "left")
-    failures = F.coalesce(
-        F.when(F.col("kind") == "nulls", F.col("nulls")).otherwise(F.col("duplicated")), F.lit(0)
-    ).cast("bigint")
-    failing = failures != 0
-    return joined.select("assertion", failures.alias("failures"), failing.alias("should_warn"), failing.alias("should_error"))
+    names = [(_name("not_null", m, c), "not_null", m, c) for m, c in NOT_NULL]
+    names += [(_name("unique", m, c), "unique", m, c) for m, c in UNIQUE]
+    wanted = spark.createDataFrame(names, "assertion string, kind string, model string, column_name string")
+    repeated = duplicates(tables).groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+    found = null_counts(tables).withColumn("kind", F.lit("not_null")).unionByName(repeated.withColumn("kind", F.lit("unique")))
+    failures = F.coalesce("failures", F.lit(0)).cast("bigint")
+    return wanted.join(found, ["kind", "model", "column_name"], "left").select(
+        "assertion", failures.alias("failures"), (failures != 0).alias("should_warn"), (failures != 0).alias("should_error")
+    )

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
 from plantline.operators import ingest
-from plantline.schemas import all_data_columns, ddl
+from plantline.plans.parallel import run_all
+from plantline.schemas import BRONZE_COLUMNS, BRONZE_TABLES, all_data_columns, ddl
 from plantline.sinks.bronze import BronzeCatalog
 from plantline.sinks.store import Store
 from plantline.sinks.workspace import new_workspace
@@ -56,16 +59,23 @@ def coerce_numerics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of every dropped sheet (no ledger check), appended to a workspace copy.
+    """Typed rows of every dropped sheet (no ledger check), appended to six tables with their own columns.
 
-    One job writes all six tables, partitioned by target table.
+    The rows are typed once and stored, then dealt to their tables.  Returns
+    what the tables hold, under the columns of all six.
     """
-    rows = ingest.append_rows(_cells(spark, root))
     store = Store(spark, new_workspace(spark, "append_bronze"))
-    store.append("bronze", rows, partition_by=["target_table"])
-    wide = [c for c, _ in all_data_columns()]
-    stored = store.read_appended("bronze", ddl([("file_name", "string"), ("row_no", "int")] + all_data_columns() + [("target_table", "string")]))
-    return stored.select("target_table", "file_name", "row_no", *wide)
+    rows = store.publish("typed_rows", ingest.append_rows(_cells(spark, root)))
+    place = [("file_name", "string"), ("row_no", "int")]
+
+    def append(name: str) -> DataFrame:
+        columns = place + BRONZE_COLUMNS[name]
+        store.append(name, rows.where(F.col("target_table") == name).select(*[c for c, _ in columns]))
+        return store.read_appended(name, ddl(columns)).withColumn("target_table", F.lit(name))
+
+    tables = run_all({name: (lambda name=name: append(name)) for name in BRONZE_TABLES})
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables.values())
+    return together.select("target_table", "file_name", "row_no", *[c for c, _ in all_data_columns()])
 
 
 def skip_ingested(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.config import DEFAULT_CUTOFF, RunConfig
+from plantline.functions.keys import row_digest
 from plantline.operators import quality
 from plantline.plans import gold_refresh as gr
 from plantline.plans.models import GoldModels
@@ -160,11 +161,6 @@ def publish_table(spark: SparkSession, root: str, cfg: RunConfig | None = None,
     return store.read("dim_machine")
 
 
-def _row_digest(df: DataFrame, skip: list[str]) -> DataFrame:
-    cols = [c for c in df.columns if c not in skip]
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
-
-
 def incremental_gap_report(
     spark: SparkSession, root: str, cfg: RunConfig | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -184,10 +180,10 @@ def incremental_gap_report(
         key, time_col = gr.FACT_KEYS[fact]
         full = getattr(now, fact)
         incr = build.tables[fact]
-        f_counts = full.groupBy(F.col(key).alias("row_key"), _row_digest(full, []).alias("d")).agg(
+        f_counts = full.groupBy(F.col(key).alias("row_key"), row_digest(*full.columns).alias("d")).agg(
             F.count(F.lit(1)).alias("nf")
         )
-        i_counts = incr.groupBy(F.col(key).alias("row_key"), _row_digest(incr, []).alias("d")).agg(
+        i_counts = incr.groupBy(F.col(key).alias("row_key"), row_digest(*full.columns).alias("d")).agg(
             F.count(F.lit(1)).alias("ni")
         )
         diff_keys = (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
+from plantline.functions.keys import row_digest
 from plantline.functions.product import product_code
 from plantline.operators import assertions
 from plantline.operators.marts import UNSPECIFIED
@@ -122,7 +123,7 @@ def overlapping_export_rows(spark: SparkSession, root: str) -> DataFrame:
         data_cols = [c for c, _ in BRONZE_COLUMNS[table]]
         groups = (
             read_table(spark, root, table)
-            .groupBy(*data_cols)
+            .groupBy(row_digest(*data_cols).alias("digest"))
             .agg(
                 F.min("_id").alias("first_id"),
                 F.count(F.lit(1)).alias("copies"),

@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.schemas import BRONZE_TABLES, LEDGER_COLUMNS, LINEAGE, all_data_columns, bronze_schema, ddl
+from plantline.plans.parallel import run_all
+from plantline.schemas import BRONZE_TABLES, LEDGER_COLUMNS, bronze_schema, ddl
 from plantline.sinks.store import Store
 
 BATCH = "load_batch"
 LEDGER = "ingestion_log"
-BRONZE_LOADS = "bronze_loads"
 
 
 class BronzeCatalog:
@@ -56,32 +56,30 @@ class BronzeCatalog:
         appended = self._appended_ledger()
         return seed if appended is None else seed.unionByName(appended.select(*cols))
 
-    def _appended_rows(self) -> DataFrame | None:
-        cols = LINEAGE + all_data_columns() + [("target_table", "string"), (BATCH, "string")]
-        return self.store.read_appended(BRONZE_LOADS, ddl(cols))
-
     def table(self, name: str) -> DataFrame:
         schema = bronze_schema(name)
         cols = [c for c, _ in schema]
         seed = self._seed(name, schema)
-        appended = self._appended_rows()
+        appended = self.store.read_appended(name, ddl([*schema, (BATCH, "string")]))
         batches = self.committed_batches()
         if appended is None or batches is None:
             return seed
-        # The table filter prunes to its target_table=<name> folders; the batch list is one row per load.
-        visible = appended.where(F.col("target_table") == name).join(batches, BATCH, "left_semi").select(*cols)
+        visible = appended.join(batches, BATCH, "left_semi").select(*cols)
         return seed.unionByName(visible)
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in BRONZE_TABLES}
 
     def load(self, batch_id: str, rows: DataFrame, ledger_rows: DataFrame) -> None:
-        """Append typed rows (with lineage and ``target_table``) and then their ledger rows.
+        """Append stored typed rows (with lineage and ``target_table``) to their tables, then their ledger rows.
 
-        All six tables are written by one job, partitioned by table and load.
+        Each of the six tables has its own columns, matched by name, and one folder per load.
         """
-        cols = [c for c, _ in LINEAGE + all_data_columns()]
-        staged = rows.select(*cols, "target_table", F.lit(batch_id).alias(BATCH))
-        self.store.append(BRONZE_LOADS, staged, partition_by=["target_table", BATCH])
+
+        def append(name: str) -> None:
+            own = rows.where(F.col("target_table") == name).select(*[c for c, _ in bronze_schema(name)], F.lit(batch_id).alias(BATCH))
+            self.store.append(name, own, partition_by=[BATCH])
+
+        run_all({name: (lambda name=name: append(name)) for name in BRONZE_TABLES})
         # The ledger append is the commit point of the load.  One file (a row per sheet) appears whole or not at all.
         self.store.append(LEDGER, ledger_rows.coalesce(1).withColumn(BATCH, F.lit(batch_id)), partition_by=[BATCH])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantline.config import RunConfig
 from plantline.operators import ingest
 from plantline.plans.ingest_jobs import load
-from plantline.schemas import LEDGER_COLUMNS, LINEAGE, all_data_columns, ddl
+from plantline.schemas import LEDGER_COLUMNS, bronze_schema, ddl
 from plantline.sinks.bronze import BronzeCatalog
 from plantline.sinks.store import Store
 
@@ -108,15 +108,10 @@ def test_load_twice_and_crash_safety(spark, tmp_path):
     summary = {(r.file_name, r.sheet_name): r.status for r in again.summary.collect()}
     assert set(summary.values()) == {"skipped (duplicate)"}
     # Bronze rows written without their ledger rows (a crash before the commit) stay invisible.
-    table = catalog.table("raw_excel_realisations").limit(2)
-    wide = [(c, t) for c, t in LINEAGE + all_data_columns()]
-    orphan = table.select(
-        *[(F.col(c) if c in table.columns else F.lit(None).cast(t)).alias(c) for c, t in wide],
-        F.lit("raw_excel_realisations").alias("target_table"),
-        F.lit("lost").alias("load_batch"),
-    )
-    staged = store.publish("_work/orphan", orphan)
-    store.append("bronze_loads", staged, partition_by=["target_table", "load_batch"])
+    orphan = catalog.table("raw_excel_realisations").limit(2).withColumn("load_batch", F.lit("lost"))
+    store.append("raw_excel_realisations", store.publish("_work/orphan", orphan), partition_by=["load_batch"])
+    stored = store.read_appended("raw_excel_realisations")
+    assert stored.columns == [c for c, _ in bronze_schema("raw_excel_realisations")] + ["load_batch"] and stored.count() == 11
     assert catalog.table("raw_excel_realisations").count() == 9
 
 
