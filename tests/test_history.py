@@ -123,12 +123,12 @@ def test_every_bronze_row_belongs_to_one_load(spark, odd):
 
 
 def test_standard_reasons(spark):
-    pairs = [("Panne", "Réglage"), ("Panne", "Re\u0301glage"), ("PANNE", "réglage  "), ("PANNE", "réglage  "), ("Panne", "Reglage")]
+    pairs = [("Panne", "Réglage"), ("Panne", "Re\u0301glage"), ("PANNE", "réglage\u00a0 "), ("PANNE", "réglage\u00a0 "), ("Panne", "Reglage")]
     got = {
         (r.type_arret, r.motif): (r.nb_arrets, r.standard_type, r.standard_motif)
         for r in reasons.standard_reasons(spark.createDataFrame(pairs, "type_arret string, motif string")).collect()
     }
-    common = ("PANNE", "réglage  ")
+    common = pairs[2]
     assert got == {
         pairs[0]: (1, *common),
         pairs[1]: (1, *common),
