@@ -9,7 +9,9 @@ per (file, sheet, row) with every cell as text.
 The decoder handles shared and inline strings, rich-text runs, sparse
 cells, error and boolean cells, and date-styled serial numbers (written out
 as ``yyyy-mm-dd hh:mm:ss``).  A sheet has as many columns as its widest row
-(or its declared dimension), and rows missing from the file are blank rows.
+(or as it declares, unless that is the whole grid), and rows missing between
+others are blank rows.  Sheets are read as streams, row by row, so a task
+holds one workbook's bytes and shared strings, never a whole sheet.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -43,6 +46,10 @@ _M = "{%s}" % _NS["m"]
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+# Columns of the whole grid; a sheet declares them when entire rows were formatted.
+_GRID_COLUMNS = 16_384
+# Rows handed to Spark at once.
+BATCH_ROWS = 5_000
 
 
 class WorkbookError(ValueError):
@@ -97,22 +104,15 @@ def fingerprint_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Za-z]+(?=\d+$)", ref)
+    if not letters:
+        raise ValueError(f"bad cell reference {ref!r}")
     n = 0
-    for ch in ref:
-        if ch.isalpha():
-            n = n * 26 + (ord(ch.upper()) - 64)
-        else:
-            break
+    for ch in letters[0].upper():
+        n = n * 26 + ord(ch) - 64
     return n
 
 
-def _split_ref(ref: str) -> tuple[int, int]:
-    m = re.match(r"([A-Za-z]+)(\d+)", ref)
-    if not m:
-        raise ValueError(f"bad cell reference {ref!r}")
-    return int(m.group(2)), _col_index(m.group(1))
-
-
 def _text_of(node: ET.Element) -> str:
     """Concatenated text runs of a string item, phonetic runs excluded."""
     phonetic = {id(t) for rph in node.iter(f"{_M}rPh") for t in rph.iter(f"{_M}t")}
@@ -120,12 +120,15 @@ def _text_of(node: ET.Element) -> str:
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    try:
-        data = z.read("xl/sharedStrings.xml")
-    except KeyError:
+    if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(data)
-    return [_text_of(si) for si in root.findall("m:si", _NS)]
+    found = []
+    with z.open("xl/sharedStrings.xml") as part:
+        for _, node in ET.iterparse(part):
+            if node.tag == f"{_M}si":
+                found.append(_text_of(node))
+                node.clear()
+    return found
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -190,30 +193,56 @@ def _cell_text(c: ET.Element, strings: list[str], date_styles: set[int]) -> str
     return raw
 
 
-def _sheet_rows(z: zipfile.ZipFile, path: str, strings: list[str], date_styles: set[int]) -> list[list[str | None]]:
-    root = ET.fromstring(z.read(path))
-    width, height = 0, 0
-    dim = root.find("m:dimension", _NS)
-    if dim is not None and dim.get("ref"):
-        last = dim.get("ref").split(":")[-1]
-        height, width = _split_ref(last)
-    found: dict[int, dict[int, str | None]] = {}
-    data = root.find("m:sheetData", _NS)
-    for row in data.findall("m:row", _NS) if data is not None else []:
-        r = int(row.get("r")) if row.get("r") else (max(found) + 1 if found else 1)
-        cells: dict[int, str | None] = {}
-        next_col = 1
-        for c in row.findall("m:c", _NS):
-            col = _split_ref(c.get("r"))[1] if c.get("r") else next_col
-            next_col = col + 1
-            text = _cell_text(c, strings, date_styles)
-            if text:
-                cells[col] = text
-        found[r] = cells
-        if cells:
-            width = max(width, max(cells))
-        height = max(height, r)
-    return [[found.get(r, {}).get(c) for c in range(1, width + 1)] for r in range(1, height + 1)]
+def _declared_width(z: zipfile.ZipFile, path: str) -> int:
+    with z.open(path) as part:
+        for _, node in ET.iterparse(part, events=("start",)):
+            if node.tag == f"{_M}dimension" and node.get("ref"):
+                width = _col_index(node.get("ref").split(":")[-1])
+                return width if width < _GRID_COLUMNS else 0
+            if node.tag == f"{_M}sheetData":
+                break
+    return 0
+
+
+def _stored_rows(z: zipfile.ZipFile, path: str) -> Iterator[tuple[int, Iterator[tuple[int, ET.Element]]]]:
+    """(row number, its cells with their column numbers) of the rows a sheet's file holds, one row at a time."""
+
+    def numbered(row: ET.Element) -> Iterator[tuple[int, ET.Element]]:
+        col = 0
+        for cell in row.iterfind("m:c", _NS):
+            col = _col_index(cell.get("r")) if cell.get("r") else col + 1
+            yield col, cell
+
+    number, data = 0, None
+    with z.open(path) as part:
+        for event, node in ET.iterparse(part, events=("start", "end")):
+            if node.tag == f"{_M}sheetData":
+                data = node
+            elif event == "end" and node.tag == f"{_M}row":
+                before, number = number, int(node.get("r", number + 1))
+                if number <= before:
+                    raise ValueError(f"row {number} follows row {before}")
+                yield number, numbered(node)
+                data.clear()
+
+
+def _sheet_rows(z: zipfile.ZipFile, path: str, text: Callable[[ET.Element], str | None]) -> Iterator[list[str | None]]:
+    """Every row of a sheet, padded to the sheet's width, which a first pass over the file finds."""
+    width = _declared_width(z, path)
+    for _, cells in _stored_rows(z, path):
+        for col, cell in cells:
+            if col > width and text(cell):
+                width = col
+    expected = 1
+    for number, cells in _stored_rows(z, path):
+        for _ in range(expected, number):
+            yield [None] * width
+        row: list[str | None] = [None] * width
+        for col, cell in cells:
+            if col <= width:
+                row[col - 1] = text(cell) or None
+        yield row
+        expected = number + 1
 
 
 def decode_workbook(name: str, content: bytes, sheets: list[str], skip_missing: bool = False) -> Iterator[tuple]:
@@ -231,11 +260,10 @@ def decode_workbook(name: str, content: bytes, sheets: list[str], skip_missing:
                 continue
             raise WorkbookError(f"{name}: sheet {sheet!r} is missing")
         try:
-            rows = _sheet_rows(z, paths[sheet], strings, date_styles)
+            for i, cells in enumerate(_sheet_rows(z, paths[sheet], lambda cell: _cell_text(cell, strings, date_styles))):
+                yield sheet, i, cells
         except Exception as exc:
             raise WorkbookError(f"{name}: sheet {sheet!r} cannot be read ({exc})") from exc
-        for i, cells in enumerate(rows):
-            yield sheet, i, cells
 
 
 CELLS_SCHEMA = (
@@ -246,14 +274,14 @@ CELLS_SCHEMA = (
 
 def _decoder(sheets: list[str], skip_missing: bool):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["file_name", "file_hash", "file_modified_at", "sheet_name", "row_no", "cells"]
         for batch in batches:
-            out = []
             for name, modified, content in zip(batch["file_name"], batch["file_modified_at"], batch["content"]):
                 data = bytes(content)
                 digest = hashlib.sha256(data).hexdigest()
-                for sheet, row_no, cells in decode_workbook(name, data, sheets, skip_missing):
-                    out.append((name, digest, modified, sheet, row_no, cells))
-            yield pd.DataFrame(out, columns=["file_name", "file_hash", "file_modified_at", "sheet_name", "row_no", "cells"])
+                rows = decode_workbook(name, data, sheets, skip_missing)
+                while part := list(islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame([(name, digest, modified, *row) for row in part], columns=columns)
 
     return decode
 

@@ -37,6 +37,13 @@ def test_decode_shared_sparse_dates_errors():
     assert rows[("Realisations", 4)] == ["True", None, None]
 
 
+def test_a_small_sheet_that_declares_the_whole_grid():
+    whole = build({"Realisations": {(1, 1): ("s", "Code OF"), (3, 2): ("n", "7")}}, dimension="A1:XFD1048576")
+    assert [c for _, _, c in decode_workbook("a.xlsx", whole, ["Realisations"])] == [["Code OF", None], [None, None], [None, "7"]]
+    wider = build({"Realisations": {(1, 1): ("s", "Code OF")}}, dimension="A1:C9")
+    assert [c for _, _, c in decode_workbook("a.xlsx", wider, ["Realisations"])] == [["Code OF", None, None]]
+
+
 def test_missing_sheet_names_file_and_sheet():
     data = build({"Realisations": {(1, 1): ("s", "x")}})
     with pytest.raises(WorkbookError, match=r"b\.xlsx.*Détails Arrêts"):

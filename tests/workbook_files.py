@@ -18,8 +18,9 @@ def _col(i: int) -> str:
     return s
 
 
-def build(sheets: dict[str, dict[tuple[int, int], tuple[str, str]]]) -> bytes:
+def build(sheets: dict[str, dict[tuple[int, int], tuple[str, str]]], dimension: str | None = None) -> bytes:
     """sheets: name -> {(row, col) 1-based: (kind, value)}; kind s (shared), n, d (date serial), e, b."""
+    declared = f'<dimension ref="{dimension}"/>' if dimension else ""
     strings: list[str] = []
     index: dict[str, int] = {}
     sheet_xml = []
@@ -27,7 +28,7 @@ def build(sheets: dict[str, dict[tuple[int, int], tuple[str, str]]]) -> bytes:
         rows: dict[int, list] = {}
         for (r, c), v in sorted(cells.items()):
             rows.setdefault(r, []).append((c, v))
-        parts = [_HEAD, f'<worksheet xmlns="{_MAIN}"><sheetData>']
+        parts = [_HEAD, f'<worksheet xmlns="{_MAIN}">{declared}<sheetData>']
         for r in sorted(rows):
             parts.append(f'<row r="{r}">')
             for c, (kind, value) in rows[r]:
