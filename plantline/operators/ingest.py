@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.text import ts_literal
+from plantline.operators.ordering import ordered_position
 from plantline.schemas import BRONZE_COLUMNS, NUMERIC_NAME_PARTS, SHEET_DATE_COLUMNS, SHEET_TABLES, SHEETS, all_data_columns
 
 # Cell texts read as NULL: the spreadsheet reader's default null markers plus
@@ -260,64 +261,80 @@ def numeric_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def first_file_per_hash(cells: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """file_hash, file_name: the file kept for each content hash.
+def sheet_sizes(cells: DataFrame) -> DataFrame:
+    """One row per (file, sheet): its data rows, and those with a value (``filled_rows``).
 
-    By default the first name in binary order; ``by_arrival`` takes the
-    earliest modified file instead (ties by name), as a file stream sees them.
+    One pass over the cells; everything a load decides about sheets follows
+    from this small table.
     """
-    if by_arrival:
-        first = F.min(F.struct("file_modified_at", "file_name")).getField("file_name")
-    else:
-        first = F.min("file_name")
-    # Distinct files first (one row per file and task before the shuffle), then the pick per hash.
-    files = cells.select("file_hash", "file_name", "file_modified_at").distinct()
-    return files.groupBy("file_hash").agg(first.alias("file_name"))
+    data = F.col("row_no") >= 1
+    filled = F.exists("cells", lambda c: c.isNotNull() & ~c.isin(NULL_TOKENS))
+    return cells.groupBy("file_name", "file_hash", "sheet_name").agg(
+        F.min("file_modified_at").alias("file_modified_at"),
+        F.count_if(data).alias("data_rows"),
+        F.count_if(data & filled).cast("int").alias("filled_rows"),
+    )
 
 
-def sheets_to_load(cells: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """(file_name, file_hash, sheet_name) to load: one file per hash, sheets the ledger lacks.
+def sheets_to_load(sheets: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:
+    """(file_name, file_hash, sheet_name, rows_ingested) to load: one file per hash, sheets the ledger lacks.
 
-    Sheets with only a header are left out; blank data rows still count as rows here.
+    Of equal files the first name in binary order is kept; ``by_arrival``
+    takes the earliest modified one instead (ties by name), as a file stream
+    sees them.  Sheets with only a header are left out; blank data rows still
+    count as rows here, but are not ingested.
     """
-    with_data = named_sheets(cells).where(F.col("row_no") >= 1).select("file_name", "file_hash", "sheet_name").distinct()
-    kept = with_data.join(first_file_per_hash(cells, by_arrival), ["file_hash", "file_name"])
+    equal_files = Window.partitionBy("file_hash")
+    if by_arrival:
+        first = F.min(F.struct("file_modified_at", "file_name")).over(equal_files).getField("file_name")
+    else:
+        first = F.min("file_name").over(equal_files)
+    kept = sheets.where(F.col("file_hash").isNotNull()).withColumn("__first", first)
+    kept = named_sheets(kept).where((F.col("data_rows") > 0) & (F.col("file_name") == F.col("__first")))
     return kept.join(ledger.select("file_hash", "sheet_name"), ["file_hash", "sheet_name"], "left_anti").select(
-        "file_name", "file_hash", "sheet_name"
+        "file_name", "file_hash", "sheet_name", F.col("filled_rows").alias("rows_ingested")
     )
 
 
-def kept_rows(cells: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """Typed rows of the sheets this load takes."""
-    keep = sheets_to_load(cells, ledger, by_arrival).select("file_name", "sheet_name")
-    cells_kept = cells.join(keep, ["file_name", "sheet_name"], "left_semi")
-    return append_rows(cells_kept)
+def kept_rows(cells: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Typed rows of the sheets in ``loaded``."""
+    keep = loaded.select("file_name", "sheet_name")
+    return append_rows(cells.join(keep, ["file_name", "sheet_name"], "left_semi"), sheet_header_names(cells))
+
 
+def ids_before(loaded: DataFrame, max_ids: DataFrame) -> DataFrame:
+    """(target_table, file_name, before): the id after which each loaded sheet's rows are numbered.
 
-def with_lineage(rows: DataFrame, max_ids: DataFrame, run_id: str, as_of: str) -> DataFrame:
+    That is the table's largest stored id (0 when empty) plus the rows of the
+    table in earlier files (binary file name order), from running totals over
+    all sheets less what earlier tables hold.
+    """
+    sizes = loaded.groupBy(target_table(F.col("sheet_name")).alias("target_table"), "file_name").agg(F.sum("rows_ingested").alias("rows"))
+    totals = ordered_position(sizes, [F.col("target_table"), F.col("file_name")], running={"upto": F.col("rows")})
+    earlier = F.col("upto") - F.col("rows")
+    tables = totals.groupBy("target_table").agg(F.min(earlier).alias("start")).join(max_ids, "target_table", "left")
+    return totals.join(tables, "target_table").select(
+        "target_table", "file_name", (F.coalesce("max_id", F.lit(0)) + earlier - F.col("start")).alias("before")
+    )
+
+
+def with_lineage(rows: DataFrame, before: DataFrame, run_id: str, as_of: str) -> DataFrame:
     """Add reproducible ``_id`` and the other lineage columns to typed rows.
 
-    Within a target table, ``_id`` = the table's largest stored id (0 when
-    empty) + the number of rows of that table in earlier files (binary file
-    name order) + the row's rank by row number in its sheet.  The per-file
-    counts are one row per (table, file); the rank is a window over one
-    sheet, bounded by the workbook format's row limit.
+    ``_id`` counts on from ``before`` (see ``ids_before``) by row number in
+    the sheet.  The rank is a window over one sheet, bounded by the workbook
+    format's row limit.
     """
-    per_file = rows.groupBy("target_table", "file_name").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.partitionBy("target_table").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "target_table", "file_name", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset")
-    ).join(max_ids, "target_table", "left")
     in_sheet = Window.partitionBy("target_table", "file_name").orderBy("row_no")
-    ranked = rows.withColumn("__rank", F.row_number().over(in_sheet)).join(offsets, ["target_table", "file_name"])
+    ranked = rows.withColumn("__rank", F.row_number().over(in_sheet)).join(before, ["target_table", "file_name"])
     return ranked.withColumns(
         {
-            "_id": (F.coalesce(F.col("max_id"), F.lit(0)) + F.col("__offset") + F.col("__rank")).cast("bigint"),
+            "_id": (F.col("before") + F.col("__rank")).cast("bigint"),
             "_source_file": F.col("file_name"),
             "_ingested_at": ts_literal(as_of),
             "_dag_run_id": F.lit(run_id),
         }
-    ).drop("__rank", "__offset", "max_id")
+    ).drop("__rank", "before")
 
 
 def max_ids(bronze: dict[str, DataFrame]) -> DataFrame:
@@ -326,18 +343,8 @@ def max_ids(bronze: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def loaded_sheet_counts(cells: DataFrame, ledger: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """(file_name, file_hash, sheet_name, rows_ingested) of the sheets this load takes."""
-    keep = sheets_to_load(cells, ledger, by_arrival)
-    rows = drop_blank_rows(nullify_tokens(cells.join(keep.select("file_name", "sheet_name"), ["file_name", "sheet_name"], "left_semi")))
-    counts = rows.groupBy("file_name", "sheet_name").agg(F.count(F.lit(1)).cast("int").alias("rows_ingested"))
-    return keep.join(counts, ["file_name", "sheet_name"], "left").select(
-        "file_name", "file_hash", "sheet_name", F.coalesce("rows_ingested", F.lit(0)).alias("rows_ingested")
-    )
-
-
-def ledger_rows(counts: DataFrame, run_id: str, as_of: str) -> DataFrame:
-    return counts.select(
+def ledger_rows(loaded: DataFrame, run_id: str, as_of: str) -> DataFrame:
+    return loaded.select(
         F.col("file_name").alias("filename"),
         "file_hash",
         "sheet_name",
@@ -347,15 +354,15 @@ def ledger_rows(counts: DataFrame, run_id: str, as_of: str) -> DataFrame:
     )
 
 
-def summary(cells: DataFrame, counts: DataFrame) -> DataFrame:
+def summary(sheets: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per dropped file and sheet with data rows: rows loaded, or skipped as a duplicate."""
-    listed = named_sheets(cells).where(F.col("row_no") >= 1).select("file_name", "sheet_name").distinct()
-    joined = listed.join(counts.select("file_name", "sheet_name", "rows_ingested"), ["file_name", "sheet_name"], "left")
-    loaded = F.col("rows_ingested").isNotNull()
+    listed = named_sheets(sheets).where(F.col("data_rows") > 0).select("file_name", "sheet_name").distinct()
+    joined = listed.join(loaded.select("file_name", "sheet_name", "rows_ingested"), ["file_name", "sheet_name"], "left")
+    taken = F.col("rows_ingested").isNotNull()
     return joined.select(
         "file_name",
         "sheet_name",
-        F.when(loaded, F.concat(F.col("rows_ingested").cast("string"), F.lit(" rows ingested")))
+        F.when(taken, F.concat(F.col("rows_ingested").cast("string"), F.lit(" rows ingested")))
         .otherwise(F.lit("skipped (duplicate)"))
         .alias("status"),
         F.coalesce(F.col("rows_ingested"), F.lit(0)).cast("bigint").alias("rows_loaded"),

@@ -78,37 +78,35 @@ def append_bronze(spark: SparkSession, root: str) -> DataFrame:
     return together.select("target_table", "file_name", "row_no", *[c for c, _ in all_data_columns()])
 
 
-def skip_ingested(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.sheets_to_load(_cells(spark, root), read_table(spark, root, "ingestion_log"))
+def _sheets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The dropped sheets' sizes, and those of them to load."""
+    sheets = ingest.sheet_sizes(_cells(spark, root))
+    return sheets, ingest.sheets_to_load(sheets, read_table(spark, root, "ingestion_log"))
 
 
-def lineage_rows(
-    cells: DataFrame, ledger: DataFrame, bronze: dict[str, DataFrame], cfg: RunConfig, by_arrival: bool = False
-) -> DataFrame:
-    rows = ingest.kept_rows(cells, ledger, by_arrival)
-    return ingest.with_lineage(rows, ingest.max_ids(bronze), cfg.run_id, cfg.as_of)
+def skip_ingested(spark: SparkSession, root: str) -> DataFrame:
+    return _sheets(spark, root)[1].drop("rows_ingested")
 
 
 def add_lineage(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     cfg = cfg or RunConfig()
-    rows = lineage_rows(_cells(spark, root), read_table(spark, root, "ingestion_log"), read_bronze(spark, root), cfg)
+    # One row per sheet, stored: which sheets are loaded is decided once.
+    loaded = Store(spark, new_workspace(spark, "add_lineage")).publish("loaded", _sheets(spark, root)[1])
+    before = ingest.ids_before(loaded, ingest.max_ids(read_bronze(spark, root)))
+    rows = ingest.with_lineage(ingest.kept_rows(_cells(spark, root), loaded), before, cfg.run_id, cfg.as_of)
     return rows.select(*LINEAGE_OUT)
 
 
 def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
-    cells = _cells(spark, root)
-    counts = ingest.loaded_sheet_counts(cells, read_table(spark, root, "ingestion_log"))
-    return ingest.summary(cells, counts)
+    return ingest.summary(*_sheets(spark, root))
 
 
 def record_ingestion(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> DataFrame:
     """The ledger after this load: old rows unchanged plus one row per newly loaded sheet."""
     cfg = cfg or RunConfig()
-    cells = _cells(spark, root)
     ledger = read_table(spark, root, "ingestion_log")
-    new = ingest.ledger_rows(ingest.loaded_sheet_counts(cells, ledger), cfg.run_id, cfg.as_of)
-    fresh = new.join(ledger.select("file_hash", "sheet_name"), ["file_hash", "sheet_name"], "left_anti")
-    return ledger.unionByName(fresh.select(*ledger.columns))
+    new = ingest.ledger_rows(_sheets(spark, root)[1], cfg.run_id, cfg.as_of)
+    return ledger.unionByName(new.select(*ledger.columns))
 
 
 @dataclass
@@ -120,16 +118,18 @@ class LoadResult:
 def load(catalog: BronzeCatalog, cells: DataFrame, cfg: RunConfig, by_arrival: bool = False) -> LoadResult:
     """Load the cell table's new sheets into the catalog: bronze rows first, ledger last.
 
-    Returns the ledger rows this load wrote (one per loaded sheet) and the
-    per file and sheet summary.
+    The cells are decoded once, into a folder that lasts as long as the load;
+    typed rows go straight to their tables.  Returns the ledger rows this
+    load wrote (one per loaded sheet) and the per file and sheet summary.
     """
-    ledger = catalog.ledger()
-    staging = catalog.store
-    cells = staging.publish(f"_work/cells-{uuid.uuid4().hex[:8]}", cells)
-    counts = staging.publish(f"_work/counts-{uuid.uuid4().hex[:8]}", ingest.loaded_sheet_counts(cells, ledger, by_arrival))
-    # Materialised before the append, so the load never reads the files it writes.
-    rows = staging.publish(f"_work/rows-{uuid.uuid4().hex[:8]}", lineage_rows(cells, ledger, catalog.tables(), cfg, by_arrival))
-    new_ledger = ingest.ledger_rows(counts, cfg.run_id, cfg.as_of)
-    if counts.limit(1).count():
-        catalog.load(uuid.uuid4().hex, rows, new_ledger)
-    return LoadResult(ledger_rows=new_ledger, summary=ingest.summary(cells, counts))
+    store, batch = catalog.store, uuid.uuid4().hex
+    with store.scratch(cells, "sheet_name") as held:
+        # One row per sheet each.
+        sheets = store.publish(f"_work/{batch}/sheets", ingest.sheet_sizes(held))
+        loaded = store.publish(f"_work/{batch}/loaded", ingest.sheets_to_load(sheets, catalog.ledger(), by_arrival))
+        new_ledger = ingest.ledger_rows(loaded, cfg.run_id, cfg.as_of)
+        if loaded.limit(1).count():
+            # Stored before the append, so that the load never reads the tables it writes.
+            before = store.publish(f"_work/{batch}/ids", ingest.ids_before(loaded, ingest.max_ids(catalog.tables())))
+            catalog.load(batch, ingest.with_lineage(ingest.kept_rows(held, loaded), before, cfg.run_id, cfg.as_of), new_ledger)
+    return LoadResult(ledger_rows=new_ledger, summary=ingest.summary(sheets, loaded))

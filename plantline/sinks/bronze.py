@@ -71,7 +71,7 @@ class BronzeCatalog:
         return {t: self.table(t) for t in BRONZE_TABLES}
 
     def load(self, batch_id: str, rows: DataFrame, ledger_rows: DataFrame) -> None:
-        """Append stored typed rows (with lineage and ``target_table``) to their tables, then their ledger rows.
+        """Append typed rows (with lineage and ``target_table``) to their tables, then their ledger rows.
 
         Each of the six tables has its own columns, matched by name, and one folder per load.
         """

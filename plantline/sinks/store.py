@@ -16,6 +16,8 @@ on local disks, HDFS or object stores.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +76,16 @@ class Store:
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
+    @contextmanager
+    def scratch(self, df: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+        """``df`` as stored for the length of a ``with`` block, in a new folder that goes when the block ends."""
+        path = self.path(f"_work/scratch-{uuid.uuid4().hex}")
+        try:
+            df.write.partitionBy(partition_by).parquet(path)
+            yield self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        finally:
+            self._fs.delete(self._Path(path), True)
+
     # append-only tables
     def read_appended(self, name: str, schema: str | None = None) -> DataFrame | None:
         """An append-only table, or None when nothing was ever written to it.

@@ -87,10 +87,12 @@ def test_skip_ingested_and_ids(spark, tmp_path):
     ledger = spark.createDataFrame(
         [("R_0.xlsx", "h0", "Realisations", 3, dt.datetime(2026, 8, 1), "old")], ddl(LEDGER_COLUMNS)
     )
-    keep = {(r.file_name, r.sheet_name) for r in ingest.sheets_to_load(df, ledger).collect()}
+    loaded = ingest.sheets_to_load(ingest.sheet_sizes(df), ledger)
+    keep = {(r.file_name, r.sheet_name) for r in loaded.collect()}
     assert keep == {("R_1 copie.xlsx", "Realisations"), ("R_2.xlsx", "Realisations")}
     bronze = {"raw_excel_realisations": spark.createDataFrame([(41,)], "_id long")}
-    rows = ingest.with_lineage(ingest.kept_rows(df, ledger), ingest.max_ids(bronze), "run_1", "2026-09-01 00:00:00")
+    before = ingest.ids_before(loaded, ingest.max_ids(bronze))
+    rows = ingest.with_lineage(ingest.kept_rows(df, loaded), before, "run_1", "2026-09-01 00:00:00")
     ids = {(r.file_name, r.row_no): r._id for r in rows.collect()}
     assert ids == {("R_1 copie.xlsx", 1): 42, ("R_1 copie.xlsx", 2): 43, ("R_1 copie.xlsx", 3): 44,
                    ("R_2.xlsx", 1): 45, ("R_2.xlsx", 2): 46, ("R_2.xlsx", 3): 47}
@@ -103,6 +105,7 @@ def test_load_twice_and_crash_safety(spark, tmp_path):
     first = load(catalog, df, RunConfig())
     assert first.ledger_rows.count() == 3
     assert catalog.table("raw_excel_realisations").count() == 9
+    assert not list((tmp_path / "wh" / "_work").glob("scratch-*"))
     again = load(catalog, df, RunConfig())
     assert again.ledger_rows.count() == 0 and catalog.table("raw_excel_realisations").count() == 9
     summary = {(r.file_name, r.sheet_name): r.status for r in again.summary.collect()}

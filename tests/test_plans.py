@@ -50,3 +50,9 @@ def test_cut_off_filter_and_pruning_reach_the_scan(spark, sf001):
 def test_latest_snapshot_limits_before_the_shuffle(spark, sf001):
     plan = plan_text(gold_jobs.stg_realisations(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_numbering_loaded_rows_reads_the_cells_once_beside_their_headers(spark, sf001):
+    plan = plan_text(ingest_jobs.add_lineage(spark, sf001))
+    assert plan.count("sheet_rows.parquet") == 2
+    assert plan.count("FileScan") <= 14
