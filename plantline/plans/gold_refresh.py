@@ -32,6 +32,8 @@ FACT_KEYS = {
     "fact_arrets": ("arret_key", "date_debut"),
     "fact_rebuts": ("rebut_key", "date_saisie"),
 }
+# The staging model that gives each fact its rows: dimension joins drop none, so its largest time is the fact's.
+FACT_SOURCES = {"fact_production": "stg_realisations", "fact_arrets": "stg_arrets", "fact_rebuts": "stg_rebuts"}
 FACTS = list(FACT_KEYS)
 DIMENSIONS = ["dim_machine", "dim_produit", "dim_motif_arret", "dim_temps"]
 # High-water mark of an empty fact.
@@ -40,8 +42,11 @@ EMPTY_MARK = "1900-01-01 00:00:00"
 
 @dataclass
 class GoldBuild:
+    """Stored tables; for an incremental run also each fact's batch, and each fact as a full refresh would build it."""
+
     tables: dict[str, DataFrame] = field(default_factory=dict)
     batches: dict[str, DataFrame] = field(default_factory=dict)
+    full: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def materialise(store: Store, name: str, df: DataFrame) -> DataFrame:
@@ -105,7 +110,10 @@ def high_water_mark(fact: DataFrame, time_col: str) -> "F.Column":
 
 
 def high_water_batch(candidate: DataFrame, stored: DataFrame, time_col: str) -> DataFrame:
-    """Rows of a fact build at or after the stored fact's high-water mark (NULL times never pass)."""
+    """Rows of a fact build at or after the high-water mark of ``stored`` (NULL times never pass).
+
+    ``stored`` is the stored fact, or any frame that holds its event times.
+    """
     return candidate.where(F.col(time_col) >= high_water_mark(stored, time_col))
 
 
@@ -126,7 +134,7 @@ def build_incremental(store: Store, models: GoldModels, full_refresh: bool = Fal
     for fact in FACTS:
         key, time_col = FACT_KEYS[fact]
         stored = store.read(fact)
-        candidate = getattr(m, fact)
+        candidate = build.full[fact] = getattr(m, fact)
         if stored is None:
             build.batches[fact] = candidate
             merged[fact] = candidate

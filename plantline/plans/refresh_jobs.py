@@ -113,7 +113,7 @@ def gold_incremental_refresh(
     for fact in gr.FACTS:
         key, _ = gr.FACT_KEYS[fact]
         result = build.tables[fact]
-        full = getattr(now, fact)
+        full = build.full.get(fact) or getattr(now, fact)
         missed = full.select(key).distinct().join(result.select(key), key, "left_anti").count()
         batch = build.batches.get(fact, result)
         rows.append((fact, result.count(), batch.count(), missed))
@@ -131,7 +131,7 @@ def high_water_filter(
     for fact in gr.FACTS:
         _, time_col = gr.FACT_KEYS[fact]
         candidate = getattr(now, fact)
-        batch = candidate if full_refresh else gr.high_water_batch(candidate, getattr(before, fact), time_col)
+        batch = candidate if full_refresh else gr.high_water_batch(candidate, getattr(before, gr.FACT_SOURCES[fact]), time_col)
         frames.append(_event_rows(fact, batch))
     return _union(frames)
 
