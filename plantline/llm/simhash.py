@@ -6,11 +6,18 @@ four blocks of 12.  Each fingerprint is therefore dealt to 16 tries by 28 bits,
 and every link is found in a trie that both share.  In a trie, pairs of nodes
 are followed down together: the differing bits add up, and a pair is dropped as
 soon as they exceed the budget.
+
+A trie that holds very many fingerprints, such as those of one text copied with
+ever new changes, is not joined in one task: its fingerprints are dealt again to
+four smaller tries each, by a quarter of the bits they do not share yet.  Some
+quarter has no differing bit, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,6 +31,8 @@ from plantline.llm.components import connected_components
 SHINGLE_WORDS, MOST_BITS, SEED = 3, 3, 42
 # Node pairs followed at once; more are set aside, which bounds memory for dense tries.
 FRONTIER = 1_000_000
+# Fingerprints of a trie that one task joins; larger tries are dealt again.
+TRIE_VALUES = 100_000
 
 
 def fingerprint(text: str | None, words_each: int = SHINGLE_WORDS) -> int:
@@ -55,16 +64,26 @@ def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, "doc_id long, fingerprint long")
 
 
-def _trie_keys() -> list[tuple[int, int, int]]:
-    """(number, mask of the shared bits) of the 16 tries."""
-    keys = []
-    for outer in range(4):
-        rest = [bit for bit in range(64) if bit // 16 != outer]
-        for inner in range(4):
-            shared = [*range(16 * outer, 16 * outer + 16), *rest[12 * inner : 12 * inner + 12]]
-            mask = sum(1 << bit for bit in shared)
-            keys.append((len(keys), mask - (1 << 64) if mask >= 1 << 63 else mask))
-    return keys
+def _deeper(tries: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Four tries for each one, given and returned as the bits that the values of a trie share."""
+    out = []
+    for shared in tries:
+        rest = [bit for bit in range(64) if bit not in shared]
+        out += [(*shared, *rest[a:b]) for a, b in pairwise(len(rest) * i // 4 for i in range(5))]
+    return out
+
+
+def _dealt(values: DataFrame, tries: list[tuple[int, ...]]) -> DataFrame:
+    """(trie, shared, fingerprint, doc_id), sorted and whole per partition, for values (trie, fingerprint, doc_id).
+
+    A value of trie n goes to the tries 4 n to 4 n + 3 of ``tries``.
+    """
+    masks = np.array([sum(1 << bit for bit in shared) for shared in tries], np.uint64).view(np.int64).tolist()
+    number = F.explode(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.col("trie") * 4 + i))
+    mask = F.element_at(F.lit(masks), F.col("trie") + 1).cast("long")
+    rows = values.select(number.alias("trie"), "fingerprint", "doc_id")
+    rows = rows.select("trie", mask.bitwiseAND(F.col("fingerprint")).alias("shared"), "fingerprint", "doc_id")
+    return rows.repartition("trie", "shared").sortWithinPartitions("trie", "shared", "fingerprint")
 
 
 def trie_links(values: np.ndarray, tries: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -121,8 +140,11 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             roots = roots[roots]
 
 
-def _links(most_bits: int):
-    """Join each whole trie of a sorted partition; return a spanning star per connected set, not all pairs."""
+def _join_tries(most_bits: int, most_values: int):
+    """Join each whole trie of a sorted partition; return a spanning star per connected set, not all pairs.
+
+    Rows are links (trie -1, a, b), or fingerprints of too large a trie (trie, a = doc_id, b = fingerprint).
+    """
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         values, docs = rows["fingerprint"].to_numpy().view(np.uint64), rows["doc_id"].to_numpy()
@@ -134,26 +156,50 @@ def _links(most_bits: int):
         for a, b in trie_links(values, tries, most_bits):
             roots = _unite(roots, a, b)
         linked = np.flatnonzero(roots != np.arange(len(rows)))
-        return pd.DataFrame({"a": docs[linked], "b": docs[roots[linked]]})
+        return pd.DataFrame({"trie": -1, "a": docs[linked], "b": docs[roots[linked]]})
+
+    def again(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"trie": rows["trie"], "a": rows["doc_id"], "b": rows["fingerprint"]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The last trie of a batch, which may go on in the next one.
+        trie = shared = None
         held: list[pd.DataFrame] = []
+        size = 0
         for batch in batches:
+            goes_on = (batch["trie"] == trie) & (batch["shared"] == shared)
+            more, batch = batch[goes_on], batch[~goes_on]
+            held.append(more)
+            size += len(more)
+            if size > most_values:
+                yield from map(again, held)
+                held = []
             if batch.empty:
                 continue
-            # The last trie of a batch may go on in the next one.
-            last = (batch["trie"] == batch["trie"].iat[-1]) & (batch["shared"] == batch["shared"].iat[-1])
-            if last.all() and held and held[-1][["trie", "shared"]].iloc[-1].equals(batch[["trie", "shared"]].iloc[-1]):
-                held.append(batch)
-                continue
+            trie, shared = batch["trie"].iat[-1], batch["shared"].iat[-1]
+            last = (batch["trie"] == trie) & (batch["shared"] == shared)
             yield join(pd.concat([*held, batch[~last]], ignore_index=True))
-            held = [batch[last]]
+            held, size = [batch[last]], int(last.sum())
         if held:
             yield join(pd.concat(held, ignore_index=True))
 
     return run
 
 
+def find_links(values: DataFrame, most_bits: int = MOST_BITS, most_values: int = TRIE_VALUES) -> DataFrame:
+    """Links (a, b) that connect all ``values`` (doc_id, fingerprint; all different) within ``most_bits``."""
+    tries = _deeper([()])
+    waiting = values.select(F.explode(F.sequence(F.lit(0), F.lit(3))).alias("trie"), "fingerprint", "doc_id")
+    found = []
+    while True:
+        tries = _deeper(tries)
+        joined = stored(map_batches(_dealt(waiting, tries), _join_tries(most_bits, most_values), "trie int, a long, b long"), "links")
+        found.append(joined.where("trie < 0").select("a", "b"))
+        waiting = joined.where("trie >= 0").select("trie", F.col("b").alias("fingerprint"), F.col("a").alias("doc_id"))
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+
 def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Groups of documents whose fingerprints are linked by steps of at most ``most_bits`` (0 to 3) differing bits.
 
@@ -166,10 +212,7 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, most_bits:
         raise ValueError("fingerprints are dealt to tries for at most 3 differing bits")
     found = stored(fingerprints(docs, words_each), "fingerprints")
     distinct = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    keys = F.explode(F.array(*[F.struct(F.lit(n).alias("trie"), F.lit(mask).cast("long").bitwiseAND(F.col("fingerprint")).alias("shared")) for n, mask in _trie_keys()]))
-    dealt = distinct.select("doc_id", "fingerprint", keys.alias("key")).select("key.trie", "key.shared", "fingerprint", "doc_id")
-    dealt = dealt.repartition("trie", "shared").sortWithinPartitions("trie", "shared", "fingerprint")
-    links = stored(map_batches(dealt, _links(most_bits), "a long, b long"), "links")
+    links = find_links(distinct, most_bits)
     groups = distinct.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from plantline.llm import decontamination, exact_dedup, fixity, language, main_text, mixing, quality, repeats, simhash, toxicity, warc
+from plantline.llm import components, decontamination, exact_dedup, fixity, language, main_text, mixing, quality, repeats, simhash, toxicity, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, digest string, place int"
 
@@ -97,6 +97,34 @@ def test_trie_links_find_every_pair_of_dense_values():
     assert found == want
 
 
+def test_large_tries_are_dealt_again_without_losing_links(spark):
+    rng = random.Random(6)
+    # Made-up fingerprints: all within a few bits of one value, so that most tries hold nearly all of them.
+    values = sorted({0x5A5A << 30 ^ sum(1 << rng.randrange(64) for _ in range(3)) for _ in range(400)} | {0x5A5A << 30})
+    signed = [(i, v - (1 << 64) if v >> 63 else v) for i, v in enumerate(values)]
+    root = list(range(len(values)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(values):
+        for j, b in enumerate(values[:i]):
+            if (a ^ b).bit_count() <= 3:
+                x, y = top(i), top(j)
+                root[max(x, y)] = min(x, y)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        links = simhash.find_links(spark.createDataFrame(signed, "doc_id long, fingerprint long"), most_values=20)
+        found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert [found.get(i, i) for i in range(len(values))] == [top(i) for i in range(len(values))]
+
+
 def test_repeats_match_brute_force(spark, texts):
     got = by_id(repeats.remove_repeats(documents(spark, texts), keep_text=True))
     seen: dict[bytes, int] = {}
