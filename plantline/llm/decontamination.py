@@ -5,7 +5,7 @@ replaced.  Texts are therefore reduced to templates, in which those are typed
 placeholders, and windows of template words are looked up in the windows of the
 benchmark.  Where enough windows of one item line up, the filled-in values are
 compared: each value of the item must stand for one value of the document
-throughout.
+throughout, unless the windows without any changed value are enough by themselves.
 """
 
 from __future__ import annotations
@@ -144,26 +144,29 @@ class Index:
         best: dict[int, tuple[float, int]] = {}
         for (owner, shift), at in lined_up.items():
             item_id, item, windows = self.items[owner]
-            share = len(at) / windows
-            if share < SHARE and len(at) < PASSAGE_WINDOWS:
+            if not enough(len(at), windows):
                 continue
-            size = min(WINDOW_WORDS, len(item.words))
-            changed = consistent_slots(item, shape, sorted({p + i for p in at for i in range(size)}), shift)
-            if changed is not None:
-                best[item_id] = max(best.get(item_id, (0.0, 0)), (share, changed))
+            changed, consistent, same = compare_values(item, shape, np.array(at), shift)
+            if consistent or enough(same, windows):
+                best[item_id] = max(best.get(item_id, (0.0, 0)), (len(at) / windows, changed))
         return [(item_id, *found) for item_id, found in best.items()]
 
 
-def consistent_slots(item: Template, text: Template, places: list[int], shift: int) -> int | None:
-    """How many different values were replaced; None if one value stands for several others."""
-    there: dict[int, int] = {}
-    back: dict[int, int] = {}
-    at = np.array(places)
-    at = at[item.slots[at]]
-    for old, new in zip(item.values[at].tolist(), text.values[at + shift].tolist()):
-        if there.setdefault(old, new) != new or back.setdefault(new, old) != old:
-            return None
-    return sum(old != new for old, new in there.items())
+def enough(found: int, windows: int) -> bool:
+    """Whether so many of an item's windows in one place make a copy of it."""
+    return found >= SHARE * windows or found >= PASSAGE_WINDOWS
+
+
+def compare_values(item: Template, text: Template, at: np.ndarray, shift: int) -> tuple[int, bool, int]:
+    """How many different values were replaced in the windows ``at``, whether each by one value throughout, and how many windows are unchanged.
+
+    Different values may become the same one: numbers often coincide.
+    """
+    places = at[:, None] + np.arange(min(WINDOW_WORDS, len(item.words)))
+    old, new, slots = item.values[places], text.values[places + shift], item.slots[places]
+    pairs = set(zip(old[slots].tolist(), new[slots].tolist()))
+    replaced = {before for before, after in pairs if before != after}
+    return len(replaced), len(pairs) == len({before for before, _ in pairs}), int((old == new).all(1).sum())
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

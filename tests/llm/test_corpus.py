@@ -179,6 +179,19 @@ def test_decontamination_finds_changed_values_but_not_mixed_up_ones(spark):
     assert set(got) == {0, 1} and got[0]["changed"] == 0 and got[1]["changed"] == 3
 
 
+def found_items(spark, items, docs):
+    """(doc_id, item_id) of every match."""
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.find_contaminated(documents(spark, docs), bench).collect()}
+
+
+def test_decontamination_accepts_coinciding_values_and_long_unchanged_parts(spark):
+    fruit = "A farmer sells 12 apples and 7 pears on the market and then walks home along the river"
+    team = "Before noon Anna opens the small shop near the bridge " + "and sells bread to every guest who comes in from the cold street " * 2 + "until Anna goes home"
+    docs = [fruit.replace("12", "9").replace("7", "9"), team.replace("Anna goes", "Maria goes")]
+    assert found_items(spark, [fruit, team], docs) == {(0, 0), (1, 1)}
+
+
 def test_archive_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "é" * (i * 7 % 900)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
     records = warc.archive_pages(pages, 3).persist()
