@@ -3,9 +3,11 @@
 A question stays the same question when its numbers, names or units are
 replaced.  Texts are therefore reduced to templates, in which those are typed
 placeholders, and windows of template words are looked up in the windows of the
-benchmark.  Where enough windows of one item line up, the filled-in values are
-compared: each value of the item must stand for one value of the document
-throughout, unless the windows without any changed value are enough by themselves.
+benchmark.  So are windows of the plain words, because names are told by their
+capitals, which copies may have lost or gained.  Where enough windows of one
+item line up, the filled-in values are compared: each value of the item must
+stand for one value of the document throughout, unless the windows without any
+changed value are enough by themselves.
 """
 
 from __future__ import annotations
@@ -77,16 +79,27 @@ class Template:
         return self.words <= UNIT
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of every window of ``size`` words, and whether the window has enough fixed words."""
-        n = len(self.words) - size + 1
-        if n <= 0:
-            return np.zeros(0, np.uint64), np.zeros(0, bool)
-        out = np.zeros(n, np.uint64)
-        for i in range(size):
-            out *= _FACTOR
-            out += self.words[i : i + n]
-        filled = np.concatenate(([0], np.cumsum(self.slots)))
-        return out, size - (filled[size:] - filled[:-size]) >= FIXED_WORDS
+        """Hashes of every window of ``size`` words: with placeholders, and of the plain words."""
+        return _hashes(self.words, size), _hashes(self.values, size)
+
+    def telling(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each window has enough fixed words: with placeholders, and in plain words, where names are fixed."""
+        return tuple(size - _sums(slots, size) >= FIXED_WORDS for slots in (self.slots, self.slots & (self.words != NAME)))
+
+
+def _hashes(words: np.ndarray, size: int) -> np.ndarray:
+    n = max(0, len(words) - size + 1)
+    out = np.zeros(n, np.uint64)
+    for i in range(size if n else 0):
+        out *= _FACTOR
+        out += words[i : i + n]
+    return out
+
+
+def _sums(marked: np.ndarray, size: int) -> np.ndarray:
+    """How many words are marked in every window."""
+    total = np.concatenate(([0], np.cumsum(marked)))
+    return total[size:] - total[:-size]
 
 
 def template(text: str | None, codes: _Codes) -> Template:
@@ -108,7 +121,8 @@ def template(text: str | None, codes: _Codes) -> Template:
 class Index:
     """Windows of one block of a benchmark, sorted by hash, by window size."""
 
-    items: list[tuple[int, Template, int]]
+    # Item, its template, and which of its windows count with placeholders and in plain words.
+    items: list[tuple[int, Template, np.ndarray, np.ndarray]]
     sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
@@ -117,11 +131,13 @@ class Index:
         for item_id, text in rows:
             shape = template(text, codes)
             size = min(WINDOW_WORDS, len(shape.words))
-            hashes, good = shape.windows(size) if size >= FIXED_WORDS else (np.zeros(0, np.uint64), np.zeros(0, bool))
-            if good.any():
-                at = np.flatnonzero(good)
-                found[size].append((hashes[at], np.full(len(at), len(items)), at))
-                items.append((item_id, shape, len(at)))
+            if size < FIXED_WORDS:
+                continue
+            (typed, plain), (by_type, by_word) = shape.windows(size), shape.telling(size)
+            if by_word.any():
+                for hashes, at in ((typed, np.flatnonzero(by_type)), (plain, np.flatnonzero(by_word & ~(by_type & (typed == plain))))):
+                    found[size].append((hashes[at], np.full(len(at), len(items)), at))
+                items.append((item_id, shape, by_type, by_word))
         sizes = {}
         for size, parts in found.items():
             hashes, owners, places = (np.concatenate(x) for x in zip(*parts))
@@ -132,33 +148,37 @@ class Index:
     def search(self, text: str | None, codes: _Codes) -> list[tuple[int, float, int]]:
         """(item_id, share of its windows found, changed values) of each item that the text contains."""
         shape = template(text, codes)
-        lined_up: dict[tuple[int, int], list[int]] = defaultdict(list)
+        lined_up: dict[tuple[int, int], set[int]] = defaultdict(set)
         for size, (hashes, owners, places) in self.sizes.items():
-            wanted, _ = shape.windows(size)
+            typed, plain = shape.windows(size)
+            other = np.flatnonzero(typed != plain)
+            wanted, begins = np.concatenate((typed, plain[other])), np.concatenate((np.arange(len(typed)), other))
             first = np.searchsorted(hashes, wanted)
             hits = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == wanted)
-            for at, low in zip(hits.tolist(), first[hits].tolist()):
-                high = np.searchsorted(hashes, wanted[at], "right")
-                for k in range(low, int(high)):
-                    lined_up[int(owners[k]), at - int(places[k])].append(int(places[k]))
+            last = np.searchsorted(hashes, wanted[hits], "right")
+            for at, low, high in zip(begins[hits].tolist(), first[hits].tolist(), last.tolist()):
+                for owner, place in zip(owners[low:high].tolist(), places[low:high].tolist()):
+                    lined_up[owner, at - place].add(place)
         best: dict[int, tuple[float, int]] = {}
-        for (owner, shift), at in lined_up.items():
-            item_id, item, windows = self.items[owner]
-            if not enough(len(at), windows):
+        for (owner, shift), found in lined_up.items():
+            item_id, item, *counting = self.items[owner]
+            at = np.array(sorted(found))
+            share = _share(at, counting)
+            if share < SHARE and len(at) < PASSAGE_WINDOWS:
                 continue
-            changed, consistent, same = compare_values(item, shape, np.array(at), shift)
-            if consistent or enough(same, windows):
-                best[item_id] = max(best.get(item_id, (0.0, 0)), (len(at) / windows, changed))
+            changed, consistent, same = compare_values(item, shape, at, shift)
+            if consistent or _share(same, counting) >= SHARE or len(same) >= PASSAGE_WINDOWS:
+                best[item_id] = max(best.get(item_id, (0.0, 0)), (share, changed))
         return [(item_id, *found) for item_id, found in best.items()]
 
 
-def enough(found: int, windows: int) -> bool:
-    """Whether so many of an item's windows in one place make a copy of it."""
-    return found >= SHARE * windows or found >= PASSAGE_WINDOWS
+def _share(at: np.ndarray, counting: list[np.ndarray]) -> float:
+    """The share of an item's windows that ``at`` makes up: of those with placeholders or of those in plain words."""
+    return max(float(counts[at].sum() / max(1, counts.sum())) for counts in counting)
 
 
-def compare_values(item: Template, text: Template, at: np.ndarray, shift: int) -> tuple[int, bool, int]:
-    """How many different values were replaced in the windows ``at``, whether each by one value throughout, and how many windows are unchanged.
+def compare_values(item: Template, text: Template, at: np.ndarray, shift: int) -> tuple[int, bool, np.ndarray]:
+    """How many different values were replaced in the windows ``at``, whether each became one value throughout, and the unchanged windows.
 
     Different values may become the same one: numbers often coincide.
     """
@@ -166,7 +186,7 @@ def compare_values(item: Template, text: Template, at: np.ndarray, shift: int) -
     old, new, slots = item.values[places], text.values[places + shift], item.slots[places]
     pairs = set(zip(old[slots].tolist(), new[slots].tolist()))
     replaced = {before for before, after in pairs if before != after}
-    return len(replaced), len(pairs) == len({before for before, _ in pairs}), int((old == new).all(1).sum())
+    return len(replaced), len(pairs) == len({before for before, _ in pairs}), at[(old == new).all(1)]
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

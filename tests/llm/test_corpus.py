@@ -192,6 +192,12 @@ def test_decontamination_accepts_coinciding_values_and_long_unchanged_parts(spar
     assert found_items(spark, [fruit, team], docs) == {(0, 0), (1, 1)}
 
 
+def test_decontamination_finds_copies_with_other_capitals(spark):
+    items = ["Where does the river meet the sea", "After lunch Anna told Peter that Maria and Paul saw Laura near Rome with Oscar and Emma"]
+    docs = [f"Question: {items[0]}", f'He asked "{items[0]}"', items[1].lower(), items[1].upper(), "the river is far from the sea"]
+    assert found_items(spark, items, docs) == {(0, 0), (1, 0), (2, 1), (3, 1)}
+
+
 def test_archive_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "é" * (i * 7 % 900)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
     records = warc.archive_pages(pages, 3).persist()
