@@ -274,6 +274,21 @@ def test_languages_are_told_apart(spark):
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (200, 201, 202))
 
 
+def test_language_models_keep_every_sequence_in_any_number_of_parts(spark):
+    rng = random.Random(4)
+    # Invented words; the first language has far more different sequences than the second has occurrences.
+    common = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(20_000)) for _ in range(35)]
+    rare = words(rng, 12)
+    docs = spark.createDataFrame([*((i, t, "aa") for i, t in enumerate(common)), (99, rare, "bb")], "doc_id long, text string, lang string")
+    counts = language.count_sequences(docs).persist()
+    whole, parts = (language.build_model(counts, cells) for cells in (10_000_000, 500_000))
+    assert len(whole.parts) == 1 < len(parts.parts) and whole.languages == parts.languages == ["aa", "bb"]
+    some = docs.where("doc_id > 32")
+    one, several = (by_id(language.identify(some, model)) for model in (whole, parts))
+    assert one[99]["lang_pred"] == "bb" and one[33]["lang_pred"] == "aa"
+    assert all(several[i]["lang_pred"] == row["lang_pred"] and several[i]["entropy"] == pytest.approx(row["entropy"], rel=1e-4) for i, row in one.items())
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
