@@ -1,7 +1,8 @@
 """Removal of long repeated passages: byte strings that an earlier document holds already.
 
 A byte goes if a string of 50 bytes covering it also starts in a document with a
-smaller doc_id.  Sorting all suffixes of a corpus would move every byte fifty
+smaller doc_id.  Rows are numbered in that order first, because doc_ids can be
+missing or repeated.  Sorting all suffixes of a corpus would move every byte fifty
 times, so the work is cut down first, without losing a match:
 
 1. *Runs.*  Every string of 50 bytes is named after the smallest hash among its
@@ -193,7 +194,7 @@ def _with_notes(use: Callable, ready: Callable) -> Callable:
             if any(map(len, held)):
                 notes, held = ready(pd.concat(held)), []
             texts = batch[~packed]
-            out += [use(notes, *row) for row in zip(texts["id"].tolist(), texts["text"])]
+            out += [use(notes, *row) for row in zip(texts["id"].tolist(), texts["text"], texts["doc_id"].tolist())]
             if len(out) >= use.hold:
                 yield from use.finish(out)
                 out = []
@@ -224,7 +225,7 @@ class _Compare:
     def ready(rows: pd.DataFrame) -> dict[int, dict]:
         return {kind: _by_doc(rows[rows["kind"] == kind], "a") for kind in (COPIED, COMPARE)}
 
-    def __call__(self, notes: dict, doc: int, text: str | None):
+    def __call__(self, notes: dict, doc: int, text: str | None, doc_id: int):
         copied, compare = (notes.get(kind, {}).get(doc) for kind in (COPIED, COMPARE))
         if copied is None and compare is None:
             return None
@@ -304,12 +305,12 @@ class _Remove:
     def ready(rows: pd.DataFrame) -> dict:
         return _by_doc(rows, "a", "b", kind=np.int64)
 
-    def __call__(self, notes: dict, doc: int, text: str | None):
+    def __call__(self, notes: dict, doc: int, text: str | None, doc_id: int):
         raw = (text or "").encode()
         begins, ends = _joined(*notes[doc]) if doc in notes else (np.zeros(0, np.int64),) * 2
         begins, ends = np.minimum(begins, len(raw)).tolist(), np.minimum(ends, len(raw)).tolist()
         kept = b"".join(raw[i:j] for i, j in zip([0, *ends], [*begins, len(raw)]))
-        row = (None if doc == _LAST else doc, len(raw), len(raw) - len(kept), len(begins), hashlib.sha256(kept).hexdigest())
+        row = (None if doc_id == _LAST else doc_id, len(raw), len(raw) - len(kept), len(begins), hashlib.sha256(kept).hexdigest())
         return (*row, kept) if self.keep_text else row
 
     def finish(self, rows: list) -> Iterator[pd.DataFrame]:
@@ -324,15 +325,19 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     document, and with ``keep_text`` the remaining bytes as ``kept``.  Texts are
     judged as they came in, so a passage is removed from all documents but the
     first.  Null texts count as empty; documents without doc_id come last, and
-    rows that share a doc_id must be equal.
+    rows that share a doc_id, or have none, follow each other as they are read.
     """
     places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = F.coalesce("doc_id", F.lit(_LAST))
-    texts = docs.select(F.pmod(F.pmod(order, F.lit(_PRIME)), F.lit(places)).cast("int").alias("place"), F.lit(TEXT).alias("kind"), order.alias("id"), "text")
+    order = F.col("doc_id").asc_nulls_last(), F.col("row").asc()
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).repartitionByRange(places, *order).sortWithinPartitions(*order)
+    # Stored, so that every later step sees the same numbers.
+    numbered = stored(rows.select(F.monotonically_increasing_id().alias("id"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), "text"), "numbered")
+    place = F.pmod(F.pmod("id", F.lit(_PRIME)), F.lit(places)).cast("int")
+    texts = numbered.select(place.alias("place"), F.lit(TEXT).alias("kind"), "id", "text", "doc_id")
 
     def meet(packed: DataFrame, use, schema: str) -> DataFrame:
         # No number column may hold nulls: pandas would turn it into floats.
-        both = texts.unionByName(packed.withColumn("id", F.lit(0).cast("long")), allowMissingColumns=True)
+        both = texts.unionByName(packed.withColumns({name: F.lit(0).cast("long") for name in ("id", "doc_id")}), allowMissingColumns=True)
         dealt = both.repartitionById(places, "place").sortWithinPartitions("kind")
         return map_batches(dealt, _with_notes(use, use.ready), schema)
 

@@ -140,6 +140,15 @@ def test_repeats_match_brute_force(spark, texts):
         assert bytes(row["kept"]) == kept and row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeats_are_cut_only_from_the_rows_that_hold_them(spark):
+    rng = random.Random(6)
+    copied, *own = (words(rng, 60) for _ in range(5))
+    rows = [(1, copied), (None, copied), (None, own[0]), (2, copied), (2, own[1]), (None, own[2]), (None, own[2])]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_text=True).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in got)
+    assert kept == sorted([(1, copied), (0, ""), (0, own[0]), (2, ""), (2, own[1]), (0, own[2]), (0, "")])
+
+
 def test_mix_meets_targets_and_agrees_on_reruns(spark, texts):
     docs = documents(spark, texts * 5)
     rows = mixing.mix_documents(docs).collect()
