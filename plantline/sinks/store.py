@@ -43,6 +43,10 @@ class Store:
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def children(self, name: str) -> list[str]:
+        """Names of the files and folders directly under ``name``."""
+        return self._children(self.path(name))
+
     def _children(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):
