@@ -8,12 +8,14 @@ shuffling it, and only those are appended.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm.common import stored, table
+from plantline.sinks.store import Store
 from plantline.sinks.workspace import new_workspace
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -28,24 +30,34 @@ class DigestIndex:
     """Digests of all texts seen so far, with the document that stands for each.
 
     ``name`` is a catalog table; ``path`` is where its files lie.  Open an
-    existing index by giving the same name and path again.
+    existing index by giving the same path again: if the catalog doesn't know
+    the table (any more), it learns it from the files, which stay as they are.
+    ``buckets`` counts for a new index only; an existing one keeps its own.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int):
-        self.spark, self.name, self.path, self.buckets = spark, name, path, buckets
+        self.spark, self.name = spark, name
+        known = [int(found[1]) for found in map(re.compile(r"buckets-(\d+)").fullmatch, Store(spark, path).children("")) if found]
+        self.buckets = known[0] if known else buckets
+        # The folder's name tells later sessions how its files are bucketed.
+        self.path = f"{path.rstrip('/')}/buckets-{self.buckets}"
 
     def rows(self) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name):
-            self.append(self.spark.createDataFrame([], "digest binary, keep_id long"))
+            self.spark.sql(
+                f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT) USING parquet"
+                f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :path",
+                {"path": self.path},
+            )
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
+        self.rows()
         (
             rows.select("digest", "keep_id")
             .repartition(self.buckets, "digest")
             .write.bucketBy(self.buckets, "digest")
             .sortBy("digest")
-            .option("path", self.path)
             .mode("append")
             .saveAsTable(self.name)
         )

@@ -103,6 +103,8 @@ def _send_runs(places: int) -> Callable:
 
     def pack(found: list[tuple]) -> Iterator[pd.DataFrame]:
         docs, name, content = (np.concatenate(x) for x in zip(*found))
+        if not len(docs):
+            return
         order = np.lexsort((docs, content, name))
         docs, name, content = docs[order], name[order], content[order]
         first = np.concatenate(([True], (name[1:] != name[:-1]) | (content[1:] != content[:-1])))

@@ -65,6 +65,21 @@ def test_exact_dedup_remembers_earlier_loads(spark):
     assert index.rows().count() == 3
 
 
+def test_digest_index_outlives_its_catalog_entry(spark, tmp_path):
+    path = f"{tmp_path}/it's an index"
+    first = exact_dedup.DigestIndex(spark, "digests_kept", path, 3)
+    exact_dedup.deduplicate(documents(spark, ["one", "two"]), first).collect()
+    spark.sql("DROP TABLE digests_kept")
+    again = exact_dedup.DigestIndex(spark, "digests_again", path, 8)
+    later = documents(spark, ["three", "t w o"]).withColumn("doc_id", F.col("doc_id") + 10)
+    got = by_id(exact_dedup.deduplicate(later, again))
+    assert got[10]["kept"] and (got[11]["kept"], got[11]["keep_id"]) == (False, 1)
+    assert again.buckets == 3 and again.rows().count() == 3
+    # Nor does the index lose its order: it is joined without a shuffle of its own.
+    groups = spark.createDataFrame([(b"x",)], "digest binary")
+    assert again.absent(groups)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def brute_fingerprint(text: str | None) -> int:
     low = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     tokens = re.findall(r"[^\x20\x09-\x0D]+", low)
@@ -125,6 +140,11 @@ def test_large_tries_are_dealt_again_without_losing_links(spark):
     assert [found.get(i, i) for i in range(len(values))] == [top(i) for i in range(len(values))]
 
 
+def test_short_texts_have_no_repeats(spark):
+    rows = repeats.remove_repeats(documents(spark, ["short", "tiny", None, "", "short"])).collect()
+    assert sorted((r["n_bytes"], r["n_removed"], r["n_spans"]) for r in rows) == [(0, 0, 0), (0, 0, 0), (4, 0, 0), (5, 0, 0), (5, 0, 0)]
+
+
 def test_repeats_match_brute_force(spark, texts):
     got = by_id(repeats.remove_repeats(documents(spark, texts), keep_text=True))
     seen: dict[bytes, int] = {}
