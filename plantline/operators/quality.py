@@ -9,8 +9,6 @@ broken rules, so no row id ever travels to the Spark driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +36,6 @@ def _flag(rule: Rule) -> str:
     return f"__v_{rule.code}"
 
 
-def _any(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols) if cols else F.lit(False)
-
-
 def with_rule_flags(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
     """Add one boolean column per rule plus the row's class and INFO count.
 
@@ -164,19 +158,53 @@ def quarantined_rows(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
     )
 
 
-def table_stats(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
-    """Rows checked, valid, warning, critical and quarantined, with the valid rate.
+def checked_rows(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
+    """Every bronze row with all that a quality run records about it.
 
-    An empty table yields no row.
+    Output: the bronze columns, row_class, quality_score, quality_flags,
+    failed_rules, and ``broken``, one entry for each broken rule.
     """
-    classes = with_rule_flags(df.select(*df.columns), table, cfg).select("row_class")
-    agg = classes.agg(
+    rules = rules_for(table)
+
+    def entry(r: Rule) -> str:
+        text = r.description.replace("'", "''")
+        return (
+            f"IF({_flag(r)}, named_struct('rule_code', '{r.code}', 'rule_family', '{r.family}', "
+            f"'severity', '{r.severity}', 'description', '{text}'), NULL)"
+        )
+
+    return with_rule_flags(df, table, cfg).select(
+        *df.columns,
+        "row_class",
+        quality_score(F.col("n_info"), len(rules)).alias("quality_score"),
+        _info_flags(rules).alias("quality_flags"),
+        _failed_rules(rules).alias("failed_rules"),
+        F.expr(f"array_compact(array({', '.join(entry(r) for r in rules)}))").alias("broken"),
+    )
+
+
+def class_counts() -> list[Column]:
+    """Aggregates over ``row_class``: rows checked, valid, warning and critical."""
+    return [
         F.count(F.lit(1)).alias("rows_checked"),
         F.count_if(F.col("row_class") == VALID).alias("rows_valid"),
         F.count_if(F.col("row_class") == WARNING).alias("rows_warning"),
         F.count_if(F.col("row_class") == CRITICAL).alias("rows_critical"),
-    )
-    return agg.where(F.col("rows_checked") > 0).select(
+    ]
+
+
+def table_stats(df: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
+    """Rows checked, valid, warning, critical and quarantined, with the valid rate.
+
+    An empty table yields no row.
+    """
+    classes = with_rule_flags(df.select(*df.columns), table, cfg).select("row_class")
+    return with_rate(classes.agg(*class_counts()), table)
+
+
+def with_rate(counts: DataFrame, table: str) -> DataFrame:
+    """The statistics line of a table from its ``class_counts``; none for an empty table."""
+    return counts.where(F.col("rows_checked") > 0).select(
         F.lit(table).alias("source_table"),
         "rows_checked",
         "rows_valid",

@@ -15,7 +15,7 @@ from plantline.plans import gold_refresh as gr
 from plantline.plans.ingest_jobs import LoadResult, load
 from plantline.plans.models import GOLD_TABLES, GoldModels
 from plantline.plans.parallel import run_all
-from plantline.plans.quality_run import run_quality
+from plantline.plans.quality_run import QUARANTINE, VALIDATED, read_check_results, read_run_log, routed, run_quality
 from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.bronze import LEDGER, BronzeCatalog
 from plantline.sources.workbook import read_workbooks
@@ -31,11 +31,10 @@ def table_counts(spark: SparkSession, catalog: BronzeCatalog) -> DataFrame:
     store = catalog.store
     tables: dict[str, DataFrame | None] = {t: catalog.table(t) for t in BRONZE_TABLES}
     tables[LEDGER] = catalog.ledger()
-    for name in ["check_results", "run_log"]:
-        tables[name] = store.read_appended(name)
-    for target in ["validated", "quarantine"]:
+    tables["check_results"], tables["run_log"] = read_check_results(store), read_run_log(store)
+    for target in (VALIDATED, QUARANTINE):
         for t in BRONZE_TABLES:
-            tables[f"{target}_{t}"] = store.read_appended(f"{target}_{t}")
+            tables[f"{target}_{t}"] = routed(store, target, t)
     for name in GOLD_TABLES:
         tables[name] = store.read(name)
     counts = run_all({n: (lambda df=df: df.count() if df is not None else 0) for n, df in tables.items()})

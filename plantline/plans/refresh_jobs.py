@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from plantline.config import DEFAULT_CUTOFF, RunConfig
 from plantline.functions.keys import row_digest
-from plantline.operators import quality
 from plantline.plans import gold_refresh as gr
 from plantline.plans.models import GoldModels
 from plantline.plans.parallel import run_all
-from plantline.plans.quality_run import read_check_results, read_run_log, run_quality
+from plantline.plans.quality_run import check_table, read_check_results, read_run_log, routed, run_quality
 from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.store import Store
 from plantline.sinks.workspace import new_workspace
@@ -41,10 +40,7 @@ def evaluate_rules(spark: SparkSession, root: str, cfg: RunConfig | None = None)
     cfg = cfg or RunConfig()
     store = _store(spark, "evaluate_rules")
     bronze = read_bronze(spark, root)
-    found = {t: quality.violations(bronze[t], t, cfg).drop("source_table") for t in BRONZE_TABLES}
-    run_all(
-        {t: (lambda t=t: store.replace_partition(f"check_results/source_table={t}", found[t], "dag_run_id", cfg.run_id)) for t in found}
-    )
+    run_all({t: (lambda t=t: check_table(store, bronze[t], t, cfg, route=False)) for t in BRONZE_TABLES})
     return read_check_results(store, cfg.run_id)
 
 
@@ -63,8 +59,7 @@ def insert_if_absent(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOF
     rows = []
     for target in ["validated", "quarantine"]:
         for t in BRONZE_TABLES:
-            stored = store.read_appended(f"{target}_{t}")
-            total = stored.count() if stored is not None else 0
+            total = routed(store, target, t).count()
             rows.append((target, t, first.inserted[(target, t)], second.inserted[(target, t)], total))
     return spark.createDataFrame(
         rows, "target string, source_table string, inserted_run1 bigint, inserted_run2 bigint, total bigint"

@@ -23,7 +23,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
-INSERT_BATCH = "insert_batch"
 SUCCESS = "_SUCCESS"
 
 
@@ -118,16 +117,3 @@ class Store:
         """Replace the partition ``column`` = ``value`` of ``name`` by ``df``, also when ``df`` has no rows."""
         folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value)
         df.drop(column).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={folder}")
-
-    def insert_absent(self, name: str, df: DataFrame, key: str) -> int:
-        """Add the rows of ``df`` whose ``key`` the table lacks; return how many.
-
-        The new rows go to a new ``insert_batch=<id>`` folder of the table, so
-        the files being written are never part of the anti-join input, and
-        the count is read from the written files' metadata.
-        """
-        existing = self.read_appended(name)
-        new = df if existing is None else df.join(existing.select(key), key, "left_anti")
-        target = f"{self.path(name)}/{INSERT_BATCH}={uuid.uuid4().hex}"
-        new.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target).count()

@@ -6,13 +6,15 @@ an earlier one to get a real earlier state and late rows.
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
+from plantline.operators import quality
 from plantline.plans import gold_refresh as gr
 from plantline.plans import refresh_jobs
 from plantline.plans.models import GoldModels
-from plantline.plans.quality_run import read_run_log, run_quality
+from plantline.plans.quality_run import check_table, read_check_results, read_run_log, record, routed, run_quality, to_write
 from plantline.sinks.store import Store
 from plantline.sources.tables import read_bronze
 
@@ -27,8 +29,7 @@ def test_insert_if_absent_replays(spark, sf001, tmp_path):
     assert sum(first.inserted.values()) > 0 and sum(second.inserted.values()) > 0
     assert sum(third.inserted.values()) == 0
     total = read_bronze(spark, sf001)["raw_excel_arrets"].count()
-    v = store.read_appended("validated_raw_excel_arrets").select("_id")
-    q = store.read_appended("quarantine_raw_excel_arrets").select("_id")
+    v, q = (routed(store, target, "raw_excel_arrets").select("_id") for target in ("validated", "quarantine"))
     assert v.count() == v.distinct().count() and q.count() == q.distinct().count()
     assert v.union(q).distinct().count() == total
 
@@ -76,12 +77,8 @@ def test_incremental_and_gap_report(spark, sf001):
 
 
 def test_rechecking_a_run_replaces_its_rows(spark, sf001, tmp_path):
-    from plantline.plans.quality_run import read_check_results
-
     store = Store(spark, str(tmp_path / "wh"))
     bronze = read_bronze(spark, sf001, tables=["raw_excel_changements", "raw_excel_rebuts"])
-    from plantline.plans.quality_run import check_table
-
     cfg = RunConfig(run_id="run_9")
     for _ in range(2):
         for t in ["raw_excel_changements", "raw_excel_rebuts"]:
@@ -92,8 +89,6 @@ def test_rechecking_a_run_replaces_its_rows(spark, sf001, tmp_path):
 
 
 def test_a_clean_recheck_leaves_no_violation(spark, sf001, tmp_path):
-    from plantline.plans.quality_run import check_table, read_check_results
-
     store, table = Store(spark, str(tmp_path / "wh")), "raw_excel_rebuts"
     rows = read_bronze(spark, sf001, tables=[table])[table]
     cfg = RunConfig(run_id="run 7/a")
@@ -111,3 +106,37 @@ def test_earlier_loads_keep_their_validation_time(spark, sf001):
         F.min("validated_at").cast("string").alias("first"), F.max("validated_at").cast("string").alias("last")
     )
     assert {(r["old"], r["first"], r["last"]) for r in times.collect()} == {(True, CUT, CUT), (False, cfg.as_of, cfg.as_of)}
+
+
+def test_one_scan_and_no_shuffle_of_routed_rows(spark, sf001, tmp_path):
+    store, table = Store(spark, str(tmp_path / "wh")), "raw_excel_rebuts"
+    rows = read_bronze(spark, sf001, tables=[table])[table]
+    check_table(store, rows, table, RunConfig())
+    plan = to_write(rows, table, RunConfig(run_id="run_2"), record(store, table), True, Observation())
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    # The rows are dealt to buckets once; both lists of routed ids are read where they lie.
+    assert text.count("Exchange") == 1 and text.count("SortMergeJoin") == 2
+    assert text.count(f"{table}.parquet") == 1
+
+
+def test_routed_rows_match_the_rules(spark, sf001, tmp_path):
+    store, cfg = Store(spark, str(tmp_path / "wh")), RunConfig(run_id="run_5")
+    bronze = read_bronze(spark, sf001)
+    run_quality(store, bronze, cfg)
+    # A later session, whose catalog knows nothing, finds the same rows.
+    for table in bronze:
+        spark.sql(f"DROP TABLE {record(store, table).table}")
+    for table, rows in bronze.items():
+        for target, want in (("validated", quality.validated_rows), ("quarantine", quality.quarantined_rows)):
+            got, expected = routed(store, target, table), want(rows, table, cfg)
+            assert got.columns == expected.columns and got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+        found = read_check_results(store, cfg.run_id).where(F.col("source_table") == table)
+        expected = quality.violations(rows, table, cfg)
+        assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+
+
+def test_an_empty_table_is_not_logged(spark, sf001, tmp_path):
+    store, table = Store(spark, str(tmp_path / "wh")), "raw_excel_rebuts"
+    rows = read_bronze(spark, sf001, tables=[table])[table].where("false")
+    assert set(check_table(store, rows, table, RunConfig()).values()) == {0}
+    assert read_run_log(store).count() == 0
