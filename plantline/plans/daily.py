@@ -3,7 +3,12 @@
 Quality and gold run even when no workbook is new.  Every step writes
 through the same store, and re-running with the same run id and time
 changes no count: loads skip sheets already in the ledger, and the run's
-violations and log rows are replaced, not added to.
+violations and log rows are replaced, not added to.  Each finished step is
+recorded, so a run that stopped goes on with the next one.
+
+Gold is built from the validated rows as the quality runs stored them, each with
+the time at which it was first found valid: the latest OEE reading of a work
+order is the one validated last.
 """
 
 from __future__ import annotations
@@ -16,8 +21,10 @@ from plantline.plans.ingest_jobs import LoadResult, load
 from plantline.plans.models import GOLD_TABLES, GoldModels
 from plantline.plans.parallel import run_all
 from plantline.plans.quality_run import QUARANTINE, VALIDATED, read_check_results, read_run_log, routed, run_quality
+from plantline.plans.steps import RunSteps
 from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.bronze import LEDGER, BronzeCatalog
+from plantline.sinks.store import Store
 from plantline.sources.workbook import read_workbooks
 
 
@@ -36,11 +43,16 @@ def table_counts(spark: SparkSession, catalog: BronzeCatalog) -> DataFrame:
         for t in BRONZE_TABLES:
             tables[f"{target}_{t}"] = routed(store, target, t)
     for name in GOLD_TABLES:
-        tables[name] = store.read(name)
+        tables[name] = gr.read_model(store, name)
     counts = run_all({n: (lambda df=df: df.count() if df is not None else 0) for n, df in tables.items()})
     return spark.createDataFrame([(n, counts[n]) for n in tables], "table_name string, rows bigint")
 
 
+def validated_models(store: Store, bronze: dict[str, DataFrame], cfg: RunConfig) -> GoldModels:
+    """The gold models over the rows that quality runs have stored as validated."""
+    return GoldModels(bronze, cfg, validated={t: routed(store, VALIDATED, t) for t in BRONZE_TABLES})
+
+
 def run_daily(
     spark: SparkSession,
     catalog: BronzeCatalog,
@@ -49,14 +61,14 @@ def run_daily(
     incremental: bool = False,
 ) -> DataFrame:
     """Ingest ``cells`` (a cell table of the dropped workbooks), then quality, then gold."""
-    load(catalog, cells, cfg)
+    store = catalog.store
+    steps = RunSteps(store, cfg)
+    steps.run("ingest", lambda: load(catalog, cells, cfg))
     bronze = catalog.tables()
-    run_quality(catalog.store, bronze, cfg)
-    models = GoldModels(bronze, cfg)
-    if incremental:
-        gr.build_incremental(catalog.store, models)
-    else:
-        gr.build_full(catalog.store, models)
+    run_quality(store, bronze, cfg, steps)
+    build = gr.build_incremental if incremental else gr.build_full
+    steps.run("gold", lambda: build(store, validated_models(store, bronze, cfg)))
+    steps.finish()
     return table_counts(spark, catalog)
 
 

@@ -8,7 +8,9 @@ versions, and finally writes the assertion report.
 An incremental refresh rebuilds the dimensions and the feature table, but
 feeds each fact only the rows at or after the fact's high-water mark (the
 largest event time already stored), merged by surrogate key: stored rows
-whose key occurs in the batch are replaced, the others kept.  Late rows, rows
+whose key occurs in the batch are replaced, the others kept.  Facts are stored
+in buckets by key (``plantline.sinks.facts``), so a merge rewrites only the
+buckets its batch falls into, and the mark needs no scan.  Late rows, rows
 without a time and updates to older orders are missed by design; a
 ``full_refresh`` flag rebuilds the facts from scratch instead.
 """
@@ -17,13 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions.text import ts_literal
 from plantline.operators import assertions
 from plantline.plans.models import GOLD_TABLES, STAGED, GoldModels
 from plantline.plans.parallel import run_all
+from plantline.sinks.facts import FactTable
 from plantline.sinks.store import Store
 
 # Fact name -> (key column, event-time column).
@@ -56,7 +59,7 @@ def materialise(store: Store, name: str, df: DataFrame) -> DataFrame:
 
 def _staged_models(store: Store, models: GoldModels) -> GoldModels:
     """Store the staging layer the dimensions and facts share, the four models concurrently."""
-    staged = GoldModels(models.bronze, models.cfg, models.keywords, models.validated_until)
+    staged = GoldModels(models.bronze, models.cfg, models.keywords, models.validated_until, models._validated)
     plans = {name: getattr(models, name) for name in STAGED}
     stored = run_all({name: (lambda name=name: materialise(store, f"_work/{name}", plans[name])) for name in STAGED})
     for name, df in stored.items():
@@ -71,10 +74,26 @@ def _publish_dimensions(store: Store, m: GoldModels) -> dict[str, DataFrame]:
     return stored
 
 
-def _publish_facts(store: Store, m: GoldModels, merged: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    plans = merged or {fact: getattr(m, fact) for fact in FACTS}
-    # A new version is written, then becomes current: the version being read is never overwritten.
-    return run_all({fact: (lambda fact=fact: store.publish(fact, plans[fact])) for fact in FACTS})
+def fact_table(store: Store, fact: str) -> FactTable:
+    return FactTable(store, fact, *FACT_KEYS[fact])
+
+
+def read_model(store: Store, name: str) -> DataFrame | None:
+    """The current version of a gold table, or None."""
+    return fact_table(store, name).read() if name in FACT_KEYS else store.read(name)
+
+
+def _publish_facts(store: Store, m: GoldModels) -> dict[str, DataFrame]:
+    plans = {fact: getattr(m, fact) for fact in FACTS}
+    return run_all({fact: (lambda fact=fact: fact_table(store, fact).replace(plans[fact])) for fact in FACTS})
+
+
+def _publish_features(store: Store, m: GoldModels, tables: dict[str, DataFrame]) -> None:
+    """Store the feature table and the assertion report of the dimensions and facts in ``tables``, and add both."""
+    m.__dict__["fact_production"] = tables["fact_production"]
+    checked = tables | {assertions.VALIDATED_REALISATIONS: m.validated("raw_excel_realisations")}
+    plans = {"production_features": m.production_features, "assertion_report": assertions.report(checked)}
+    tables.update(run_all({name: (lambda name=name: store.publish(name, plans[name])) for name in plans}))
 
 
 def build_star(store: Store, models: GoldModels) -> tuple[GoldModels, GoldBuild]:
@@ -89,38 +108,13 @@ def build_star(store: Store, models: GoldModels) -> tuple[GoldModels, GoldBuild]
 def build_full(store: Store, models: GoldModels) -> GoldBuild:
     """Rebuild every gold table from the validated rows of ``models``."""
     m, build = build_star(store, models)
-    m.__dict__["fact_production"] = build.tables["fact_production"]
-    tables = dict(build.tables)
-    tables[assertions.VALIDATED_REALISATIONS] = models.validated("raw_excel_realisations")
-    features, report = m.production_features, assertions.report(tables)
-    build.tables.update(
-        run_all(
-            {
-                "production_features": lambda: store.publish("production_features", features),
-                "assertion_report": lambda: store.publish("assertion_report", report),
-            }
-        )
-    )
+    _publish_features(store, m, build.tables)
     return build
 
 
-def high_water_mark(fact: DataFrame, time_col: str) -> "F.Column":
-    """Largest stored event time as a scalar subquery; 1900-01-01 for an empty fact."""
-    return F.coalesce(fact.select(F.max(time_col)).scalar(), ts_literal(EMPTY_MARK))
-
-
-def high_water_batch(candidate: DataFrame, stored: DataFrame, time_col: str) -> DataFrame:
-    """Rows of a fact build at or after the high-water mark of ``stored`` (NULL times never pass).
-
-    ``stored`` is the stored fact, or any frame that holds its event times.
-    """
-    return candidate.where(F.col(time_col) >= high_water_mark(stored, time_col))
-
-
-def merge_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key is not in the batch, plus every batch row."""
-    kept = stored.join(batch.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(batch)
+def high_water_batch(candidate: DataFrame, last_time: Column, time_col: str) -> DataFrame:
+    """Rows of a fact build at or after ``last_time``, the latest one stored (NULL: 1900-01-01); NULL times never pass."""
+    return candidate.where(F.col(time_col) >= F.coalesce(last_time, ts_literal(EMPTY_MARK)))
 
 
 def build_incremental(store: Store, models: GoldModels, full_refresh: bool = False) -> GoldBuild:
@@ -130,27 +124,18 @@ def build_incremental(store: Store, models: GoldModels, full_refresh: bool = Fal
     m = _staged_models(store, models)
     build = GoldBuild()
     build.tables.update(_publish_dimensions(store, m))
-    merged: dict[str, DataFrame] = {}
-    for fact in FACTS:
-        key, time_col = FACT_KEYS[fact]
-        stored = store.read(fact)
-        candidate = build.full[fact] = getattr(m, fact)
-        if stored is None:
-            build.batches[fact] = candidate
-            merged[fact] = candidate
-        else:
-            build.batches[fact] = high_water_batch(candidate, stored, time_col)
-    if build.batches and len(merged) < len(FACTS):
-        pending = [f for f in FACTS if f not in merged]
-        stored_batches = run_all(
-            {f: (lambda f=f: materialise(store, f"_work/batch_{f}", build.batches[f])) for f in pending}
-        )
-        for f in pending:
-            build.batches[f] = stored_batches[f]
-            merged[f] = merge_by_key(store.read(f), stored_batches[f], FACT_KEYS[f][0])
-    build.tables.update(_publish_facts(store, m, merged))
-    m.__dict__["fact_production"] = build.tables["fact_production"]
-    build.tables["production_features"] = store.publish("production_features", m.production_features)
+    build.full.update({fact: getattr(m, fact) for fact in FACTS})
+
+    def refresh(fact: str) -> tuple[DataFrame, DataFrame]:
+        table = fact_table(store, fact)
+        if table.manifest() is None:
+            return build.full[fact], table.replace(build.full[fact])
+        batch = materialise(store, f"_work/batch_{fact}", high_water_batch(build.full[fact], table.last_time(), table.time_col))
+        return batch, table.merge(batch)
+
+    for fact, (batch, table) in run_all({fact: (lambda fact=fact: refresh(fact)) for fact in FACTS}).items():
+        build.batches[fact], build.tables[fact] = batch, table
+    _publish_features(store, m, build.tables)
     return build
 
 

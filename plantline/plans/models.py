@@ -28,13 +28,17 @@ class GoldModels:
         cfg: RunConfig,
         keywords: tuple[str, ...] = PLANNED_KEYWORDS,
         validated_until: str | None = None,
+        validated: dict[str, DataFrame] | None = None,
     ):
-        """``validated_until``: rows loaded before this time were validated then, by an earlier run."""
+        """Validated rows are those in ``validated``, by table, or else taken from ``bronze``.
+
+        ``validated_until``: rows loaded before this time were validated then, by an earlier run.
+        """
         self.bronze = bronze
         self.cfg = cfg
         self.keywords = keywords
         self.validated_until = validated_until
-        self._validated: dict[str, DataFrame] = {}
+        self._validated = dict(validated or {})
 
     def validated(self, table: str) -> DataFrame:
         if table not in self._validated:
@@ -58,8 +62,7 @@ class GoldModels:
         """
         plans = {name: getattr(self, name) for name in names or STAGED}
         shared_root(next(iter(plans.values())).sparkSession)
-        out = GoldModels(self.bronze, self.cfg, self.keywords, self.validated_until)
-        out._validated = dict(self._validated)
+        out = GoldModels(self.bronze, self.cfg, self.keywords, self.validated_until, self._validated)
         out.__dict__.update(run_all({name: (lambda name=name: plans[name].checkpoint(eager=True)) for name in plans}))
         return out
 

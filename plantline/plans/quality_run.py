@@ -32,6 +32,7 @@ from plantline.config import RunConfig
 from plantline.functions.text import ts_literal
 from plantline.operators import quality
 from plantline.plans.parallel import run_all
+from plantline.plans.steps import RunSteps
 from plantline.schemas import BRONZE_TABLES, bronze_schema, ddl
 from plantline.sinks.buckets import BucketedTable
 from plantline.sinks.store import Store
@@ -124,10 +125,11 @@ def check_table(store: Store, rows: DataFrame, table: str, cfg: RunConfig, route
     return {(kind, table): seen.get(kind, 0) for kind in (VALIDATED, QUARANTINE)}
 
 
-def run_quality(store: Store, bronze: dict[str, DataFrame], cfg: RunConfig) -> RunOutcome:
-    """One quality run over all bronze tables, the tables checked concurrently."""
-    results = run_all({t: (lambda t=t: check_table(store, bronze[t], t, cfg)) for t in BRONZE_TABLES})
-    inserted = {k: v for part in results.values() for k, v in part.items()}
+def run_quality(store: Store, bronze: dict[str, DataFrame], cfg: RunConfig, steps: RunSteps | None = None) -> RunOutcome:
+    """One quality run over all bronze tables, the tables checked concurrently; those finished in ``steps`` are left out."""
+    steps = steps or RunSteps()
+    results = run_all({t: (lambda t=t: steps.run(f"quality {t}", lambda: check_table(store, bronze[t], t, cfg))) for t in BRONZE_TABLES})
+    inserted = {k: v for part in results.values() for k, v in (part or {}).items()}
     stats = read_run_log(store).where(F.col("dag_run_id") == cfg.run_id)
     _report(stats)
     return RunOutcome(stats=stats, inserted=inserted)

@@ -121,30 +121,32 @@ def high_water_filter(
     """Rows each fact's incremental run takes: at or after state A's largest event time."""
     cfg = cfg or RunConfig()
     before = _models(spark, root, RunConfig().at(cutoff), before=cutoff)
-    now = _models(spark, root, cfg)
+    # Each fact takes its times from one staging model, and dimension joins drop no row.
+    now = _models(spark, root, cfg).checkpointed()
     frames = []
-    for fact in gr.FACTS:
-        _, time_col = gr.FACT_KEYS[fact]
-        candidate = getattr(now, fact)
-        batch = candidate if full_refresh else gr.high_water_batch(candidate, getattr(before, gr.FACT_SOURCES[fact]), time_col)
+    for fact, (_, time_col) in gr.FACT_KEYS.items():
+        batch = getattr(now, fact)
+        if not full_refresh:
+            last_time = getattr(before, gr.FACT_SOURCES[fact]).select(F.max(time_col)).scalar()
+            batch = gr.high_water_batch(batch, last_time, time_col)
         frames.append(_event_rows(fact, batch))
     return _union(frames)
 
 
 def merge_by_key(spark: SparkSession, root: str, cfg: RunConfig | None = None, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """State A facts merged with their high-water batches, written as new versions."""
+    """Store the facts as of the cut-off, then merge each one's high-water batch into the buckets it touches."""
     cfg = cfg or RunConfig()
     store = _store(spark, "merge_by_key")
-    before = _models(spark, root, RunConfig().at(cutoff), before=cutoff)
-    now = _models(spark, root, cfg)
-    frames = []
-    for fact in gr.FACTS:
-        key, time_col = gr.FACT_KEYS[fact]
-        stored = store.publish(fact, getattr(before, fact))
-        batch = store.publish(f"_work/batch_{fact}", gr.high_water_batch(getattr(now, fact), stored, time_col))
-        merged = store.publish(fact, gr.merge_by_key(stored, batch, key))
-        frames.append(_event_rows(fact, merged))
-    return _union(frames)
+    before = _models(spark, root, RunConfig().at(cutoff), before=cutoff).checkpointed()
+    now = _models(spark, root, cfg).checkpointed()
+
+    def merged(fact: str) -> DataFrame:
+        table = gr.fact_table(store, fact)
+        table.replace(getattr(before, fact))
+        batch = gr.high_water_batch(getattr(now, fact), table.last_time(), table.time_col)
+        return _event_rows(fact, table.merge(gr.materialise(store, f"_work/batch_{fact}", batch)))
+
+    return _union(list(run_all({fact: (lambda fact=fact: merged(fact)) for fact in gr.FACTS}).values()))
 
 
 def publish_table(spark: SparkSession, root: str, cfg: RunConfig | None = None, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantline.operators import audits, reasons, timelines
 from plantline.plans import history_jobs
 from plantline.plans.gold_jobs import models
+from plantline.plans.gold_refresh import read_model
 from plantline.sinks.store import Store
 from plantline.sources.tables import read_table
 from tests.test_rules import GOOD_ORDER, frame
@@ -141,7 +142,7 @@ def test_rekeyed_fact_uses_standard_reasons_only(spark, odd, tmp_path):
     m = models(spark, odd).checkpointed("stg_realisations", "stg_arrets")
     store = Store(spark, str(tmp_path))
     history_jobs.rekey_reasons(store, m.stg_arrets, m.fact_arrets, m.dim_motif_arret)
-    fact, dimension = store.read("fact_arrets"), store.read("dim_motif_arret")
+    fact, dimension = read_model(store, "fact_arrets"), store.read("dim_motif_arret")
     assert fact.count() == m.fact_arrets.count()
     assert fact.join(dimension, "motif_key", "left_anti").count() == 0
     assert 0 < dimension.count() < m.dim_motif_arret.count()
