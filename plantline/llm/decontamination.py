@@ -30,10 +30,14 @@ WINDOW_WORDS = 8
 SHARE, PASSAGE_WINDOWS = 0.5, 13
 # Words that are no placeholders which a window needs to count.
 FIXED_WORDS = 4
+# A name, number or unit may take up to this many words more or fewer than the one it replaces.
+DRIFT = 2
 # Characters of benchmark text whose windows are held in memory at once; larger benchmarks take several passes.
 BLOCK_CHARS = 20_000_000
 
-_TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?\n]")
+# Scripts without spaces between words, such as Thai and Chinese: each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[{_UNSPACED}]|[^\W\d_{_UNSPACED}]+|[.!?。！？\n]")
 UNITS = frozenset(
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
     "mg g kg t lb lbs oz gram grams kilogram kilograms ton tons tonne tonnes pound pounds ounce ounces "
@@ -55,7 +59,7 @@ class _Codes(dict):
         if len(self) > 500_000:
             self.clear()
         low = token.lower()
-        if token in ".!?\n":
+        if token in ".!?。！？\n":
             kind = _MARK
         elif token[0].isdigit():
             kind = _NUMBER
@@ -134,7 +138,9 @@ class Index:
             if size < FIXED_WORDS:
                 continue
             (typed, plain), (by_type, by_word) = shape.windows(size), shape.telling(size)
-            if by_word.any():
+            # An item of little more than numbers and names is found where all its words are the same.
+            by_word |= not by_word.any()
+            if len(by_word):
                 for hashes, at in ((typed, np.flatnonzero(by_type)), (plain, np.flatnonzero(by_word & ~(by_type & (typed == plain))))):
                     found[size].append((hashes[at], np.full(len(at), len(items)), at))
                 items.append((item_id, shape, by_type, by_word))
@@ -160,41 +166,60 @@ class Index:
                 for owner, place in zip(owners[low:high].tolist(), places[low:high].tolist()):
                     lined_up[owner, at - place].add(place)
         best: dict[int, tuple[float, int]] = {}
-        for (owner, shift), found in lined_up.items():
+        for owner, places in _neighbouring(lined_up):
             item_id, item, *counting = self.items[owner]
-            at = np.array(sorted(found))
-            share = _share(at, counting)
-            if share < SHARE and len(at) < PASSAGE_WINDOWS:
+            every = np.array(sorted(set().union(*places.values())))
+            share = _share(every, counting)
+            if share < SHARE and len(every) < PASSAGE_WINDOWS:
                 continue
-            changed, consistent, same = compare_values(item, shape, at, shift)
+            changed, consistent, same = compare_values(item, shape, places)
             if consistent or _share(same, counting) >= SHARE or len(same) >= PASSAGE_WINDOWS:
                 best[item_id] = max(best.get(item_id, (0.0, 0)), (share, changed))
         return [(item_id, *found) for item_id, found in best.items()]
 
 
+def _neighbouring(lined_up: dict[tuple[int, int], set[int]]) -> Iterator[tuple[int, dict[int, set[int]]]]:
+    """Windows found of each item by shift, those together whose shifts differ little: a longer name moves all behind it."""
+    group: dict[int, set[int]] = {}
+    last = None
+    for owner, shift in sorted(lined_up):
+        if group and (owner != last[0] or shift - last[1] > DRIFT):
+            yield last[0], group
+            group = {}
+        group[shift] = lined_up[owner, shift]
+        last = owner, shift
+    if group:
+        yield last[0], group
+
+
 def _share(at: np.ndarray, counting: list[np.ndarray]) -> float:
     """The share of an item's windows that ``at`` makes up: of those with placeholders or of those in plain words."""
     return max(float(counts[at].sum() / max(1, counts.sum())) for counts in counting)
 
 
-def compare_values(item: Template, text: Template, at: np.ndarray, shift: int) -> tuple[int, bool, np.ndarray]:
-    """How many different values were replaced in the windows ``at``, whether each became one value throughout, and the unchanged windows.
+def compare_values(item: Template, text: Template, found: dict[int, set[int]]) -> tuple[int, bool, np.ndarray]:
+    """How many different values were replaced in the windows ``found``, by shift, whether each became one value throughout, and the unchanged windows.
 
     Different values may become the same one: numbers often coincide.
     """
-    places = at[:, None] + np.arange(min(WINDOW_WORDS, len(item.words)))
-    old, new, slots = item.values[places], text.values[places + shift], item.slots[places]
-    pairs = set(zip(old[slots].tolist(), new[slots].tolist()))
+    pairs, unchanged = set(), set()
+    for shift, places in found.items():
+        at = np.array(sorted(places))
+        words = at[:, None] + np.arange(min(WINDOW_WORDS, len(item.words)))
+        old, new, slots = item.values[words], text.values[words + shift], item.slots[words]
+        pairs |= set(zip(old[slots].tolist(), new[slots].tolist()))
+        unchanged |= set(at[(old == new).all(1)].tolist())
     replaced = {before for before, after in pairs if before != after}
-    return len(replaced), len(pairs) == len({before for before, _ in pairs}), at[(old == new).all(1)]
+    return len(replaced), len(pairs) == len({before for before, _ in pairs}), np.array(sorted(unchanged), np.int64)
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, changed) for every document that contains an item of ``benchmark`` (item_id, text).
 
     ``changed`` counts replaced numbers, names and units; 0 means a plain copy.
-    Clean documents have no row.  Items with fewer than four fixed words say
-    too little to be found; null and empty texts contain nothing.
+    Clean documents have no row.  Items of fewer than four words say too little to
+    be found; those with fewer than four besides numbers, names and units are
+    found only word for word.  Null and empty texts contain nothing.
     """
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1

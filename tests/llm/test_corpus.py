@@ -227,6 +227,16 @@ def test_decontamination_finds_copies_with_other_capitals(spark):
     assert found_items(spark, items, docs) == {(0, 0), (1, 0), (2, 1), (3, 1)}
 
 
+def test_decontamination_finds_short_unspaced_and_renamed_items(spark):
+    longer = "On the market Anna buys seven red apples and gives half of them to her little brother before she walks back home"
+    items = ["What is 12 plus 30?", "水星离太阳有多远的距离", longer, "12 30"]
+    docs = [
+        "He wrote: what is 12 plus 30? Nobody knew.", "What is 13 plus 30?", "老师问水星离太阳有多远的距离然后离开了", "太阳和水星都很远",
+        longer.replace("Anna", "Maria Lopez"), longer.replace("Anna buys", "they buy")[:60], "12 30 12 30",
+    ]
+    assert found_items(spark, items, docs) == {(0, 0), (2, 1), (4, 2)}
+
+
 def test_archive_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "é" * (i * 7 % 900)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
     records = warc.archive_pages(pages, 3).persist()
@@ -262,6 +272,46 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+PARAGRAPH = "Long text, with marks, and more text. " * 5
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="site has-sidebar"><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><div class="sidebar">Also, this.</div></div>',
+        f"<form action='/'><div>Menu</div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></form>",
+        f'<div class="a-widget text"><p>{PARAGRAPH}</p></div><div class="a-widget x"><p>{PARAGRAPH}</p></div><div class="main-menu">One</div>',
+        f"<article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><ul><li><a href=/1>First, more</a><li><a href=/2>Second</a></ul></article>",
+        f'<div id="x"><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><div class="comment-list"><p>{PARAGRAPH * 9}</p></div><form><p>Your name, please</p></form>',
+    ],
+)
+def test_marks_that_most_of_the_text_bears_say_nothing(page):
+    assert main_text.main_text(page).split("\n\n")[-2:] == [PARAGRAPH.strip()] * 2
+
+
+def brute_scores(texts: list[tuple[str, str]]) -> list[bool]:
+    """Chosen nodes of (path, text) in page order, from the definition of the ratios."""
+    def ratio(path, measure):
+        own = [measure(t) for p, t in texts if p == path]
+        return sum(own) / len(own)
+
+    def smooth(values):
+        wide = [values[0], *values, values[-1]]
+        return [(a + 2 * b + c) / 4 for a, b, c in zip(wide, wide[1:], wide[2:])]
+
+    lengths, marks = (smooth([ratio(p, m) for p, _ in texts]) for m in (len, lambda t: sum(c in ",.;:!?" for c in t)))
+    fused = [a * (1 + b) for a, b in zip(lengths, marks)]
+    return [f >= min(max(fused), sum(fused) / len(fused) / 2) for f in fused]
+
+
+def test_path_ratios_match_their_definition():
+    rng = random.Random(9)
+    for _ in range(50):
+        nodes = [(rng.choice(["p", "div", "h2", "section"]), words(rng, rng.randint(1, 30)) + rng.choice(["", ".", ", x."])) for _ in range(12)]
+        elements, blocks = main_text.read_blocks("".join(f"<{tag}>{text}</{tag}>" for tag, text in nodes))
+        assert main_text.content_nodes(elements, blocks).tolist() == brute_scores(nodes)
+
+
 def labelled(spark, make, n=400):
     rng = random.Random(11)
     texts = [make(rng, i % 4 == 0) for i in range(n)] + [None, "", "12 34"]
