@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.product import product_code
 from plantline.functions.text import is_blank, trim_spaces
 
 
-def stg_realisations(validated: DataFrame) -> DataFrame:
-    """The most advanced validated snapshot of each work order, text trimmed.
-
-    Snapshots are grouped by trimmed ``code_of``; the winner has the latest
-    ``date_fin`` (NULL last), then the largest ``qte_produite`` with NULL
-    ranked first, then the largest ``_id``.  ``row_number() == 1`` is planned
-    as a window group limit, which keeps only the local top row of each group
-    before the shuffle, so a very large work order does not move all its
-    snapshots.
+def most_advanced(rows: DataFrame, code: Column, row_id: str) -> DataFrame:
+    """The row of each ``code`` with the latest ``date_fin`` (NULL last), then the largest ``qte_produite`` with NULL
+    ranked first, then the largest ``row_id``.
+
+    ``row_number() == 1`` is planned as a window group limit, which keeps only
+    the local top row of each group before the shuffle, so a very large work
+    order does not move all its snapshots.
     """
-    order = Window.partitionBy(trim_spaces("code_of")).orderBy(
+    order = Window.partitionBy(code).orderBy(
         F.col("date_fin").desc_nulls_last(),
         F.col("qte_produite").desc_nulls_first(),
-        F.col("_id").desc(),
+        F.col(row_id).desc(),
     )
-    rows = validated.where(~is_blank("code_of")).select("*", F.row_number().over(order).alias("__rn"))
-    latest = rows.where(F.col("__rn") == 1).withColumn("code_of", trim_spaces("code_of"))
+    return rows.select("*", F.row_number().over(order).alias("__rn")).where(F.col("__rn") == 1).drop("__rn")
+
+
+def stg_realisations(validated: DataFrame) -> DataFrame:
+    """The most advanced validated snapshot of each work order (by trimmed ``code_of``), text trimmed."""
+    latest = most_advanced(validated.where(~is_blank("code_of")), trim_spaces("code_of"), "_id")
     return latest.select(
         F.col("_id").alias("source_id"),
-        "code_of",
+        trim_spaces("code_of").alias("code_of"),
         trim_spaces("atelier").alias("atelier"),
         trim_spaces("machine").alias("machine"),
         trim_spaces("produit").alias("produit"),
@@ -43,6 +45,17 @@ def stg_realisations(validated: DataFrame) -> DataFrame:
     )
 
 
+def newer_realisations(stored: DataFrame, validated: DataFrame) -> DataFrame:
+    """The most advanced snapshots of the work orders in ``validated``, which may be ones that ``stored`` has already.
+
+    ``stored`` is an earlier result of ``stg_realisations``.  A work order's best row is
+    the best of its best rows so far, so this equals ranking all snapshots anew.
+    """
+    new = stg_realisations(validated)
+    known = stored.join(new.select("code_of"), "code_of", "left_semi").select(*new.columns)
+    return most_advanced(known.unionByName(new), F.col("code_of"), "source_id")
+
+
 def stg_arrets(validated: DataFrame) -> DataFrame:
     """Validated stoppages with trimmed text; repeated exports stay repeated."""
     return validated.select(

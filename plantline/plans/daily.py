@@ -19,6 +19,7 @@ from plantline.config import RunConfig
 from plantline.plans import gold_refresh as gr
 from plantline.plans.ingest_jobs import LoadResult, load
 from plantline.plans.models import GOLD_TABLES, GoldModels
+from plantline.plans.order_state import latest_orders
 from plantline.plans.parallel import run_all
 from plantline.plans.quality_run import QUARANTINE, VALIDATED, read_check_results, read_run_log, routed, run_quality
 from plantline.plans.steps import RunSteps
@@ -50,7 +51,9 @@ def table_counts(spark: SparkSession, catalog: BronzeCatalog) -> DataFrame:
 
 def validated_models(store: Store, bronze: dict[str, DataFrame], cfg: RunConfig) -> GoldModels:
     """The gold models over the rows that quality runs have stored as validated."""
-    return GoldModels(bronze, cfg, validated={t: routed(store, VALIDATED, t) for t in BRONZE_TABLES})
+    models = GoldModels(bronze, cfg, validated={t: routed(store, VALIDATED, t) for t in BRONZE_TABLES})
+    models.__dict__["stg_realisations"] = latest_orders(store)
+    return models
 
 
 def run_daily(

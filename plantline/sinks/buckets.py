@@ -37,6 +37,11 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def folders(self) -> list[dict[str, str]]:
+        """The partition values of each folder, known to the catalog without reading a file."""
+        names = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()]
+        return [dict(part.split("=", 1) for part in name.split("/")) for name in names]
+
     def dealt(self, rows: DataFrame) -> DataFrame:
         """``rows`` placed as this table's buckets are: joins with it and appends to it need no further shuffle."""
         return rows.repartition(self.buckets, self.key)

@@ -25,7 +25,7 @@ MANIFEST = "bucket int, path string, rows bigint, first timestamp_ntz, last time
 
 def merge_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Stored rows whose key is not in the batch, plus every batch row."""
-    kept = stored.join(batch.select(key).distinct(), key, "left_anti")
+    kept = stored.join(batch.select(key).distinct(), key, "left_anti").select(*stored.columns)
     return kept.unionByName(batch)
 
 

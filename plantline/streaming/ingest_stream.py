@@ -13,7 +13,6 @@ the source folder: Spark moves a batch's files once a later batch runs, and
 
 from __future__ import annotations
 
-import json
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantline.config import RunConfig
 from plantline.plans.ingest_jobs import load
 from plantline.sinks.bronze import BronzeCatalog
+from plantline.sinks.store import Store
 from plantline.sources.workbook import BINARY_FILE_SCHEMA, LOCK_PREFIX, WORKBOOK_GLOB, read_workbooks
 
 
@@ -43,6 +43,7 @@ def workbook_stream(spark: SparkSession, drop_folder: str, archive_folder: str,
         name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("file_modified_at"),
         "content",
+        "path",
     ).where(~name.startswith(LOCK_PREFIX))
 
 
@@ -57,10 +58,12 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Process every available workbook in batches, then stop (``availableNow``).
 
-    Batch ``n`` loads under run id ``<run_id>-<n>`` at ``cfg.as_of``.
+    Batch ``n`` loads under run id ``<run_id>-<n>`` at ``cfg.as_of``, and lists its
+    files beside the checkpoint for ``archive_processed``.
     """
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.select("path").write.mode("overwrite").parquet(f"{file_lists(checkpoint)}/{epoch_id}")
         cells = read_workbooks(spark, files=batch)
         load(catalog, cells, cfg.at(cfg.as_of, f"{cfg.run_id}-{epoch_id}"), by_arrival=True)
 
@@ -73,14 +76,22 @@ def start_ingest_stream(
     )
 
 
-def processed_files(spark: SparkSession, checkpoint: str) -> set[str]:
-    """Paths of the files that the stream's checkpoint lists as taken."""
-    log = spark.read.text(f"{checkpoint}/sources/0").where(F.col("value").startswith("{"))
-    return {unquote(urlparse(json.loads(row["value"])["path"]).path) for row in log.toLocalIterator()}
+def file_lists(checkpoint: str) -> str:
+    """Folder that holds one list of files for each batch of the stream with this checkpoint."""
+    return f"{checkpoint.rstrip('/')}-files"
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> set[str]:
+    """Paths of the files that the stream took last; Spark itself archives those of a batch when the next one begins."""
+    batches = [int(name) for name in Store(spark, file_lists(checkpoint)).children("") if name.isdigit()]
+    if not batches:
+        return set()
+    rows = spark.read.schema("path string").parquet(f"{file_lists(checkpoint)}/{max(batches)}").collect()
+    return {unquote(urlparse(row["path"]).path) for row in rows}
 
 
 def archive_processed(spark: SparkSession, drop_folder: str, archive_folder: str, checkpoint: str) -> int:
-    """Move the taken files that still lie in the drop folder to the archive; returns how many.
+    """Move the files of the last batch that still lie in the drop folder to the archive; returns how many.
 
     Call it only when the stream has ended without error.  Files keep their
     full source path below the archive, as those Spark archives itself.
@@ -88,7 +99,7 @@ def archive_processed(spark: SparkSession, drop_folder: str, archive_folder: str
     new_path = spark._jvm.org.apache.hadoop.fs.Path
     source = new_path(drop_folder)
     files = source.getFileSystem(spark._jsc.hadoopConfiguration())
-    taken = processed_files(spark, checkpoint)
+    taken = last_batch(spark, checkpoint)
     waiting = [s.getPath() for s in files.listStatus(source) if s.isFile()]
     moved = [path for path in waiting if path.toUri().getPath() in taken]
     for path in moved:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantline.config import RunConfig
+from plantline.operators import staging
 from plantline.plans import daily, quality_run
 from plantline.plans import gold_refresh as gr
 from plantline.plans.models import GoldModels
+from plantline.plans.order_state import latest_orders
 from plantline.plans.steps import RunSteps
 from plantline.schemas import BRONZE_TABLES
 from plantline.sinks.bronze import BronzeCatalog
@@ -57,6 +59,30 @@ def test_incremental_run_writes_assertions_and_counts(spark, refreshed):
     assert counts["run_log"] == 12
 
 
+def test_latest_orders_equal_a_full_ranking(spark, sf001, refreshed):
+    store, _ = refreshed
+    expected = staging.stg_realisations(quality_run.routed(store, "validated", "raw_excel_realisations"))
+    paths = {r["path"] for r in FactTable(store, "latest_orders", "code_of", "date_fin").manifest().collect()}
+    got = latest_orders(store)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0 and got.count() > 100
+    # Nothing new was validated since the run, so nothing was written.
+    assert paths == {r["path"] for r in FactTable(store, "latest_orders", "code_of", "date_fin").manifest().collect()}
+
+
+def test_a_new_snapshot_replaces_only_a_less_advanced_one(spark):
+    def rows(*orders):
+        columns = "atelier machine produit statut".split()
+        shaped = spark.createDataFrame(orders, "_id long, code_of string, date_fin string, qte_produite int")
+        texts = {c: F.lit(" x ") for c in columns}
+        return shaped.withColumns(texts | {c: F.lit(1) for c in ("qte_prevue", "qte_rebut", "quality_score")} | {
+            "date_fin": F.col("date_fin").cast("timestamp_ntz"), "date_debut": F.lit(None).cast("timestamp_ntz"), "validated_at": F.lit(None).cast("timestamp_ntz")})
+
+    old = [(1, "A", "2025-01-02", 5), (2, "B", None, None), (3, "C", "2025-01-01", 5), (4, "D", None, 1)]
+    new = [(5, " A ", "2025-01-01", 9), (6, "B", None, 7), (7, "C", "2025-01-01", 5), (8, "E", None, 1), (9, " ", None, 1), (10, None, None, 1)]
+    got = staging.newer_realisations(staging.stg_realisations(rows(*old)), rows(*new))
+    assert {r["code_of"]: r["source_id"] for r in got.collect()} == {"A": 1, "B": 2, "C": 7, "E": 8}
+
+
 def test_a_stopped_run_goes_on_with_the_next_step(spark, sf001, tmp_path, monkeypatch):
     store, cfg = Store(spark, str(tmp_path / "wh")), RunConfig(run_id="run_3")
     catalog, done = catalog_of(spark, store, sf001, "2024-03-01 00:00:00"), []
