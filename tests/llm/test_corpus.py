@@ -36,7 +36,7 @@ def texts():
     return [
         *base, base[0], base[0] + " \n", base[1].replace(" ", "\t"), " ".join(near), f"{base[5]} {shared}", f"{shared} {base[6]}",
         None, "", " \n", "a", "the " * 500, "the " * 700, words(rng, 20_000), "Ünï " * 40, " x y",
-    ]
+    ]
 
 
 def by_id(df):
@@ -203,7 +203,7 @@ def test_decontamination_finds_changed_values_but_not_mixed_up_ones(spark):
         "Intro. " + item.replace("40", "55").replace("12", "7").replace("Anna", "Maria"),
         "Intro. " + item.replace("40", "55", 1).replace("12", "7"),  # 40 stands for two values
         "a train is late and the old station has no people today so nobody leaves", None, "",
-    ]
+    ]
     got = {r["doc_id"]: r for r in decontamination.find_contaminated(documents(spark, docs), bench).collect()}
     assert set(got) == {0, 1} and got[0]["changed"] == 0 and got[1]["changed"] == 3
 
@@ -233,7 +233,7 @@ def test_decontamination_finds_short_unspaced_and_renamed_items(spark):
     docs = [
         "He wrote: what is 12 plus 30? Nobody knew.", "What is 13 plus 30?", "老师问水星离太阳有多远的距离然后离开了", "太阳和水星都很远",
         longer.replace("Anna", "Maria Lopez"), longer.replace("Anna buys", "they buy")[:60], "12 30 12 30",
-    ]
+    ]
     assert found_items(spark, items, docs) == {(0, 0), (2, 1), (4, 2)}
 
 
@@ -267,7 +267,7 @@ def test_archive_files_round_trip(spark, tmp_path):
          "<aside>Other things, many of them, all over.</aside><div id='comments'><p>I do not agree, not at all, no.</p></div>"
          "<form>Search, now</form><script>var a = '<p>no, no</p>';</script></main>", "Head\n\nLong text, with marks, and more text.\n\nShort."),
     ],
-)
+)
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
@@ -378,5 +378,5 @@ def test_empty_tables_give_no_rows(spark):
         exact_dedup.deduplicate(none, exact_dedup.new_index(spark)), simhash.near_duplicates(none), repeats.remove_repeats(none),
         mixing.mix_documents(none), decontamination.find_contaminated(none, bench), main_text.extract(pages), fixity.audit(tree, tree),
         quality.score(none, quality.train(none, labels)), toxicity.score(none, toxicity.train(none, labels)), language.identify(none, language.train(none)),
-    ):
+    ):
         assert result.count() == 0
