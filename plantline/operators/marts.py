@@ -1,9 +1,8 @@
 """Star schema: dimensions, facts, per-order roll-ups and the feature table.
 
 Functions take the staging DataFrames (and dimensions) and return lazy
-DataFrames.  Dimension lookups are left joins; a caller that knows a
-dimension is small wraps it in ``broadcast`` (see ``plantline.plans.joins``),
-otherwise adaptive execution picks the strategy from runtime sizes.
+DataFrames.  Dimension lookups are left joins, for which adaptive execution
+picks the strategy from runtime sizes.
 """
 
 from __future__ import annotations

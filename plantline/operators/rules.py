@@ -22,7 +22,6 @@ from plantline.config import RunConfig, Thresholds
 CRITICAL = "CRITICAL"
 WARNING = "WARNING"
 INFO = "INFO"
-SEVERITY_RANK = {CRITICAL: 3, WARNING: 2, INFO: 1}
 
 # Earliest plausible production start.
 EARLIEST_START = "2020-01-01 00:00:00"

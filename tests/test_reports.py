@@ -44,7 +44,7 @@ def test_export_quality_counts_per_file(spark, tmp_path):
         {"_id": str(i), "_source_file": file, "_ingested_at": "2026-01-02 00:00:00", "code_of": "OF1", "machine": "M1",
          "date_debut": "2026-01-01 08:00:00", "date_fin": end, "duree_min": "60", "motif": "Panne", "type_arret": "Subi"}
         for i, (file, end) in enumerate([("a.xlsx", "2026-01-01 09:00:00"), ("a.xlsx", "2026-01-01 07:00:00"), ("b.xlsx", "2026-01-01 09:00:00")], 1)
-    ]
+    ]
     got = {r.source_file: r for r in reports.export_quality(spark, write_bronze(spark, tmp_path, raw_excel_arrets=stops)).collect()}
     assert {f: (r.source_table, r.rows, r.rows_valid, r.rows_quarantined, float(r.quality_rate_pct)) for f, r in got.items()} == {
         "a.xlsx": ("raw_excel_arrets", 2, 1, 1, 50.0),
