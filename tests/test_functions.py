@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-
 from plantline.functions import (
     calendar_attributes,
     duration_minutes,
