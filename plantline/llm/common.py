@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 import plantline
 from plantline.session import ship_package
@@ -28,9 +30,47 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
-    """``mapInPandas`` with this package available to the Python workers."""
+    """``mapInPandas`` with this package available to the Python workers, and with exact long columns.
+
+    Pandas would turn longs with a null among them into floats, and so round
+    large ids.  Nulls are therefore sent as flags and put back as missing values.
+    """
     ship_package(df.sparkSession, plantline)
-    return df.mapInPandas(fn, schema)
+    longs = [f.name for f in df.schema if f.nullable and f.dataType == LongType()]
+    flags = {name: f"{name} is missing" for name in longs}
+
+    def put_back(batch: pd.DataFrame) -> pd.DataFrame:
+        for name, flag in flags.items():
+            missing = batch.pop(flag).to_numpy(bool)
+            if missing.any():
+                batch[name] = pd.arrays.IntegerArray(batch[name].to_numpy(np.int64), missing)
+        return batch
+
+    filled = df.withColumns({flag: F.isnull(name) for name, flag in flags.items()}).withColumns({name: F.coalesce(name, F.lit(0)) for name in longs})
+    return filled.mapInPandas(lambda batches: fn(map(put_back, batches)), schema)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_unique_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a doc_id of its own for every row, and the name of the column that holds the given one.
+
+    Where doc_ids are missing or repeated, rows are numbered in their order, nulls
+    last, and stored, so that every reader sees the same numbers.  Where they are
+    unique already, nothing moves, and the name is doc_id itself.
+    """
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        return docs, "doc_id"
+    given = free_name(docs, "doc_id")
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()
+    rows = docs.repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    return stored(rows.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "numbered"), given
 
 
 def pieces(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[slice]:

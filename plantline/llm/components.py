@@ -11,7 +11,8 @@ from plantline.llm.common import stored
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Link each node's neighbours (the larger ones, or the smaller ones and itself) to its smallest neighbour."""
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else links
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    # Stored, so that the join shuffles both sides and Spark can split a node with very many links.
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least")
     joined = both.join(least, "a")
     if large:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

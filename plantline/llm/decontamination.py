@@ -233,7 +233,8 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             codes = _Codes()
             for batch in batches:
                 rows = [(doc, *hit) for doc, text in zip(batch["doc_id"], batch["text"]) for hit in shared.value.search(text, codes)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "share", "changed"])
+                hits = pd.DataFrame(rows, columns=["doc_id", "item_id", "share", "changed"], dtype=object)
+                yield hits.astype({"doc_id": "Int64", "item_id": "Int64", "share": float, "changed": int})
 
         found = map_batches(docs.select("doc_id", "text"), run, schema)
         out = found if out is None else out.unionByName(found)

@@ -211,7 +211,7 @@ def extract(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [main_text(page) for page in batch["html"]]
-            yield pd.DataFrame({"page_id": batch["page_id"].to_numpy(), "url": batch["url"].to_numpy(), "text": texts, "n_chars": [len(t) for t in texts]})
+            yield pd.DataFrame({"page_id": batch["page_id"].array, "url": batch["url"].to_numpy(), "text": texts, "n_chars": [len(t) for t in texts]})
 
     return map_batches(pages.select("page_id", "url", "html"), run, "page_id long, url string, text string, n_chars long")
 

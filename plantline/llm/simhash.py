@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.array([fingerprint(t, words_each) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "fingerprint": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "fingerprint": found})
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id long, fingerprint long")
 

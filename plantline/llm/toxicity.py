@@ -240,7 +240,7 @@ def score(docs: DataFrame, field: ToxicField) -> DataFrame:
         for batch in batches:
             rows = [shared.value.read(text or "", known) for text in batch["text"]]
             out = pd.DataFrame(rows, columns=["score", "begins", "ends"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id long, score double, begins array<int>, ends array<int>")
