@@ -1,8 +1,8 @@
 """Removal of long repeated passages: byte strings that an earlier document holds already.
 
 A byte goes if a string of 50 bytes covering it also starts in a document with a
-smaller doc_id.  Rows are numbered in that order first, because doc_ids can be
-missing or repeated.  Sorting all suffixes of a corpus would move every byte fifty
+smaller doc_id.  Where doc_ids are missing or repeated, rows are numbered in that
+order first.  Sorting all suffixes of a corpus would move every byte fifty
 times, so the work is cut down first, without losing a match:
 
 1. *Runs.*  Every string of 50 bytes is named after the smallest hash among its
@@ -12,8 +12,8 @@ times, so the work is cut down first, without losing a match:
    goes whole; a run whose name is found nowhere else stays.
 2. *Suffixes.*  What is left (names shared by different runs, mostly where a copied
    passage begins or ends) is compared byte by byte: all suffixes of these runs are
-   sorted, and each one's longest previous factor, cut at 50 bytes, is read from
-   its neighbours.
+   sorted, and the nearest suffixes of earlier documents, before and behind each
+   one in that order, give its longest previous factor, cut at 50 bytes.
 3. *Texts.*  The removed ranges meet their documents again.
 
 Numbers travel as packed arrays, one row from each task to each place; a place is
@@ -32,13 +32,12 @@ from numpy.lib.stride_tricks import as_strided
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm.common import map_batches, stored, table
+from plantline.llm.common import map_batches, stored, table, with_unique_ids
 
 LENGTH, PIECE = 50, 16
 # Runs packed together before they are sent.
 PACK = 1_500_000
 _A, _B, _C = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-_LAST = np.iinfo(np.int64).max
 _PRIME = 1_000_003
 PACKED = "place int, kind int, docs binary, a binary, b binary, c binary"
 # Kinds of rows; texts come last in a partition.
@@ -227,7 +226,7 @@ class _Compare:
     def ready(rows: pd.DataFrame) -> dict[int, dict]:
         return {kind: _by_doc(rows[rows["kind"] == kind], "a") for kind in (COPIED, COMPARE)}
 
-    def __call__(self, notes: dict, doc: int, text: str | None, doc_id: int):
+    def __call__(self, notes: dict, doc: int, text: str | None, doc_id: int | None):
         copied, compare = (notes.get(kind, {}).get(doc) for kind in (COPIED, COMPARE))
         if copied is None and compare is None:
             return None
@@ -255,26 +254,47 @@ class _Compare:
         yield pd.DataFrame(packs, columns=["place", "kind", "docs", "a", "b", "c"])
 
 
-def previous_factor_reaches(data: np.ndarray, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether the longest previous factor of each suffix, starting ``at`` in ``data``, has ``LENGTH`` bytes.
+def previous_smaller(values: np.ndarray, shared: np.ndarray, enough: int) -> np.ndarray:
+    """How much each entry shares with the nearest smaller one before it; 0 if that is less than ``enough``.
 
-    Suffixes are ordered by their first ``LENGTH`` bytes, then by document.  The
-    earlier documents that match so far stand directly before a suffix, so its
-    previous smaller neighbour decides, and the next smaller one never matches
-    further.
+    ``shared`` tells how much each entry has in common with the one directly
+    before it; entries further apart share the least of what lies between.
+    Every entry looks one place back, and from a place that is not smaller it
+    goes on to where that one looks, so that distances double.
+    """
+    look, common = np.arange(len(values)) - 1, shared.copy()
+    common[:1] = 0
+    searching = np.flatnonzero(common >= enough)
+    while True:
+        searching = searching[values[look[searching]] >= values[searching]]
+        if not len(searching):
+            return np.where(common >= enough, common, 0)
+        passed = look[searching]
+        look[searching], common[searching] = look[passed], np.minimum(common[searching], common[passed])
+        searching = searching[common[searching] >= enough]
+
+
+def previous_factors(data: np.ndarray, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Bytes that the suffixes starting ``at`` in ``data`` share with one of an earlier document: ``LENGTH``, or 0 for fewer.
+
+    In the order of suffixes, the longest previous factor is shared with the
+    nearest suffix of an earlier document before or behind.
     """
     words = _words(np.concatenate((data, np.zeros(16 - len(data) % 8, np.uint8))), ">u8")
     keys = [words[at + shift].astype(np.uint64) for shift in (*range(0, LENGTH - 7, 8), LENGTH - 8)]
-    order = np.lexsort((docs, *reversed(keys)))
-    new = np.zeros(len(at), bool)
-    new[:1] = True
+    # Equal ones by document: then the searches below take few steps.
+    order = np.lexsort((docs, *keys[::-1]))
+    same = np.ones(len(at), bool)
+    same[:1] = False
     for key in keys:
         key = key[order]
-        new[1:] |= key[1:] != key[:-1]
-    sorted_docs = docs[order]
-    reaches = np.zeros(len(at), bool)
-    reaches[order] = sorted_docs > sorted_docs[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    return reaches
+        same[1:] &= key[1:] == key[:-1]
+    shared, docs = np.where(same, LENGTH, 0), docs[order]
+    before = previous_smaller(docs, shared, LENGTH)
+    behind = previous_smaller(docs[::-1], np.append(0, shared[:0:-1]), LENGTH)[::-1]
+    factors = np.zeros(len(at), np.int64)
+    factors[order] = np.maximum(before, behind)
+    return factors
 
 
 def _sort_suffixes(places: int) -> Callable:
@@ -282,7 +302,7 @@ def _sort_suffixes(places: int) -> Callable:
         docs, begins, sizes = (_column(rows, c, np.int64) for c in ("docs", "a", "b"))
         offsets = np.cumsum(sizes) - sizes
         at, owner = _ranges(offsets, offsets + sizes - LENGTH + 1)
-        gone = previous_factor_reaches(_column(rows, "c", np.uint8), at, docs[owner])
+        gone = previous_factors(_column(rows, "c", np.uint8), at, docs[owner]) == LENGTH
         at, owner = at[gone], owner[gone]
         if not len(at):
             return
@@ -307,12 +327,12 @@ class _Remove:
     def ready(rows: pd.DataFrame) -> dict:
         return _by_doc(rows, "a", "b", kind=np.int64)
 
-    def __call__(self, notes: dict, doc: int, text: str | None, doc_id: int):
+    def __call__(self, notes: dict, doc: int, text: str | None, doc_id: int | None):
         raw = (text or "").encode()
         begins, ends = _joined(*notes[doc]) if doc in notes else (np.zeros(0, np.int64),) * 2
         begins, ends = np.minimum(begins, len(raw)).tolist(), np.minimum(ends, len(raw)).tolist()
         kept = b"".join(raw[i:j] for i, j in zip([0, *ends], [*begins, len(raw)]))
-        row = (None if doc_id == _LAST else doc_id, len(raw), len(raw) - len(kept), len(begins), hashlib.sha256(kept).hexdigest())
+        row = (doc_id, len(raw), len(raw) - len(kept), len(begins), hashlib.sha256(kept).hexdigest())
         return (*row, kept) if self.keep_text else row
 
     def finish(self, rows: list) -> Iterator[pd.DataFrame]:
@@ -330,17 +350,12 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     rows that share a doc_id, or have none, follow each other as they are read.
     """
     places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col("doc_id").asc_nulls_last(), F.col("row").asc()
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).repartitionByRange(places, *order).sortWithinPartitions(*order)
-    # Stored, so that every later step sees the same numbers.
-    numbered = stored(rows.select(F.monotonically_increasing_id().alias("id"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), "text"), "numbered")
-    place = F.pmod(F.pmod("id", F.lit(_PRIME)), F.lit(places)).cast("int")
-    texts = numbered.select(place.alias("place"), F.lit(TEXT).alias("kind"), "id", "text", "doc_id")
+    rows, given = with_unique_ids(docs.select("doc_id", "text"))
+    place = F.pmod(F.pmod("doc_id", F.lit(_PRIME)), F.lit(places)).cast("int")
+    texts = rows.select(place.alias("place"), F.lit(TEXT).alias("kind"), F.col("doc_id").alias("id"), "text", F.col(given).alias("doc_id"))
 
     def meet(packed: DataFrame, use, schema: str) -> DataFrame:
-        # No number column may hold nulls: pandas would turn it into floats.
-        both = texts.unionByName(packed.withColumns({name: F.lit(0).cast("long") for name in ("id", "doc_id")}), allowMissingColumns=True)
-        dealt = both.repartitionById(places, "place").sortWithinPartitions("kind")
+        dealt = texts.unionByName(packed, allowMissingColumns=True).repartitionById(places, "place").sortWithinPartitions("kind")
         return map_batches(dealt, _with_notes(use, use.ready), schema)
 
     def by_place(packed: DataFrame, use: Callable) -> DataFrame:

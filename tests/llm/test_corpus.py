@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -103,8 +104,6 @@ def test_near_duplicates_match_all_pairs(spark, texts):
 
 
 def test_trie_links_find_every_pair_of_dense_values():
-    import numpy as np
-
     rng = random.Random(5)
     values = np.array(sorted({0xABC << 40 | sum(1 << rng.randrange(12) for _ in range(3)) for _ in range(300)}), np.uint64)
     found = {frozenset(p) for a, b in simhash.trie_links(values, np.zeros(len(values), int), 3) for p in zip(a.tolist(), b.tolist())}
@@ -160,6 +159,23 @@ def test_repeats_match_brute_force(spark, texts):
         assert bytes(row["kept"]) == kept and row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_previous_factors_match_their_definition():
+    rng = np.random.default_rng(8)
+    data = np.tile(rng.integers(0, 2, 60, np.uint8), 12)
+    data[rng.integers(0, len(data), 9)] ^= 1
+    at = np.flatnonzero(np.arange(len(data) - 49) % 60 < 11)
+    docs = rng.integers(0, 5, 12)[at // 60]
+    held = [bytes(data[i : i + 50]) for i in at]
+    want = [50 * any(h == other and d > e for other, e in zip(held, docs)) for h, d in zip(held, docs)]
+    assert repeats.previous_factors(data, at, docs).tolist() == want and 0 < sum(want) < 50 * len(want)
+    # The nearest smaller one before each, whatever the order.
+    values, shared = rng.integers(0, 9, 200), rng.integers(3, 40, 200)
+    for i, got in enumerate(repeats.previous_smaller(values, shared, 5)):
+        j = max((j for j in range(i) if values[j] < values[i]), default=None)
+        least = 0 if j is None else min(shared[j + 1 : i + 1])
+        assert got == (least if least >= 5 else 0)
+
+
 def test_repeats_are_cut_only_from_the_rows_that_hold_them(spark):
     rng = random.Random(6)
     copied, *own = (words(rng, 60) for _ in range(5))
@@ -368,6 +384,29 @@ def test_language_models_keep_every_sequence_in_any_number_of_parts(spark):
     assert all(several[i]["lang_pred"] == row["lang_pred"] and several[i]["entropy"] == pytest.approx(row["entropy"], rel=1e-4) for i, row in one.items())
 
 
+@pytest.mark.parametrize("text, letters", [("½ ² ①", ""), ("12 _ !", ""), ("हिन्दी 7", "   हिन्दी "), ("Ab1c", "   ab c ")])
+def test_only_letters_and_their_marks_tell_a_language(text, letters):
+    assert language.letters_only(text) == letters
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    big = 2**53 + 1
+    rows = [(big, "one two", "aa", "s", 7), (None, "three", None, None, None), (None, None, "bb", "s", 1), (big + 2, "four", "bb", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").coalesce(1)
+    labels = spark.createDataFrame([(big, 1), (big + 2, 0)], "doc_id long, label int")
+    pages = docs.selectExpr("doc_id as page_id", "source as url", "text as html")
+    bench = spark.createDataFrame([(big, "one two"), (big, "a b c d e f g")], "item_id long, text string")
+    for found in (
+        quality.score(docs, quality.train(docs, labels)), toxicity.score(docs, toxicity.train(docs, labels)), language.identify(docs, language.train(docs)),
+        simhash.near_duplicates(docs), mixing.mix_documents(docs), main_text.extract(pages).withColumnRenamed("page_id", "doc_id"),
+        repeats.remove_repeats(docs), exact_dedup.deduplicate(docs, exact_dedup.new_index(spark)),
+    ):
+        assert sorted(r["doc_id"] or 0 for r in found.collect()) == [0, 0, big, big + 2], found.columns
+    quoting = docs.withColumn("text", F.when(F.col("doc_id").isNull(), "x a b c d e f g").otherwise("a b c d e f g"))
+    found = decontamination.find_contaminated(quoting, bench).collect()
+    assert sorted((r["doc_id"] or 0, r["item_id"]) for r in found) == [(0, big), (0, big), (big, big), (big + 2, big)]
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
