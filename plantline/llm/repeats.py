@@ -274,6 +274,16 @@ def previous_smaller(values: np.ndarray, shared: np.ndarray, enough: int) -> np.
         searching = searching[common[searching] >= enough]
 
 
+def _in_several(names: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The places of all names that occur in more than one document."""
+    order = np.argsort(names)
+    names, docs = names[order], docs[order]
+    new = np.concatenate(([True], names[1:] != names[:-1]))[: len(names)]
+    starts = np.flatnonzero(new)
+    several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
+    return order[several[np.cumsum(new) - 1]]
+
+
 def previous_factors(data: np.ndarray, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Bytes that the suffixes starting ``at`` in ``data`` share with one of an earlier document: ``LENGTH``, or 0 for fewer.
 
@@ -282,18 +292,26 @@ def previous_factors(data: np.ndarray, at: np.ndarray, docs: np.ndarray) -> np.n
     """
     words = _words(np.concatenate((data, np.zeros(16 - len(data) % 8, np.uint8))), ">u8")
     keys = [words[at + shift].astype(np.uint64) for shift in (*range(0, LENGTH - 7, 8), LENGTH - 8)]
+    # A hash first: strings that only one document holds need no place in the order.
+    name = keys[0]
+    for key in keys[1:]:
+        name = _mix(name * _A + key)
+    several = _in_several(name, docs)
+    factors = np.zeros(len(at), np.int64)
+    if not len(several):
+        return factors
+    keys, docs = [key[several] for key in keys], docs[several]
     # Equal ones by document: then the searches below take few steps.
     order = np.lexsort((docs, *keys[::-1]))
-    same = np.ones(len(at), bool)
-    same[:1] = False
+    same = np.ones(len(order), bool)
+    same[0] = False
     for key in keys:
         key = key[order]
         same[1:] &= key[1:] == key[:-1]
     shared, docs = np.where(same, LENGTH, 0), docs[order]
     before = previous_smaller(docs, shared, LENGTH)
     behind = previous_smaller(docs[::-1], np.append(0, shared[:0:-1]), LENGTH)[::-1]
-    factors = np.zeros(len(at), np.int64)
-    factors[order] = np.maximum(before, behind)
+    factors[several[order]] = np.maximum(before, behind)
     return factors
 
 
