@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -344,6 +345,30 @@ def test_quality_separates_unseen_documents(spark):
     assert quality.accepted(docs, model).columns == docs.columns
 
 
+def test_pairwise_scores_match_explicit_pairs():
+    rng = np.random.default_rng(3)
+    x, linear, factors = rng.normal(size=(6, 9)), rng.normal(size=9), rng.normal(size=(9, 3))
+    got = quality.FactorisationMachine(0.25, linear, factors).scores(x)
+    for row, value in zip(x, got):
+        pairs = sum(factors[i] @ factors[j] * row[i] * row[j] for i in range(9) for j in range(i))
+        assert value == pytest.approx(1 / (1 + np.exp(-(0.25 + row @ linear + pairs))))
+
+
+def test_toxic_marginals_match_all_label_sequences():
+    rng = np.random.default_rng(4)
+    for length in range(1, 9):
+        field = toxicity.ToxicField({}, np.zeros(0), -1.0, rng.normal(size=(2, 2)))
+        own = np.where(rng.random(length) < 0.6, rng.normal(size=length) * 2, 0.0)
+        own[rng.integers(length)] = 1.5
+        total, toxic = 0.0, np.zeros(length)
+        for labels in product((0, 1), repeat=length):
+            moves = sum(field.moves[a, b] for a, b in zip((0, *labels), labels))
+            weight = np.exp(moves + np.dot(labels, own + field.word_bias))
+            total, toxic = total + weight, toxic + weight * np.array(labels)
+        at = np.flatnonzero(own)
+        assert field.marginals(at, own[at], length) == pytest.approx(toxic[at] / total)
+
+
 def test_toxic_words_are_located(spark):
     def make(rng, toxic):
         text = words(rng, 30).split()
