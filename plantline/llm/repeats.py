@@ -17,7 +17,8 @@ times, so the work is cut down first, without losing a match:
 3. *Texts.*  The removed ranges meet their documents again.
 
 Numbers travel as packed arrays, one row from each task to each place; a place is
-a partition of the next step.
+a partition of the next step.  Places grow in number with the texts, not in size,
+and a place compares its strings in slices, so that a task's memory stays bounded.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from plantline.llm.common import map_batches, stored, table, with_unique_ids
 LENGTH, PIECE = 50, 16
 # Runs packed together before they are sent.
 PACK = 1_500_000
+# Bytes of text per place, and strings compared at once within one.
+PLACE_BYTES, SLICE = 16_000_000, 1_000_000
 _A, _B, _C = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _PRIME = 1_000_003
 PACKED = "place int, kind int, docs binary, a binary, b binary, c binary"
@@ -167,13 +170,6 @@ def _match_runs(places: int) -> Callable:
     return _whole_place(finish, RUNS)
 
 
-def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges one after another, and the range each belongs to."""
-    sizes = end - begin
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + begin[owner], owner
-
-
 def _joined(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ranges with overlapping and touching ones joined."""
     order = np.argsort(begin, kind="stable")
@@ -186,7 +182,7 @@ def _with_notes(use: Callable, ready: Callable) -> Callable:
     """Read the packed rows of a partition, which come first, then hand its texts one by one to ``use``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        notes, held, out = {}, [], []
+        notes, held, out, size = {}, [], [], 0
         for batch in batches:
             packed = batch["kind"] != TEXT
             held.append(batch[packed])
@@ -195,10 +191,12 @@ def _with_notes(use: Callable, ready: Callable) -> Callable:
             if any(map(len, held)):
                 notes, held = ready(pd.concat(held)), []
             texts = batch[~packed]
-            out += [use(notes, *row) for row in zip(texts["id"].tolist(), texts["text"], texts["doc_id"].tolist())]
-            if len(out) >= use.hold:
-                yield from use.finish(out)
-                out = []
+            for row in zip(texts["id"].tolist(), texts["text"], texts["doc_id"].tolist()):
+                out.append(use(notes, *row))
+                size += len(row[1] or "")
+                if size >= PLACE_BYTES:
+                    yield from use.finish(out)
+                    out, size = [], 0
         if out:
             yield from use.finish(out)
 
@@ -216,9 +214,6 @@ def _by_doc(rows: pd.DataFrame, *names: str, kind=np.uint64) -> dict[int, tuple[
 class _Compare:
     """Turn copied runs into removed ranges, and send the bytes of the runs to compare to the place of their name."""
 
-    # Documents whose output is packed together.
-    hold = 50_000
-
     def __init__(self, places: int):
         self.places = places
 
@@ -284,23 +279,27 @@ def _in_several(names: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return order[several[np.cumsum(new) - 1]]
 
 
+def _keys(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """The ``LENGTH`` bytes from each place ``at`` on, as numbers in the order of the bytes."""
+    words = _words(np.concatenate((data, np.zeros(16 - len(data) % 8, np.uint8))), ">u8")
+    return [words[at + shift].astype(np.uint64) for shift in (*range(0, LENGTH - 7, 8), LENGTH - 8)]
+
+
+def _string_names(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the ``LENGTH`` bytes from each place ``at`` on."""
+    name, *keys = _keys(data, at)
+    for key in keys:
+        name = _mix(name * _A + key)
+    return name
+
+
 def previous_factors(data: np.ndarray, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Bytes that the suffixes starting ``at`` in ``data`` share with one of an earlier document: ``LENGTH``, or 0 for fewer.
 
     In the order of suffixes, the longest previous factor is shared with the
     nearest suffix of an earlier document before or behind.
     """
-    words = _words(np.concatenate((data, np.zeros(16 - len(data) % 8, np.uint8))), ">u8")
-    keys = [words[at + shift].astype(np.uint64) for shift in (*range(0, LENGTH - 7, 8), LENGTH - 8)]
-    # A hash first: strings that only one document holds need no place in the order.
-    name = keys[0]
-    for key in keys[1:]:
-        name = _mix(name * _A + key)
-    several = _in_several(name, docs)
-    factors = np.zeros(len(at), np.int64)
-    if not len(several):
-        return factors
-    keys, docs = [key[several] for key in keys], docs[several]
+    keys = _keys(data, at)
     # Equal ones by document: then the searches below take few steps.
     order = np.lexsort((docs, *keys[::-1]))
     same = np.ones(len(order), bool)
@@ -311,17 +310,44 @@ def previous_factors(data: np.ndarray, at: np.ndarray, docs: np.ndarray) -> np.n
     shared, docs = np.where(same, LENGTH, 0), docs[order]
     before = previous_smaller(docs, shared, LENGTH)
     behind = previous_smaller(docs[::-1], np.append(0, shared[:0:-1]), LENGTH)[::-1]
-    factors[several[order]] = np.maximum(before, behind)
+    factors = np.zeros(len(at), np.int64)
+    factors[order] = np.maximum(before, behind)
     return factors
 
 
+def repeated_strings(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``data`` the strings start that an earlier document holds too, and the part each belongs to.
+
+    Part i has ``counts[i]`` strings, from ``offsets[i]`` on.  Equal strings have
+    equal hashes, so one slice of the hashes after another is compared.
+    """
+    owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    shifts = offsets - np.cumsum(counts) + counts
+    total = len(owners)
+    names = np.empty(total, np.uint64)
+    for start in range(0, total, SLICE):
+        strings = np.arange(start, min(start + SLICE, total))
+        at = strings + shifts[owners[strings]]
+        names[strings] = _string_names(data[at[0] : at[-1] + LENGTH], at - at[0])
+    slices = -(-total // SLICE)
+    found = [np.zeros(0, np.int64)]
+    for number in range(slices):
+        strings = np.flatnonzero(names % np.uint64(slices) == number)
+        if len(strings):
+            # Strings that only one document holds need no place in the order.
+            strings = strings[_in_several(names[strings], docs[owners[strings]])]
+        if len(strings):
+            owner = owners[strings]
+            found.append(strings[previous_factors(data, strings + shifts[owner], docs[owner]) == LENGTH])
+    strings = np.sort(np.concatenate(found))
+    return strings + shifts[owners[strings]], owners[strings]
+
+
 def _sort_suffixes(places: int) -> Callable:
     def finish(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         docs, begins, sizes = (_column(rows, c, np.int64) for c in ("docs", "a", "b"))
         offsets = np.cumsum(sizes) - sizes
-        at, owner = _ranges(offsets, offsets + sizes - LENGTH + 1)
-        gone = previous_factors(_column(rows, "c", np.uint8), at, docs[owner]) == LENGTH
-        at, owner = at[gone], owner[gone]
+        at, owner = repeated_strings(_column(rows, "c", np.uint8), offsets, sizes - LENGTH + 1, docs)
         if not len(at):
             return
         new = np.concatenate(([True], (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])))
@@ -336,8 +362,6 @@ def _sort_suffixes(places: int) -> Callable:
 class _Remove:
     """Cut the removed ranges out of each text."""
 
-    hold = 1
-
     def __init__(self, keep_text: bool):
         self.keep_text = keep_text
 
@@ -367,8 +391,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     first.  Null texts count as empty; documents without doc_id come last, and
     rows that share a doc_id, or have none, follow each other as they are read.
     """
-    places = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, given = with_unique_ids(docs.select("doc_id", "text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    places = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PLACE_BYTES))
     place = F.pmod(F.pmod("doc_id", F.lit(_PRIME)), F.lit(places)).cast("int")
     texts = rows.select(place.alias("place"), F.lit(TEXT).alias("kind"), F.col("doc_id").alias("id"), "text", F.col(given).alias("doc_id"))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -177,6 +179,34 @@ def test_previous_factors_match_their_definition():
         assert got == (least if least >= 5 else 0)
 
 
+def test_places_of_repeats_grow_in_number_with_the_texts(spark, texts, monkeypatch):
+    docs = documents(spark, texts)
+    want = repeats.remove_repeats(docs)
+    monkeypatch.setattr(repeats, "PLACE_BYTES", 5_000)
+    got = repeats.remove_repeats(docs)
+    assert got.rdd.getNumPartitions() >= sum(len((t or "").encode()) for t in texts) / 5_000 > want.rdd.getNumPartitions()
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_strings_of_a_place_are_compared_in_bounded_memory():
+    rng = np.random.default_rng(9)
+    parts = rng.integers(0, 256, (30_000, 120), np.uint8)
+    parts[20_000:, 30:90] = parts[:10_000, 30:90]
+    parts[20_000:, [29, 90]] = parts[:10_000, [29, 90]] ^ 1
+    docs, starts = np.arange(30_000), np.arange(30_000) * 120
+    rows = pd.DataFrame([(0, repeats.COMPARE, docs.tobytes(), starts.tobytes(), np.full(30_000, 120).tobytes(), parts.tobytes())], columns=["place", "kind", "docs", "a", "b", "c"])
+    tracemalloc.start()
+    try:
+        found = pd.concat(repeats._sort_suffixes(1)(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    begins, ends = (np.frombuffer(b"".join(found[c]), np.int64) for c in "ab")
+    assert (begins == starts[20_000:] + 30).all() and (ends == begins + 60).all() and len(begins) == 10_000
+    # 2.1 million strings; with their keys side by side they would take some 200 MB.
+    assert peak < 130e6, peak
+
+
 def test_repeats_are_cut_only_from_the_rows_that_hold_them(spark):
     rng = random.Random(6)
     copied, *own = (words(rng, 60) for _ in range(5))
