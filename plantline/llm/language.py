@@ -7,21 +7,24 @@ in sorted arrays, so that a whole batch of text is looked up by binary search.
 All sequences are kept.  Large models come in parts, dealt by the two middle
 characters of a sequence: everything that scores one character lies in one part,
 and a task holds one part at a time.  The language with the lowest cross-entropy per character wins.
+
+How badly a text may fit its language is learnt from all texts of known language,
+scored by the finished model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm.common import CHUNK_CHARS, bounded_sample, fold, map_batches, pieces, stored, table
+from plantline.llm.common import CHUNK_CHARS, fold, map_batches, pieces, stored, table
 
 ORDER = 4
 # Letters with their marks, such as the vowel signs of Indian scripts.
@@ -29,7 +32,6 @@ WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
 # Sequences times languages in one part of the model, which bounds what a task holds at once.
 PART_CELLS = 4_000_000
-CALIBRATION_ROWS = 2_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,7 +114,8 @@ def _look_up(levels: list[Level], codes: np.ndarray, ends: np.ndarray, order: in
 class LanguageModel:
     languages: list[str]
     parts: list[Broadcast]
-    limits: np.ndarray
+    # The highest cross-entropy accepted per language; any, for a language not named.
+    limits: dict[str, float] = field(default_factory=dict)
 
     def _sums(self, levels: list[Level], part: int, texts: list[str]) -> np.ndarray:
         """Log probabilities of the characters that a part scores, summed per text."""
@@ -215,22 +218,16 @@ def build_model(counts: DataFrame, cells: int = PART_CELLS) -> LanguageModel | N
             none = Level(nothing, scores, nothing, scores)
             levels += [none, none]
         shared.append(counts.sparkSession.sparkContext.broadcast(levels))
-    return LanguageModel(languages, shared, np.full(len(languages), np.inf))
+    return LanguageModel(languages, shared)
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """(doc_id, lang_pred, score, entropy, accepted) of every whole text.
-
-    The score is the share of the best language among all, from their
-    cross-entropies.  ``accepted`` is false where even the best language fits
-    worse than known texts of it do.  Null texts and texts without letters are
-    ``und`` with score 0, and so is everything without a model.
-    """
+def _scored(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """(doc_id, known, lang_pred, score, entropy) of every whole text of ``docs`` (doc_id, text, known)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [letters_only(t) if model else "" for t in batch["text"]]
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0, "entropy": np.nan, "accepted": False})
+            out = pd.DataFrame({"doc_id": batch["doc_id"], "known": batch["known"], "lang_pred": UNKNOWN, "score": 0.0, "entropy": np.nan})
             out = out.reset_index(drop=True)
             rows = [i for i, t in enumerate(texts) if t]
             known = [texts[i] for i in rows]
@@ -243,26 +240,60 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 out.loc[rows, "lang_pred"] = np.array(model.languages, object)[best]
                 out.loc[rows, "score"] = share
                 out.loc[rows, "entropy"] = least
-                out.loc[rows, "accepted"] = least <= model.limits[best]
             yield out
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, lang_pred string, score double, entropy double, accepted boolean")
+    return map_batches(docs.select("doc_id", "text", "known"), run, "doc_id long, known boolean, lang_pred string, score double, entropy double")
+
+
+def _limits(scored: DataFrame) -> dict[str, float]:
+    """The highest cross-entropy accepted per language, from all scored texts of known language."""
+    fit = scored.where("known and entropy is not null").groupBy("lang_pred").agg(F.avg("entropy"), F.stddev_pop("entropy"))
+    return {lang: mean + 4 * spread + 0.1 for lang, mean, spread in fit.collect()}
+
+
+def _judged(scored: DataFrame, limits: dict[str, float]) -> DataFrame:
+    limit = F.lit(float("inf"))
+    if limits:
+        limit = F.coalesce(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang_pred")], limit)
+    accepted = F.coalesce(F.col("entropy") <= limit, F.lit(False))
+    return scored.select("doc_id", "lang_pred", "score", "entropy", accepted.alias("accepted"))
+
+
+def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """(doc_id, lang_pred, score, entropy, accepted) of every whole text.
+
+    The score is the share of the best language among all, from their
+    cross-entropies.  ``accepted`` is false where even the best language fits
+    worse than known texts of it do.  Null texts and texts without letters are
+    ``und`` with score 0, and so is everything without a model.
+    """
+    return _judged(_scored(docs.withColumn("known", F.lit(False)), model), model.limits if model else {})
+
+
+def _counted(docs: DataFrame) -> LanguageModel | None:
+    return build_model(stored(count_sequences(docs), "sequences"))
 
 
 def train(docs: DataFrame) -> LanguageModel | None:
     """Count all documents (doc_id, text, lang), build the model, and learn how well known texts fit."""
-    model = build_model(stored(count_sequences(docs), "sequences"))
+    model = _counted(docs)
     if model:
-        sample = bounded_sample(docs.select("doc_id", "text"), docs.where("lang is not null").select("doc_id"), CALIBRATION_ROWS)
-        fit = identify(sample, model).where("entropy is not null").groupBy("lang_pred").agg(F.avg("entropy"), F.stddev_pop("entropy"))
-        for lang, mean, spread in fit.collect():
-            model.limits[model.languages.index(lang)] = mean + 4 * spread + 0.1
+        model.limits = _limits(_scored(docs.withColumn("known", F.col("lang").isNotNull()), model))
     return model
 
 
+def identify_all(docs: DataFrame, learn: Column) -> DataFrame:
+    """As ``identify`` by a model trained on the rows of ``docs`` (doc_id, text, lang) where ``learn`` holds.
+
+    Each text is scored once, for its own row and for how well known texts fit.
+    """
+    known = F.coalesce(learn & F.col("lang").isNotNull(), F.lit(False))
+    scored = stored(_scored(docs.withColumn("known", known), _counted(docs.where(known))), "scored")
+    return _judged(scored, _limits(scored))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; one quarter of the known languages is held out."""
-    docs = table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 4) == 2
-    found = identify(docs, train(docs.select("doc_id", "text", "lang").where(~held_out)))
+    found = identify_all(table(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "accepted")

@@ -424,6 +424,19 @@ def test_languages_are_told_apart(spark):
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (200, 201, 202))
 
 
+def test_all_known_texts_tell_how_well_a_language_fits(spark):
+    rng = random.Random(5)
+    # Invented texts, most of them alike; the few others widen what is accepted, however many there are.
+    rows = [(i, words(rng, 3, "xa qy wu" if i % 50 == 7 else "ba de"), None if i % 9 == 5 else "aa") for i in range(4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learn = F.col("doc_id") % 4 != 2
+    model = language.train(docs.where(learn))
+    entropy = {i: r["entropy"] for i, r in by_id(language.identify(docs, model)).items()}
+    known = [entropy[i] for i, _, lang in rows if i % 4 != 2 and lang]
+    assert len(known) > 2_500 and model.limits["aa"] == pytest.approx(np.mean(known) + 4 * np.std(known) + 0.1, rel=1e-9)
+    assert sorted(language.identify_all(docs, learn).collect()) == sorted(language.identify(docs, model).collect())
+
+
 def test_language_models_keep_every_sequence_in_any_number_of_parts(spark):
     rng = random.Random(4)
     # Invented words; the first language has far more different sequences than the second has occurrences.
