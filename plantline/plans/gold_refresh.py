@@ -45,11 +45,12 @@ EMPTY_MARK = "1900-01-01 00:00:00"
 
 @dataclass
 class GoldBuild:
-    """Stored tables; for an incremental run also each fact's batch, and each fact as a full refresh would build it."""
+    """Stored tables; for an incremental run also its models, each fact's batch, and each fact as rebuilt from all rows."""
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
     batches: dict[str, DataFrame] = field(default_factory=dict)
     full: dict[str, DataFrame] = field(default_factory=dict)
+    models: GoldModels | None = None
 
 
 def materialise(store: Store, name: str, df: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def build_incremental(store: Store, models: GoldModels, full_refresh: bool = Fal
     if full_refresh:
         return build_full(store, models)
     m = _staged_models(store, models)
-    build = GoldBuild()
+    build = GoldBuild(models=m)
     build.tables.update(_publish_dimensions(store, m))
     build.full.update({fact: getattr(m, fact) for fact in FACTS})
 

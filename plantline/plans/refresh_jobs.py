@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plantline.config import DEFAULT_CUTOFF, RunConfig
 from plantline.functions.keys import row_digest
 from plantline.plans import gold_refresh as gr
-from plantline.plans.models import GoldModels
+from plantline.plans.models import STAGED, GoldModels
 from plantline.plans.parallel import run_all
 from plantline.plans.quality_run import check_table, read_check_results, read_run_log, routed, run_quality
 from plantline.schemas import BRONZE_TABLES
@@ -158,45 +158,49 @@ def publish_table(spark: SparkSession, root: str, cfg: RunConfig | None = None,
     return store.read("dim_machine")
 
 
-def incremental_gap_report(
-    spark: SparkSession, root: str, cfg: RunConfig | None = None, cutoff: str = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Fact rows an incremental refresh gets wrong against a full refresh, with the reason.
+def fact_gaps(full: DataFrame, incremental: DataFrame, key: str, time_col: str) -> DataFrame:
+    """(row_key, event_time, reason) of every key whose rows differ between two builds of a fact.
 
     Rows are compared as multisets per key through a SHA-256 digest of the
     whole row, counted per (key, digest) on each side: a key differs when
-    any of its digests has different counts.
+    any of its digests has different counts.  Both sides are dealt by key once,
+    which serves the digests and the keys alike; surrogate keys and digests
+    travel as 16 bytes each.
     """
+
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        time = F.col(time_col) if sign > 0 else F.lit(None).cast("timestamp_ntz")
+        return df.select(F.unhex(key).alias("row_key"), F.substring(row_digest(*full.columns), 1, 16).alias("digest"), time.alias("event_time"), F.lit(sign).alias("side"))
+
+    dealt = side(full, 1).unionByName(side(incremental, -1)).repartition("row_key")
+    ends = F.min("event_time").alias("event_time"), F.min("side").alias("least"), F.max("side").alias("most")
+    digests = dealt.groupBy("row_key", "digest").agg(F.sum("side").alias("surplus"), *ends)
+    keys = digests.groupBy("row_key").agg(
+        F.max(F.col("surplus") != 0).alias("differs"), F.min("event_time").alias("event_time"), F.min("least").alias("least"), F.max("most").alias("most")
+    )
+    reason = (
+        F.when(F.col("most") < 0, F.lit("extra"))
+        .when(F.col("event_time").isNull(), F.lit("null_time"))
+        .when(F.col("least") > 0, F.lit("late"))
+        .otherwise(F.lit("stale"))
+    )
+    return keys.where("differs").select(F.lower(F.hex("row_key")).alias("row_key"), "event_time", reason.alias("reason"))
+
+
+def incremental_gap_report(
+    spark: SparkSession, root: str, cfg: RunConfig | None = None, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Fact rows an incremental refresh gets wrong against a full refresh, with the reason."""
     cfg = cfg or RunConfig()
     store = _store(spark, "incremental_gap")
     _state_a(store, spark, root, cutoff)
-    now = _models(spark, root, cfg)
     build = gr.build_incremental(store, _models(spark, root, cfg, validated_until=cutoff))
+    now = _models(spark, root, cfg)
+    # Only the choice of the latest OEE reading depends on when rows were validated; all else is as the incremental run stored it.
+    same = [name for name in [*STAGED, *gr.DIMENSIONS] if name != "latest_cadence"]
+    now.__dict__.update({name: getattr(build.models, name) for name in same})
     frames = []
     for fact in gr.FACTS:
-        key, time_col = gr.FACT_KEYS[fact]
-        full = getattr(now, fact)
-        incr = build.tables[fact]
-        f_counts = full.groupBy(F.col(key).alias("row_key"), row_digest(*full.columns).alias("d")).agg(
-            F.count(F.lit(1)).alias("nf")
-        )
-        i_counts = incr.groupBy(F.col(key).alias("row_key"), row_digest(*full.columns).alias("d")).agg(
-            F.count(F.lit(1)).alias("ni")
-        )
-        diff_keys = (
-            f_counts.join(i_counts, ["row_key", "d"], "full")
-            .where(F.coalesce("nf", F.lit(0)) != F.coalesce("ni", F.lit(0)))
-            .select("row_key")
-            .distinct()
-        )
-        full_keys = full.groupBy(F.col(key).alias("row_key")).agg(F.min(time_col).alias("event_time"), F.max(F.lit(True)).alias("in_full"))
-        incr_keys = incr.select(F.col(key).alias("row_key")).distinct().withColumn("in_incr", F.lit(True))
-        joined = diff_keys.join(full_keys, "row_key", "left").join(incr_keys, "row_key", "left")
-        reason = (
-            F.when(F.col("in_full").isNull(), F.lit("extra"))
-            .when(F.col("event_time").isNull(), F.lit("null_time"))
-            .when(F.col("in_incr").isNull(), F.lit("late"))
-            .otherwise(F.lit("stale"))
-        )
-        frames.append(joined.select(F.lit(fact).alias("model"), "row_key", "event_time", reason.alias("reason")))
+        gaps = fact_gaps(getattr(now, fact), build.tables[fact], *gr.FACT_KEYS[fact])
+        frames.append(gaps.select(F.lit(fact).alias("model"), "row_key", "event_time", "reason"))
     return _union(frames)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from plantline.sinks.store import Store
+from plantline.sinks.store import COMPRESSION, Store
 
 BUCKET = "__bucket"
 MANIFEST = "bucket int, path string, rows bigint, first timestamp_ntz, last timestamp_ntz, columns string"
@@ -59,7 +59,7 @@ class FactTable:
         """Write ``rows``, which are all of the ``touched`` buckets; returns their manifest rows."""
         spark, folder = self.store.spark, self.store.path(f"{self.name}/files-{uuid.uuid4().hex}")
         schema = json.dumps(rows.schema.jsonValue())
-        rows.withColumn(BUCKET, self._bucket(buckets)).repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        rows.withColumn(BUCKET, self._bucket(buckets)).repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(folder, compression=COMPRESSION)
         stored = spark.read.schema(StructType([*rows.schema, StructField(BUCKET, IntegerType())])).parquet(folder)
         found = stored.groupBy(F.col(BUCKET).alias("bucket")).agg(
             F.count(F.lit(1)).alias("rows"), F.min(self.time_col).alias("first"), F.max(self.time_col).alias("last")

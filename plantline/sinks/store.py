@@ -23,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
+# Surrogate keys are hexadecimal text: half its size is gone with zstd, none with Spark's default.
+COMPRESSION = "zstd"
 SUCCESS = "_SUCCESS"
 
 
@@ -76,7 +78,7 @@ class Store:
         ]
         nxt = (max(taken) + 1) if taken else 1
         target = f"{self.path(name)}/{VERSION_PREFIX}{nxt}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").parquet(target, compression=COMPRESSION)
         return self.spark.read.parquet(target)
 
     @contextmanager

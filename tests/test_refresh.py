@@ -6,6 +6,8 @@ an earlier one to get a real earlier state and late rows.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -64,6 +66,18 @@ def test_merge_matches_brute_force(spark, sf001):
         assert got == want, fact
 
 
+def test_gaps_compare_whole_rows_as_multisets_in_one_shuffle(spark):
+    key = {n: f"{i:032x}" for i, n in enumerate(["same", "twice", "late", "timeless", "extra", "stale"], 10)}
+    time = datetime(2026, 8, 2)
+    full = [("same", time, 1), ("twice", time, 1), ("twice", time, 1), ("late", time, 1), ("timeless", None, 1), ("stale", time, 1), ("stale", None, 2)]
+    incremental = [("same", time, 1), ("twice", time, 1), ("extra", time, 1), ("stale", time, 3)]
+    left, right = (spark.createDataFrame([(key[n], t, v) for n, t, v in rows], "k string, t timestamp_ntz, v int") for rows in (full, incremental))
+    gaps = refresh_jobs.fact_gaps(left, right, "k", "t")
+    assert gaps._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    want = [("twice", time, "stale"), ("late", time, "late"), ("timeless", None, "null_time"), ("extra", None, "extra"), ("stale", time, "stale")]
+    assert {tuple(r) for r in gaps.collect()} == {(key[n], t, reason) for n, t, reason in want}
+
+
 def test_incremental_and_gap_report(spark, sf001):
     inc = {r.model: r for r in refresh_jobs.gold_incremental_refresh(spark, sf001, cutoff=CUT).collect()}
     full = {r.model: r for r in refresh_jobs.gold_incremental_refresh(spark, sf001, cutoff=CUT, full_refresh=True).collect()}
