@@ -87,7 +87,9 @@ def to_write(rows: DataFrame, table: str, cfg: RunConfig, target: BucketedTable,
     checked = target.dealt(quality.checked_rows(rows, table, cfg))
     own = F.when(F.col("row_class") == quality.VALID, F.lit(VALIDATED)).otherwise(F.lit(QUARANTINE))
     is_new = F.lit(route)
-    for kind in (VALIDATED, QUARANTINE) if route else ():
+    # Without stored rows of a kind there is nothing to meet, and no row needs sorting for it.
+    stored = {folder["kind"] for folder in target.folders()} if route else set()
+    for kind in sorted(stored & {VALIDATED, QUARANTINE}):
         known = target.read().where(F.col("kind") == kind).select("_id", F.lit(True).alias(f"in_{kind}"))
         checked = checked.join(known.hint("merge"), "_id", "left")
         is_new = is_new & ~((own == kind) & F.col(f"in_{kind}").isNotNull())

@@ -133,6 +133,13 @@ def test_one_scan_and_no_shuffle_of_routed_rows(spark, sf001, tmp_path):
     assert text.count(f"{table}.parquet") == 1
 
 
+def test_first_check_sorts_no_row_to_meet_an_empty_record(spark, sf001, tmp_path):
+    store, table = Store(spark, str(tmp_path / "wh")), "raw_excel_rebuts"
+    rows = read_bronze(spark, sf001, tables=[table])[table]
+    text = to_write(rows, table, RunConfig(), record(store, table), True, Observation())._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1 and "Join" not in text and "Sort" not in text
+
+
 def test_routed_rows_match_the_rules(spark, sf001, tmp_path):
     store, cfg = Store(spark, str(tmp_path / "wh")), RunConfig(run_id="run_5")
     bronze = read_bronze(spark, sf001)
